@@ -23,6 +23,7 @@ from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.ledger import priced
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
 from dutyworks.plans.audits import distinct_callbacks
+from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_NOW, tables
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
@@ -216,3 +217,77 @@ def backfill_payments(spark: SparkSession, tables_dir: str, paid_at: dt.datetime
     store.append("payments", result.where(F.col("reason").isNull()).select(
         F.col("payment_id").alias("id"), "declaration_id", "amount", "status", "paid_at"))
     return result
+
+
+def _payment_requests_sql(pending: bool) -> str:
+    open_cte = (",\nopen_pay AS (SELECT DISTINCT declaration_id FROM payments WHERE status = 'pending')"
+                if pending else "")
+    has_pending = ("EXISTS (SELECT 1 FROM open_pay o WHERE o.declaration_id = r.declaration_id)"
+                   if pending else "false")
+    if pending:
+        why = """CASE WHEN found IS NULL THEN 'not_found' WHEN status <> 'submitted' THEN 'not_submitted'
+                      WHEN has_pending OR seq > first_seq THEN 'already_pending'
+                      WHEN amount IS NULL THEN 'amount_overflow' END"""
+    else:
+        why = """CASE WHEN found IS NULL THEN 'not_found'
+                      WHEN status <> 'submitted' OR seq > first_seq THEN 'not_submitted'
+                      WHEN amount IS NULL THEN 'amount_overflow' END"""
+    status = "'pending'" if pending else "'completed'"
+    paid_at = "CAST(NULL AS TIMESTAMP)" if pending else f"TIMESTAMP '{DEFAULT_NOW}'"
+    return f"""WITH {sql.PAYABLE_TARGETS}{open_cte},
+r0 AS (SELECT q.seq, q.declaration_id, t.id AS found, t.status, t.amount, t.rate_missing
+       FROM payment_requests q LEFT JOIN targets t ON t.id = q.declaration_id),
+r AS (SELECT r.*, {has_pending} AS has_pending FROM r0 r),
+f AS (SELECT declaration_id, min(seq) AS first_seq FROM r
+      WHERE found IS NOT NULL AND status = 'submitted' AND NOT has_pending AND amount IS NOT NULL GROUP BY 1),
+z AS (SELECT r.*, f.first_seq FROM r LEFT JOIN f USING (declaration_id)),
+w AS (SELECT *, {why} AS why FROM z)
+SELECT seq, declaration_id,
+       CASE WHEN why IS NULL THEN (SELECT coalesce(max(id), 0) FROM payments) + seq END AS payment_id,
+       CASE WHEN why IS NULL THEN amount END AS amount,
+       CASE WHEN why IS NULL THEN {status} END AS status,
+       CASE WHEN why IS NULL THEN {paid_at} END AS paid_at,
+       CASE WHEN why IS NULL THEN rate_missing END AS rate_missing,
+       why AS reason
+FROM w"""
+
+
+PAY_DECLARATIONS_SQL = _payment_requests_sql(pending=False)
+OPEN_PAYMENTS_SQL = _payment_requests_sql(pending=True)
+
+APPLY_PAYMENT_CALLBACKS_SQL = r"""
+WITH c AS (SELECT seq, arg_min(payment_id, received_at) AS payment_id,
+                  lower(regexp_replace(arg_min(outcome, received_at), '^\s+|\s+$', '', 'g')) AS outcome,
+                  arg_min(ts, received_at) AS ts
+           FROM payment_callbacks GROUP BY seq),
+p AS (SELECT DISTINCT id, declaration_id, status FROM payments),
+j AS (SELECT c.*, p.id AS pid, p.declaration_id, p.status AS pstatus FROM c LEFT JOIN p ON p.id = c.payment_id),
+f AS (SELECT payment_id, min(seq) AS first_seq FROM j WHERE outcome IN ('completed', 'failed') GROUP BY 1)
+SELECT j.seq, j.payment_id, j.declaration_id, j.outcome, j.ts,
+       CASE WHEN j.outcome IS NULL OR j.outcome NOT IN ('completed', 'failed') THEN 'bad_outcome'
+            WHEN j.pid IS NULL THEN 'not_found' WHEN j.seq > f.first_seq THEN 'superseded'
+            WHEN j.pstatus <> 'pending' THEN 'not_pending' END AS reason
+FROM j LEFT JOIN f USING (payment_id)"""
+
+MARK_PAID_DECLARATIONS_SQL = f"""WITH {sql.DECL}
+SELECT id, user_id, product_id, quantity, unit_cost,
+       CASE WHEN id IN (SELECT declaration_id FROM payments WHERE status = 'completed') THEN 'paid'
+            ELSE status END AS status, declaration_date
+FROM decl"""
+
+BACKFILL_PAYMENTS_SQL = "WITH " + sql.DECL + "," + sql.DECL_RATE + f""",
+m AS (SELECT d.*, {sql.due_sql('d.quantity', 'd.unit_cost', 'dr.rate_value')} AS due FROM decl d
+      LEFT JOIN decl_rate dr ON dr.decl_id = d.id
+      WHERE d.status <> 'draft' AND d.id NOT IN (SELECT declaration_id FROM payments
+                                                  WHERE declaration_id IS NOT NULL)),
+w AS (SELECT *, TRY_CAST(due AS DECIMAL(12,2)) AS amount,
+             CASE WHEN due IS NULL THEN 'no_rate' WHEN TRY_CAST(due AS DECIMAL(12,2)) IS NULL
+                  THEN 'amount_overflow' END AS why FROM m)
+SELECT id AS declaration_id,
+       CASE WHEN why IS NULL THEN (SELECT coalesce(max(id), 0) FROM payments) + id END AS payment_id,
+       CASE WHEN why IS NULL THEN amount END AS amount,
+       CASE WHEN why IS NULL THEN CASE status WHEN 'submitted' THEN 'pending' WHEN 'paid' THEN 'completed' END
+            END AS status,
+       CASE WHEN why IS NULL AND status = 'paid' THEN TIMESTAMP '{DEFAULT_NOW}' END AS paid_at,
+       why AS reason
+FROM w"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dutyworks.functions.text import (DECIMAL_NUMBER, EMAIL_SHAPE, is_blank, matches,
                                       parse_iso_date, trimmed, whole_cents)
 from dutyworks.operators.intake import conform_declarations
+from dutyworks.plans import sql
 from dutyworks.plans.common import tables
 from dutyworks.schemas import (DECLARATION_STATUSES, DOMAIN_TABLES, OPTIONAL_COLUMNS,
                                PAYMENT_STATUSES, USER_ROLES)
@@ -222,3 +223,8 @@ def conform_declaration_requests(spark: SparkSession, tables_dir: str,
     typed = store.write("conformed_declaration_requests", conform_declarations(t.declaration_requests))
     store.write("quarantine", typed.where(F.col("reason").isNotNull()))
     return typed
+
+
+CONFORM_DECLARATION_REQUESTS_SQL = "WITH " + sql.CONFORMED + """
+SELECT seq, received_at, user_id, product_id, quantity, unit_cost, declaration_date, reason
+FROM conf_reason"""

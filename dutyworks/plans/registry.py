@@ -259,3 +259,28 @@ def load_tariff_measures(spark: SparkSession, tables_dir: str, now: dt.datetime
     store.append("quarantine", result.where(F.col("reason").isNotNull()))
     return result.select("seq", "country_id", "category_id", "product_id", "rate_id", "declaration_id",
                          "payment_id", "amount", "reason")
+
+
+REGISTER_IMPORTERS_SQL = f"""
+WITH r AS (SELECT s.*, EXISTS (SELECT 1 FROM users u WHERE u.email = s.email) AS taken FROM signup_requests s),
+f AS (SELECT email, min(seq) AS first_seq FROM r WHERE email IS NOT NULL AND company IS NOT NULL AND NOT taken
+      GROUP BY 1),
+w AS (SELECT r.*, CASE WHEN r.email IS NULL THEN 'missing_email' WHEN r.company IS NULL THEN 'missing_company'
+                       WHEN r.taken OR r.seq > f.first_seq THEN 'email_taken' END AS why
+      FROM r LEFT JOIN f ON f.email = r.email)
+SELECT seq, CASE WHEN why IS NULL THEN (SELECT coalesce(max(id), 0) FROM users) + seq END AS id,
+       CASE WHEN why IS NULL THEN email END AS email, CASE WHEN why IS NULL THEN company END AS company,
+       CASE WHEN why IS NULL THEN 'importer' END AS role,
+       CASE WHEN why IS NULL THEN TIMESTAMP '{DEFAULT_NOW}' END AS created_at, why AS reason
+FROM w"""
+
+MERGE_COUNTRIES_SQL = """
+WITH f AS (SELECT iso_code, arg_min(country, seq) AS name, min(seq) AS s FROM tariff_measures
+           WHERE length(iso_code) = 2 GROUP BY 1)
+SELECT (SELECT coalesce(max(id), 0) FROM countries) + s AS id, name, iso_code FROM f
+WHERE iso_code NOT IN (SELECT iso_code FROM countries WHERE iso_code IS NOT NULL)"""
+
+MERGE_CATEGORIES_SQL = """
+WITH f AS (SELECT category, min(seq) AS s FROM tariff_measures WHERE category IS NOT NULL GROUP BY 1)
+SELECT (SELECT coalesce(max(id), 0) FROM product_categories) + s AS id, category AS name FROM f
+WHERE category NOT IN (SELECT name FROM product_categories WHERE name IS NOT NULL)"""

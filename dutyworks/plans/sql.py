@@ -44,3 +44,38 @@ def rate_on(date_sql: str, pair_table: str = "tariff_rates") -> str:
     return (f"(SELECT r.id FROM {pair_table} r WHERE r.country_id = x.country_id"
             f" AND r.category_id = x.category_id AND r.effective_from <= {date_sql}"
             f" ORDER BY r.effective_from DESC, r.id DESC LIMIT 1)")
+
+
+def trim_sql(c: str) -> str:
+    return rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+# Declaration requests typed by the intake rules, with the first failing field.
+CONFORMED = rf"""
+raw AS (SELECT seq, received_at, {trim_sql('user_id')} AS u, {trim_sql('product_id')} AS p,
+               {trim_sql('quantity')} AS q, {trim_sql('unit_cost')} AS c,
+               {trim_sql('declaration_date')} AS dd FROM declaration_requests),
+conf AS (
+  SELECT seq, received_at,
+    CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(p, '[0-9]+') THEN TRY_CAST(p AS BIGINT) END AS product_id,
+    CASE WHEN regexp_full_match(q, '-?[0-9]+') THEN TRY_CAST(q AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(c, '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?')
+         THEN TRY_CAST(c AS DECIMAL(12,2)) END AS unit_cost,
+    CASE WHEN regexp_full_match(dd, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN CAST(try_strptime(dd, '%Y-%m-%d') AS DATE) END AS declaration_date
+  FROM raw),
+conf_reason AS (
+  SELECT *, CASE WHEN user_id IS NULL THEN 'bad_user_id' WHEN product_id IS NULL THEN 'bad_product_id'
+                 WHEN quantity IS NULL THEN 'bad_quantity' WHEN unit_cost IS NULL THEN 'bad_unit_cost'
+                 WHEN declaration_date IS NULL THEN 'bad_declaration_date' END AS reason
+  FROM conf)"""
+
+# Declarations once, with the amount a payment would carry and whether the
+# rate was missing.
+PAYABLE_TARGETS = DECL + "," + DECL_RATE + f""",
+targets AS (
+  SELECT d.id, d.status, TRY_CAST(coalesce({due_sql('d.quantity', 'd.unit_cost', 'dr.rate_value')}, 0)
+                                  AS DECIMAL(12,2)) AS amount,
+         dr.rate_value IS NULL AS rate_missing
+  FROM decl d LEFT JOIN decl_rate dr ON dr.decl_id = d.id)"""
