@@ -58,3 +58,20 @@ def priced(t: Tables, decl: DataFrame | None = None, how: str = "inner") -> Data
 def ledger(t: Tables, decl: DataFrame | None = None) -> DataFrame:
     """The priced ledger rows, unordered."""
     return priced(t, decl, "inner").select(*LEDGER_COLUMNS)
+
+
+def newest_first_order() -> list:
+    return [F.col("declaration_date").desc(), F.col("id").desc()]
+
+
+def ledger_newest_first(t: Tables, decl: DataFrame | None = None) -> DataFrame:
+    """The ledger sorted by declaration_date then id, both descending.
+
+    The raw declarations are range-partitioned on the sort keys once; that
+    partitioning already groups identical copies together (the keys are
+    among the row's columns), so removing copies, pricing against the
+    broadcast dimensions and the final sort all reuse it: the fact table
+    crosses the network once."""
+    raw = t.raw("import_declarations") if decl is None else decl
+    spread = raw.repartitionByRange(*newest_first_order()).distinct()
+    return ledger(t, spread).orderBy(*newest_first_order())

@@ -27,14 +27,14 @@ def rate_periods(rates: DataFrame) -> DataFrame:
     the open last period), rate_id, rate_value.
     """
     per_day = rates.groupBy(*PAIR, "effective_from").agg(
-        F.max(F.struct(F.col("id").alias("rate_id"), F.col("rate_value"))).alias("_r"))
+        F.max("id").alias("rate_id"), F.max_by("rate_value", "id").alias("rate_value"))
     ordered = Window.partitionBy(*PAIR).orderBy("effective_from")
     return per_day.select(
         *PAIR,
         "effective_from",
         F.lead("effective_from").over(ordered).alias("effective_to"),
-        F.col("_r.rate_id").alias("rate_id"),
-        F.col("_r.rate_value").alias("rate_value"),
+        "rate_id",
+        "rate_value",
     )
 
 

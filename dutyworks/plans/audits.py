@@ -76,7 +76,7 @@ AGE_BUCKETS = ("0-30", "31-90", "91-365", "over_365")
 def pending_payment_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Pending payments bucketed by how long their declaration has waited."""
     t = tables(spark, tables_dir)
-    p = t.raw("payments").where(F.col("status") == "pending").dropDuplicates(["id"])
+    p = t.raw("payments").where(F.col("status") == "pending").distinct()
     d = t.declarations().select(F.col("id").alias("_decl_id"), "declaration_date")
     joined = p.join(d, p.declaration_id == d._decl_id, "inner")
     age = F.datediff(F.lit(as_of), F.col("declaration_date"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dutyworks.functions.money import DUE_TYPE, duty
-from dutyworks.operators.ledger import LEDGER_COLUMNS, ledger, periods, with_pair, with_rate
+from dutyworks.operators.ledger import LEDGER_COLUMNS, ledger, ledger_newest_first, periods, with_pair, with_rate
 from dutyworks.operators.rates import PAIR, rate_periods
 from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, tables
@@ -28,7 +28,7 @@ def newest_first() -> list:
 
 def declaration_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declaration with a rate in force, priced, newest first."""
-    return ledger(tables(spark, tables_dir)).orderBy(*newest_first())
+    return ledger_newest_first(tables(spark, tables_dir))
 
 
 DECLARATION_LEDGER_SQL = "WITH " + sql.LEDGER + """
@@ -38,8 +38,8 @@ SELECT * FROM ledger ORDER BY declaration_date DESC, id DESC"""
 def payable_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows still open for payment: status exactly 'submitted'."""
     t = tables(spark, tables_dir)
-    submitted = t.declarations().where(F.col("status") == "submitted")
-    return ledger(t, submitted).orderBy(*newest_first())
+    submitted = t.raw("import_declarations").where(F.col("status") == "submitted")
+    return ledger_newest_first(t, submitted)
 
 
 PAYABLE_DECLARATIONS_SQL = "WITH " + sql.LEDGER + """

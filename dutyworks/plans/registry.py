@@ -129,7 +129,7 @@ def load_master_data(t: Tables, feed: DataFrame, out_dir: str, now: dt.datetime
 
 def measures_once(measures: DataFrame) -> DataFrame:
     """The measures feed with each ``seq`` once (rows sharing it are copies)."""
-    return measures.dropDuplicates(["seq"])
+    return measures.distinct()
 
 
 def new_countries(countries: DataFrame, measures: DataFrame) -> DataFrame:

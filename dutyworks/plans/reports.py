@@ -30,7 +30,7 @@ COLLECTED_TYPE = T.DecimalType(22, 2)
 def completed_payments(t: Tables) -> DataFrame:
     """Distinct completed payments with a payment time, and their month."""
     p = t.raw("payments").where((F.col("status") == "completed") & F.col("paid_at").isNotNull())
-    return (p.select("id", "declaration_id", "amount", "paid_at").dropDuplicates(["id"])
+    return (p.select("id", "declaration_id", "amount", "paid_at").distinct()
             .withColumn("month", month_start("paid_at")))
 
 
@@ -65,7 +65,7 @@ def collected_last_month(spark: SparkSession, tables_dir: str,
     p = tables(spark, tables_dir).raw("payments")
     hit = p.where((F.col("status") == "completed") & (F.col("paid_at") >= F.lit(start))
                   & (F.col("paid_at") < F.lit(end)))
-    return (hit.select("id", "amount").dropDuplicates(["id"])
+    return (hit.select("id", "amount").distinct()
             .agg(F.sum("amount").cast(COLLECTED_TYPE).alias("total_collected_last_month")))
 
 

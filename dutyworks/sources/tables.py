@@ -82,12 +82,14 @@ class Tables:
         return self.raw(name)
 
     # Fact tables may carry identical copies of a row (an overlapping extract
-    # appended twice); rows sharing an id are copies, so one per id is kept.
+    # appended twice); rows sharing an id are such copies.  A whole-row
+    # distinct keeps one of each: it runs as a hash aggregation with
+    # map-side combining, and filters on any column still reach the scan.
     def declarations(self) -> DataFrame:
-        return self.raw("import_declarations").dropDuplicates(["id"])
+        return self.raw("import_declarations").distinct()
 
     def payments_once(self) -> DataFrame:
-        return self.raw("payments").dropDuplicates(["id"])
+        return self.raw("payments").distinct()
 
     # -- size-checked broadcast -------------------------------------------
     def broadcast_max_rows(self) -> int:
