@@ -95,9 +95,11 @@ SELECT CASE WHEN age <= 30 THEN '0-30' WHEN age <= 90 THEN '31-90' WHEN age <= 3
 
 
 def distinct_callbacks(callbacks: DataFrame) -> DataFrame:
-    """One row per callback ``seq``, received at its earliest arrival."""
-    first = F.min_by(F.struct("payment_id", "outcome", "ts", "received_at"), "received_at")
-    return callbacks.groupBy("seq").agg(first.alias("_c")).select("seq", "_c.*")
+    """One row per callback ``seq``: its earliest copy, taken whole (ties on
+    arrival time broken by the other columns, NULLs first)."""
+    first = F.min(F.struct("received_at", "ts", "payment_id", "outcome"))
+    return callbacks.groupBy("seq").agg(first.alias("_c")).select(
+        "seq", "_c.payment_id", "_c.outcome", "_c.ts", "_c.received_at")
 
 
 def late_callbacks(spark: SparkSession, tables_dir: str, limit_hours: int = 1) -> DataFrame:
@@ -109,10 +111,7 @@ def late_callbacks(spark: SparkSession, tables_dir: str, limit_hours: int = 1) -
                        delay.cast("bigint").alias("delay_seconds"))
 
 
-LATE_CALLBACKS_SQL = """
-WITH c AS (SELECT seq, arg_min(payment_id, received_at) AS payment_id,
-                  arg_min(outcome, received_at) AS outcome, arg_min(ts, received_at) AS ts,
-                  min(received_at) AS received_at FROM payment_callbacks GROUP BY seq)
+LATE_CALLBACKS_SQL = "WITH " + sql.CALLBACKS_ONCE + """
 SELECT seq, payment_id, outcome, ts, received_at,
        CAST(floor(epoch_us(received_at - ts) / 1000000) AS BIGINT) AS delay_seconds
 FROM c WHERE received_at > ts + INTERVAL 1 HOUR"""

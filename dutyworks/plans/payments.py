@@ -255,13 +255,10 @@ FROM w"""
 PAY_DECLARATIONS_SQL = _payment_requests_sql(pending=False)
 OPEN_PAYMENTS_SQL = _payment_requests_sql(pending=True)
 
-APPLY_PAYMENT_CALLBACKS_SQL = r"""
-WITH c AS (SELECT seq, arg_min(payment_id, received_at) AS payment_id,
-                  lower(regexp_replace(arg_min(outcome, received_at), '^\s+|\s+$', '', 'g')) AS outcome,
-                  arg_min(ts, received_at) AS ts
-           FROM payment_callbacks GROUP BY seq),
+APPLY_PAYMENT_CALLBACKS_SQL = "WITH " + sql.CALLBACKS_ONCE + r""",
+c1 AS (SELECT seq, payment_id, lower(regexp_replace(outcome, '^\s+|\s+$', '', 'g')) AS outcome, ts FROM c),
 p AS (SELECT DISTINCT id, declaration_id, status FROM payments),
-j AS (SELECT c.*, p.id AS pid, p.declaration_id, p.status AS pstatus FROM c LEFT JOIN p ON p.id = c.payment_id),
+j AS (SELECT c1.*, p.id AS pid, p.declaration_id, p.status AS pstatus FROM c1 LEFT JOIN p ON p.id = c1.payment_id),
 f AS (SELECT payment_id, min(seq) AS first_seq FROM j WHERE outcome IN ('completed', 'failed') GROUP BY 1)
 SELECT j.seq, j.payment_id, j.declaration_id, j.outcome, j.ts,
        CASE WHEN j.outcome IS NULL OR j.outcome NOT IN ('completed', 'failed') THEN 'bad_outcome'

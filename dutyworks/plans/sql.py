@@ -79,3 +79,10 @@ targets AS (
                                   AS DECIMAL(12,2)) AS amount,
          dr.rate_value IS NULL AS rate_missing
   FROM decl d LEFT JOIN decl_rate dr ON dr.decl_id = d.id)"""
+
+# One row per callback seq: its earliest copy, taken whole.
+CALLBACKS_ONCE = """
+c AS (SELECT seq, payment_id, outcome, ts, received_at FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at, ts NULLS FIRST,
+                                     payment_id NULLS FIRST, outcome NULLS FIRST) AS rn
+        FROM payment_callbacks) WHERE rn = 1)"""

@@ -1,10 +1,10 @@
 """Provider callbacks as a stream.
 
-The callback log drops redeliveries (rows sharing a ``seq``) with
-``dropDuplicatesWithinWatermark`` on the outcome time: the deduplication
-state of a callback is kept until the watermark passes its time plus the
-allowed delay, so the state stays bounded, and a callback older than the
-watermark may be dropped as late.  The raw feed is kept in full by a second
+The callback log drops redeliveries (rows sharing a ``seq``) with per-``seq``
+state under an event-time watermark on the outcome time: a callback's
+state is kept until the watermark passes its time plus the allowed delay,
+so the state stays bounded, and a callback older than the watermark may be
+dropped as late.  Within a micro-batch the earliest copy is kept whole.  The raw feed is kept in full by a second
 query, so a batch callback job can still apply late callbacks.
 
 The live collections view needs an exact rule for lateness: a callback is
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dutyworks.functions.text import trimmed
+from dutyworks.plans import sql
 from dutyworks.plans.audits import COLLECTED_TYPE
 from dutyworks.schemas import PAYMENT_CALLBACKS
 from dutyworks.session import new_run_dir
@@ -59,7 +60,10 @@ def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str
                 .trigger(availableNow=True).start(f"{out}/raw_callbacks.parquet"))
     # Event-time watermarks need a zoned timestamp; the session clock is UTC.
     events = raw.withColumn("_event", F.col("ts").cast(T.TimestampType()))
-    once = events.withWatermark("_event", delay).dropDuplicatesWithinWatermark(["seq"])
+    delay_ms = _delay_ms(delay)
+    once = events.withWatermark("_event", delay).groupBy("seq").applyInPandasWithState(
+        _first_arrival_until(delay_ms), FIRST_SCHEMA, SEEN_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
     logged = once.join(payments, once.payment_id == payments._pay_id, "left").select(*LOG_COLUMNS)
     log = (logged.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint_log")
            .outputMode("append").trigger(availableNow=True).start(f"{out}/callback_log.parquet"))
@@ -72,13 +76,46 @@ FIRST_SCHEMA = T.StructType([f for f in PAYMENT_CALLBACKS.fields])
 SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
+FIRST_ORDER = ["received_at", "ts", "payment_id", "outcome"]
+
+
+def _earliest_copy(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    rows = pd.concat(list(batches), ignore_index=True)
+    return rows.sort_values(FIRST_ORDER, kind="stable", na_position="first").head(1)
+
+
 def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit a callback once: its earliest copy, unless seen in an earlier batch."""
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
     state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)
+    yield _earliest_copy(batches)[[f.name for f in FIRST_SCHEMA.fields]]
+
+
+def _delay_ms(delay: str) -> int:
+    amount, unit = delay.split()
+    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
+    return int(float(amount) * seconds * 1000)
+
+
+def _first_arrival_until(delay_ms: int):
+    """Like :func:`first_arrival`, but forget a ``seq`` once the watermark
+    passes its outcome time plus ``delay_ms`` (later copies are then late
+    and dropped by the watermark)."""
+
+    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            return
+        row = _earliest_copy(batches)
+        event_ms = int(pd.Timestamp(row["_event"].iloc[0]).timestamp() * 1000)
+        state.update((True,))
+        state.setTimeoutTimestamp(event_ms + delay_ms)
+        yield row[[f.name for f in FIRST_SCHEMA.fields]]
+
+    return emit
 
 
 def exact_lateness(batch: DataFrame, carry) -> DataFrame:
@@ -168,16 +205,11 @@ def stream_collections_by_hour(spark: SparkSession, tables_dir: str, out_dir: st
 
 # Reference SQL for a run in which no callback is dropped as late by the
 # watermark (e.g. the whole feed in one micro-batch).
-STREAM_PAYMENT_CALLBACKS_SQL = """
-WITH c AS (SELECT seq, arg_min(payment_id, received_at) AS payment_id, arg_min(outcome, received_at) AS outcome,
-                  arg_min(ts, received_at) AS ts FROM payment_callbacks GROUP BY seq),
+STREAM_PAYMENT_CALLBACKS_SQL = "WITH " + sql.CALLBACKS_ONCE + """,
 p AS (SELECT DISTINCT id, declaration_id FROM payments)
 SELECT c.seq, c.payment_id, p.declaration_id, c.outcome, c.ts FROM c LEFT JOIN p ON p.id = c.payment_id"""
 
-STREAM_COLLECTIONS_BY_HOUR_SQL = r"""
-WITH c AS (SELECT seq, arg_min(payment_id, received_at) AS payment_id, arg_min(outcome, received_at) AS outcome,
-                  arg_min(ts, received_at) AS ts, min(received_at) AS received_at
-           FROM payment_callbacks GROUP BY seq),
+STREAM_COLLECTIONS_BY_HOUR_SQL = "WITH " + sql.CALLBACKS_ONCE + r""",
 t AS (SELECT received_at, max(ts) AS tmax FROM c GROUP BY 1),
 m AS (SELECT received_at, max(tmax) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
              AS latest_before FROM t),
