@@ -26,12 +26,12 @@ COLLECTED_TYPE = T.DecimalType(22, 2)
 def latest_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declaration: payment attempts, the latest one, and what was collected."""
     t = tables(spark, tables_dir)
-    p = t.payments_once()
+    p = t.payments_once("declaration_id", "status", "amount")
     per = p.groupBy("declaration_id").agg(
         F.count("*").alias("attempts"),
         F.max(F.struct("id", "status")).alias("_last"),
         F.sum(F.when(F.col("status") == "completed", F.col("amount"))).alias("_collected"))
-    d = t.declarations().select("id", "status")
+    d = t.declarations("status")
     joined = d.join(per, d.id == per.declaration_id, "left")
     return joined.select(
         F.col("id").alias("declaration_id"), "status",
@@ -54,7 +54,7 @@ FROM decl d LEFT JOIN per ON per.declaration_id = d.id LEFT JOIN pay lp ON lp.id
 
 def failed_then_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations with a failed payment before their first completed one."""
-    p = tables(spark, tables_dir).payments_once().select("id", "declaration_id", "status")
+    p = tables(spark, tables_dir).payments_once("declaration_id", "status")
     firsts = p.where(F.col("status") == "completed").groupBy("declaration_id").agg(
         F.min("id").alias("first_completed_id"))
     failed = p.where(F.col("status") == "failed")
@@ -77,7 +77,7 @@ def pending_payment_aging(spark: SparkSession, tables_dir: str, as_of: dt.date =
     """Pending payments bucketed by how long their declaration has waited."""
     t = tables(spark, tables_dir)
     p = t.raw("payments").where(F.col("status") == "pending").distinct()
-    d = t.declarations().select(F.col("id").alias("_decl_id"), "declaration_date")
+    d = t.declarations("declaration_date").select(F.col("id").alias("_decl_id"), "declaration_date")
     joined = p.join(d, p.declaration_id == d._decl_id, "inner")
     age = F.datediff(F.lit(as_of), F.col("declaration_date"))
     bucket = (F.when(age <= 30, "0-30").when(age <= 90, "31-90").when(age <= 365, "91-365")

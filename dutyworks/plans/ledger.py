@@ -22,6 +22,10 @@ from dutyworks.operators.rates import PAIR, rate_periods
 from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, tables
 
+# Columns needed to price a declaration.
+PRICING_COLUMNS = ("product_id", "quantity", "unit_cost", "declaration_date")
+
+
 def newest_first() -> list:
     return [F.col("declaration_date").desc(), F.col("id").desc()]
 
@@ -50,7 +54,7 @@ def declaration_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declaration with its product's pair and the rate in force (NULLs
     when the product is unknown or no rate applies)."""
     t = tables(spark, tables_dir)
-    d = t.declarations().select("id", "product_id", "declaration_date")
+    d = t.declarations("product_id", "declaration_date")
     rated = with_rate(t, with_pair(t, d, how="left"), how="left")
     return rated.select("id", "product_id", "declaration_date", *PAIR, "rate_id", "rate_value")
 
@@ -160,7 +164,7 @@ def reprice_at_date(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     """Each declaration's duty at its own date next to its duty under the
     schedule in force on ``as_of``."""
     t = tables(spark, tables_dir)
-    d = with_pair(t, t.declarations(), how="inner")
+    d = with_pair(t, t.declarations(*PRICING_COLUMNS, "status"), how="inner")
     then = with_rate(t, d, how="left", rate_id=None, rate_value="_rate_then")
     both = with_rate(t, then, on_date=F.lit(as_of), how="left", rate_id=None,
                      rate_value="_rate_as_of")
@@ -202,7 +206,7 @@ def backdated_rate_impact(spark: SparkSession, tables_dir: str,
         [(int(new_id), int(country_id), int(category_id), rate_value, effective_from)],
         rates.schema)
     pair = (F.col("country_id") == country_id) & (F.col("category_id") == category_id)
-    d = with_pair(t, t.declarations(), how="inner").where(pair)
+    d = with_pair(t, t.declarations(*PRICING_COLUMNS, "status"), how="inner").where(pair)
     before = with_rate(t, d, how="left", rate_id=None, rate_value="_before",
                        rates=rates.where(pair))
     after = with_rate(t, before, how="left", rate_id=None, rate_value="_after",
@@ -245,7 +249,7 @@ def float_vs_decimal_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose binary floating-point quote differs from the exact
     decimal duty."""
     t = tables(spark, tables_dir)
-    rows = with_rate(t, with_pair(t, t.declarations(), how="inner"), how="inner")
+    rows = with_rate(t, with_pair(t, t.declarations(*PRICING_COLUMNS), how="inner"), how="inner")
     product = F.col("quantity").cast("double") * F.col("unit_cost").cast("double")
     quote = product * (F.col("rate_value").cast("double") / F.lit(100.0))
     priced = rows.select("id", duty().alias("due"), _round_binary_half_even(quote).alias("quoted"))
@@ -258,7 +262,7 @@ def wrong_key_payment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     (rate of the product whose id equals the declaration id) charges a
     different amount from the declaration's own product."""
     t = tables(spark, tables_dir)
-    d = t.declarations().where(F.col("status").isin("submitted", "paid"))
+    d = t.declarations(*PRICING_COLUMNS, where=F.col("status").isin("submitted", "paid"))
     own = with_rate(t, with_pair(t, d, how="left"), how="left", rate_id=None,
                     rate_value="_own_rate")
     coded = with_pair(t, own, product_col="id", how="left",

@@ -198,7 +198,7 @@ def backfill_payments(spark: SparkSession, tables_dir: str, paid_at: dt.datetime
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "backfill_payments"))
     base = id_base(t.raw("payments"))
-    d = t.declarations().where(F.col("status") != "draft")
+    d = t.declarations(where=F.col("status") != "draft")
     has_payment = t.raw("payments").select(F.col("declaration_id").alias("_decl")).distinct()
     missing = d.join(has_payment, d.id == has_payment._decl, "left_anti")
     rows = priced(t, missing, how="left")

@@ -38,7 +38,7 @@ def collections_by_dimension(t: Tables, dimension: str) -> DataFrame:
     """Completed payments with the name of their declaration's product
     ``category`` or ``country``; payments that do not resolve are dropped."""
     pays = completed_payments(t)
-    decl = t.declarations().select(F.col("id").alias("_decl_id"), "product_id")
+    decl = t.declarations("product_id").select(F.col("id").alias("_decl_id"), "product_id")
     joined = pays.join(decl, pays.declaration_id == decl._decl_id, "inner")
     paired = with_pair(t, joined, how="inner")
     if dimension == "category":
@@ -215,10 +215,11 @@ FROM per a LEFT JOIN per b ON b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
 # -- declarations ------------------------------------------------------------
 
 def declarations_with_names(t: Tables, country: bool = True, category: bool = False,
-                            rows: DataFrame | None = None) -> DataFrame:
-    """Distinct declarations (or ``rows`` of them) of existing products with
-    the country and/or category name; unresolved rows are dropped."""
-    d = with_pair(t, t.declarations() if rows is None else rows, how="inner")
+                            rows: DataFrame | None = None, columns: tuple = ()) -> DataFrame:
+    """Distinct declarations (id, product_id and ``columns``; or ``rows``)
+    of existing products with the country and/or category name; unresolved
+    rows are dropped."""
+    d = with_pair(t, t.declarations("product_id", *columns) if rows is None else rows, how="inner")
     if country:
         c = t.dim("countries", t.countries.select(F.col("id").alias("_c_id"),
                                                   F.col("name").alias("country")))
@@ -281,7 +282,8 @@ FROM per ORDER BY avg_rate_percent DESC, category"""
 
 def declared_value_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations, quantity and declared value per country name and month."""
-    d = declarations_with_names(tables(spark, tables_dir))
+    d = declarations_with_names(tables(spark, tables_dir),
+                                columns=("declaration_date", "quantity", "unit_cost"))
     return d.groupBy("country", month_start("declaration_date").alias("month")).agg(
         F.count("*").alias("declarations"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
@@ -319,7 +321,7 @@ GROUP BY 1"""
 
 def declarations_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations, quantity and declared value per stored status."""
-    d = tables(spark, tables_dir).declarations()
+    d = tables(spark, tables_dir).declarations("status", "quantity", "unit_cost")
     return d.groupBy("status").agg(
         F.count("*").alias("declarations"),
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
@@ -335,7 +337,7 @@ def declarations_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declaration counts for every combination of country, category and
     status with all subtotals; ``level`` flags the totalled dimensions
     (4 country, 2 category, 1 status)."""
-    d = declarations_with_names(tables(spark, tables_dir), country=True, category=True)
+    d = declarations_with_names(tables(spark, tables_dir), country=True, category=True, columns=("status",))
     cube = d.cube("country", "category", "status").agg(
         F.count("*").alias("declarations"), F.grouping_id().alias("_gid"))
     return cube.select("country", "category", "status", F.col("_gid").cast("int").alias("level"),
@@ -352,7 +354,7 @@ GROUP BY CUBE (country, category, status)"""
 def top_products_by_declarations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products declared most often, with their names."""
     t = tables(spark, tables_dir)
-    d = with_pair(t, t.declarations(), how="inner")
+    d = with_pair(t, t.declarations("product_id"), how="inner")
     per = d.groupBy("product_id").agg(F.count("*").alias("declarations"))
     top = ranked_top(per, k, [F.col("declarations").desc(), F.col("product_id")])
     names = t.products.select(F.col("id").alias("product_id"), "name")
@@ -394,7 +396,7 @@ def approx_importers_per_country(spark: SparkSession, tables_dir: str,
     """Distinct declaring users per country name, estimated with
     HyperLogLog++ (mergeable sketches, so no per-user shuffle), next to the
     exact number of declarations."""
-    d = declarations_with_names(tables(spark, tables_dir))
+    d = declarations_with_names(tables(spark, tables_dir), columns=("user_id",))
     return d.groupBy("country").agg(
         F.approx_count_distinct("user_id", relative_sd).alias("importers"),
         F.count("*").alias("declarations"))
@@ -419,7 +421,8 @@ def declared_value_quantiles(spark: SparkSession, tables_dir: str,
                              accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of declared value per category name (rank
     error at most 1/accuracy of the count)."""
-    d = declarations_with_names(tables(spark, tables_dir), country=False, category=True)
+    d = declarations_with_names(tables(spark, tables_dir), country=False, category=True,
+                                columns=("quantity", "unit_cost"))
     q = F.percentile_approx(declared_value(), [0.25, 0.5, 0.75], accuracy)
     per = d.groupBy("category").agg(F.count("*").alias("declarations"), q.alias("_q"))
     return per.select("category", "declarations",
@@ -434,7 +437,7 @@ def payment_latency_percentiles(spark: SparkSession, tables_dir: str,
     t = tables(spark, tables_dir)
     first_paid = completed_payments(t).groupBy("declaration_id").agg(
         F.min("paid_at").alias("_first_paid"))
-    d = t.declarations().select("id", "declaration_date")
+    d = t.declarations("declaration_date")
     joined = d.join(first_paid, d.id == first_paid.declaration_id, "inner")
     latency = F.datediff(F.col("_first_paid").cast("date"), F.col("declaration_date"))
     per = joined.groupBy(month_start("declaration_date").alias("month")).agg(

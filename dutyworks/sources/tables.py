@@ -85,11 +85,23 @@ class Tables:
     # appended twice); rows sharing an id are such copies.  A whole-row
     # distinct keeps one of each: it runs as a hash aggregation with
     # map-side combining, and filters on any column still reach the scan.
-    def declarations(self) -> DataFrame:
-        return self.raw("import_declarations").distinct()
-
-    def payments_once(self) -> DataFrame:
-        return self.raw("payments").distinct()
+    # Projecting before the distinct keeps the scan to the needed columns:
+    # copies agree on every column, so they agree on any projection too.
+    def declarations(self, *columns: str, where=None) -> DataFrame:
+        """Distinct declarations; with ``columns``, only id and those."""
+        return self._once("import_declarations", columns, where)
+
+    def payments_once(self, *columns: str, where=None) -> DataFrame:
+        """Distinct payments; with ``columns``, only id and those."""
+        return self._once("payments", columns, where)
+
+    def _once(self, name: str, columns, where) -> DataFrame:
+        df = self.raw(name)
+        if where is not None:
+            df = df.where(where)
+        if columns:
+            df = df.select("id", *[c for c in columns if c != "id"])
+        return df.distinct()
 
     # -- size-checked broadcast -------------------------------------------
     def broadcast_max_rows(self) -> int:
