@@ -45,12 +45,16 @@ def test_report_scans_only_needed_columns(spark):
 def test_shuffled_as_of_join_matches_broadcast(spark):
     want = rows(ledger.declaration_ledger(spark, ODD).collect())
     spark.conf.set(BROADCAST_MAX_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
         df = ledger.declaration_ledger(spark, ODD)
         plan = plan_of(df)
         got = rows(df.collect())
     finally:
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert got == want
 
