@@ -22,6 +22,9 @@ SUPPORTED_FORMATS = ("parquet", "csv", "json", "orc")
 BROADCAST_MAX_ROWS_CONF = "dutyworks.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Outcomes of broadcast size checks, per session and table location.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name><suffix>``.
@@ -87,21 +90,26 @@ class Tables:
     # map-side combining, and filters on any column still reach the scan.
     # Projecting before the distinct keeps the scan to the needed columns:
     # copies agree on every column, so they agree on any projection too.
-    def declarations(self, *columns: str, where=None) -> DataFrame:
+    # Hash-partitioning on ``key`` first puts all copies in one task (the key
+    # is one of their columns), so the distinct needs no shuffle of its own,
+    # and a following join or aggregation on ``key`` reuses the partitioning:
+    # the fact table crosses the network once.
+    def declarations(self, *columns: str, where=None, key: str = "id") -> DataFrame:
         """Distinct declarations; with ``columns``, only id and those."""
-        return self._once("import_declarations", columns, where)
+        return self._once("import_declarations", columns, where, key)
 
-    def payments_once(self, *columns: str, where=None) -> DataFrame:
+    def payments_once(self, *columns: str, where=None, key: str = "id") -> DataFrame:
         """Distinct payments; with ``columns``, only id and those."""
-        return self._once("payments", columns, where)
+        return self._once("payments", columns, where, key)
 
-    def _once(self, name: str, columns, where) -> DataFrame:
+    def _once(self, name: str, columns, where, key: str) -> DataFrame:
         df = self.raw(name)
         if where is not None:
             df = df.where(where)
         if columns:
-            df = df.select("id", *[c for c in columns if c != "id"])
-        return df.distinct()
+            keep = ["id"] + [c for c in columns if c != "id"]
+            df = df.select(*keep, *([key] if key not in keep else []))
+        return df.repartition(key).distinct()
 
     # -- size-checked broadcast -------------------------------------------
     def broadcast_max_rows(self) -> int:
@@ -112,11 +120,20 @@ class Tables:
         """Whether stored table ``name`` is small enough to broadcast.
 
         The check reads at most ``max_rows + 1`` rows, so it costs little even
-        on a large table, and is made once per container.
+        on a large table.  It is made once per table location and limit in a
+        session (jobs never write over their inputs); replaced tables are
+        checked every time.
         """
         if name not in self._fits:
             limit = self.broadcast_max_rows()
-            self._fits[name] = self.raw(name).limit(limit + 1).count() <= limit
+            if name in self._overrides:
+                self._fits[name] = self.raw(name).limit(limit + 1).count() <= limit
+            else:
+                cache_key = (self.spark.sparkContext.applicationId,
+                             table_path(self.root, name, self.suffix), self.fmt, limit)
+                if cache_key not in _SIZE_CHECKS:
+                    _SIZE_CHECKS[cache_key] = self.raw(name).limit(limit + 1).count() <= limit
+                self._fits[name] = _SIZE_CHECKS[cache_key]
         return self._fits[name]
 
     def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:
