@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dutyworks.plans import (audits, importers, ledger, listings, payments, quality, registry, reports, storage,
-                             submissions, tariffs)
+from dutyworks.plans import (audits, importers, ledger, listings, payments, quality, registry, replay, reports,
+                             storage, submissions, tariffs)
 from dutyworks.streaming import callbacks as stream_callbacks
 from dutyworks.streaming import declarations as stream_declarations
 from dutyworks.streaming import payments as stream_payments
@@ -15,7 +15,7 @@ from dutyworks.streaming import payments as stream_payments
 Job = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [ledger, reports, listings, importers, audits, tariffs, quality, submissions, payments, registry,
-            storage, stream_declarations, stream_payments, stream_callbacks]
+            replay, storage, stream_declarations, stream_payments, stream_callbacks]
 
 # Helpers with the (spark, tables_dir) shape that are not jobs themselves.
 _NOT_JOBS = {"tables", "current_ledger", "read_partitioned_payments", "newest_first"}
