@@ -35,11 +35,23 @@ DECLARATION_COLUMNS = ["id", "user_id", "product_id", "quantity", "unit_cost", "
                        "declaration_date"]
 
 
-def _priced_targets(t: Tables) -> DataFrame:
+def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str = "declaration_id") -> DataFrame:
     """Distinct declarations with the amount owed (0.00 without a rate) and
     whether the rate was missing; ``_amount`` is NULL when it overflows
-    decimal(12,2)."""
-    p = priced(t, how="left").select(
+    decimal(12,2).
+
+    With ``wanted_table`` (a feed of requests), only the declarations its
+    ``wanted_key`` names are priced: the facts are semi-joined with the
+    requested ids (broadcast when the feed passes its size check) before
+    any shuffle, so a batch of requests costs a scan of the facts, not a
+    shuffle and pricing of all of them."""
+    decl = None
+    if wanted_table is not None:
+        raw = t.raw("import_declarations")
+        keys = t.raw(wanted_table).select(F.col(wanted_key).alias("_wanted")).distinct()
+        keys = t.dim(wanted_table, keys)
+        decl = raw.join(keys, raw.id == keys._wanted, "left_semi").repartition("id").distinct()
+    p = priced(t, decl, how="left").select(
         F.col("id").alias("_decl_id"), F.col("status").alias("_decl_status"), "due", "rate_value")
     amount = F.coalesce(F.col("due"), F.lit(Decimal("0.00")))
     return p.select("_decl_id", "_decl_status", money_or_null(amount).alias("_amount"),
@@ -54,7 +66,7 @@ def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: d
     (two-step only: a pending payment exists, or an earlier request here was
     accepted), amount_overflow.  For immediate settlement an earlier accepted
     request makes a later one not_submitted."""
-    targets = _priced_targets(t)
+    targets = priced_targets(t, "payment_requests")
     joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
     found = F.col("_decl_id").isNotNull()
     submitted = F.col("_decl_status") == "submitted"

@@ -34,7 +34,7 @@ from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
 from dutyworks.plans.audits import distinct_callbacks
 from dutyworks.plans.common import DEFAULT_NOW, tables
-from dutyworks.plans.payments import _priced_targets, assess_callbacks
+from dutyworks.plans.payments import priced_targets, assess_callbacks
 from dutyworks.plans.submissions import assess_submissions
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
@@ -60,7 +60,7 @@ def replay_outcomes(t: Tables, now: dt.datetime) -> dict[str, DataFrame]:
     completed_on = (callbacks.where(F.col("reason").isNull() & (F.col("outcome") == "completed"))
                     .groupBy("declaration_id").agg(F.min("day").alias("_done_day")))
 
-    existing = _priced_targets(t).withColumn("_since", F.lit(None).cast(T.DateType()))
+    existing = priced_targets(t, "payment_requests").withColumn("_since", F.lit(None).cast(T.DateType()))
     created = subs.where(F.col("reason").isNull()).select(
         F.col("id").alias("_decl_id"), F.lit("submitted").alias("_decl_status"),
         money_or_null(F.col("due")).alias("_amount"), F.lit(False).alias("_rate_missing"),

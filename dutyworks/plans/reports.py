@@ -20,6 +20,7 @@ from dutyworks.functions.money import TOTAL_TYPE, declared_value
 from dutyworks.operators.ledger import ledger, with_pair
 from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, ranked_top, tables
+from dutyworks.session import work_root
 from dutyworks.sources.tables import Tables
 
 COLLECTED_TYPE = T.DecimalType(22, 2)
@@ -409,12 +410,16 @@ def approx_heavy_products(spark: SparkSession, tables_dir: str, share: float = 0
     One pass over the facts: a per-product count with map-side combining (a
     product holding a third of the rows collapses to one row per task), then
     the total is the sum of the per-product counts.  Products at or above
-    ``share - slack/2`` are reported; counts are exact."""
+    ``share - slack/2`` are reported; counts are exact.  Needs the session's
+    checkpoint folder (see :func:`dutyworks.session.work_root`)."""
+    work_root(spark)
     d = tables(spark, tables_dir).raw("import_declarations")
-    per = d.groupBy("product_id").agg(F.count("*").alias("declarations"))
-    with_total = per.withColumn("_n", F.sum("declarations").over(Window.partitionBy()))
-    cut = F.col("declarations") >= F.col("_n") * F.lit(share - slack / 2)
-    return with_total.where(cut).select("product_id", "declarations")
+    # The per-product counts are checkpointed to the shared folder, so the
+    # total and the cut both read them and the facts are scanned once.
+    per = d.groupBy("product_id").agg(F.count("*").alias("declarations")).checkpoint()
+    total = per.agg(F.sum("declarations")).first()[0] or 0
+    cut = F.col("declarations") >= F.lit(total * (share - slack / 2))
+    return per.where(cut).select("product_id", "declarations")
 
 
 def declared_value_quantiles(spark: SparkSession, tables_dir: str,

@@ -136,6 +136,24 @@ class Tables:
                 self._fits[name] = _SIZE_CHECKS[cache_key]
         return self._fits[name]
 
+    def lookup(self, name: str, columns: list[str], wanted: DataFrame, wanted_table: str,
+               key: str = "id") -> DataFrame:
+        """Rows of table ``name`` that a batch of requests refers to.
+
+        ``wanted`` holds the referenced keys (one column) and is derived from
+        the stored feed ``wanted_table``.  A table that passes its size check
+        is broadcast whole.  Otherwise it is first reduced to the wanted keys
+        with a semi-join (the key set broadcast when its feed passes the
+        check), so a small batch never makes a large table shuffle in full.
+        """
+        frame = self.raw(name).select(*columns)
+        if self.fits_broadcast(name):
+            return F.broadcast(frame)
+        keys = wanted.select(F.col(wanted.columns[0]).alias("_wanted_key")).distinct()
+        if self.fits_broadcast(wanted_table):
+            keys = F.broadcast(keys)
+        return frame.join(keys, frame[key] == keys._wanted_key, "left_semi")
+
     def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """Table ``name`` (or ``df`` derived from it with no more rows),
         hinted for broadcast when the stored table passed the size check.

@@ -11,9 +11,9 @@ The live collections view needs an exact rule for lateness: a callback is
 late when its outcome time is more than an hour older than the latest
 outcome time among callbacks received strictly before it.  The first
 arrival of each ``seq`` is found with per-``seq`` state; the running
-maximum is then computed per micro-batch in blocks (per-hour prefix maxima
-and a scan over the few hour blocks), seeded by the maximum of all earlier
-batches, so no single task orders a whole batch.
+maximum is then computed per micro-batch in blocks (per-minute prefix
+maxima and a scan over the block maxima), seeded by the maximum of all
+earlier batches, so no single task orders a whole batch.
 """
 
 from __future__ import annotations
@@ -122,11 +122,11 @@ def exact_lateness(batch: DataFrame, carry) -> DataFrame:
     """Add ``_latest_before``: the latest ``ts`` among callbacks received
     strictly before each row (``carry`` covers earlier batches)."""
     per_time = batch.groupBy("received_at").agg(F.max("ts").alias("_tmax")).withColumn(
-        "_block", F.date_trunc("hour", F.col("received_at")))
+        "_block", F.date_trunc("minute", F.col("received_at")))
     in_block = Window.partitionBy("_block").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     per_time = per_time.withColumn("_prev_in_block", F.max("_tmax").over(in_block))
     blocks = per_time.groupBy("_block").agg(F.max("_tmax").alias("_bmax"))
-    # One row per hour block of the micro-batch.
+    # One row per minute block of the micro-batch.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prev_blocks", F.max("_bmax").over(earlier))
     seed = F.lit(carry).cast(T.TimestampNTZType()) if carry is not None else F.lit(None).cast(T.TimestampNTZType())

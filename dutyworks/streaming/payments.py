@@ -25,7 +25,7 @@ from dutyworks.functions.money import MONEY_TYPE
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import keep_when_accepted
 from dutyworks.plans.common import DEFAULT_NOW
-from dutyworks.plans.payments import PAYMENT_RESULT_COLUMNS, _priced_targets
+from dutyworks.plans.payments import PAYMENT_RESULT_COLUMNS, priced_targets
 from dutyworks.session import new_run_dir
 from dutyworks.sources.tables import Tables
 from dutyworks.streaming.io import BatchSink, params_table, read_feed_stream, run_available
@@ -83,7 +83,7 @@ class PaymentStream:
         try:
             spark.read.parquet(self.snapshot_path).schema
         except AnalysisException:
-            (_priced_targets(self.t).repartitionByRange("_decl_id").sortWithinPartitions("_decl_id")
+            (priced_targets(self.t).repartitionByRange("_decl_id").sortWithinPartitions("_decl_id")
              .write.mode("errorifexists").parquet(self.snapshot_path))
 
     def _process(self, decided: DataFrame, batch_id: int) -> None:

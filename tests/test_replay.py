@@ -14,7 +14,7 @@ import pytest
 
 from dutyworks.plans import replay
 from dutyworks.plans.common import tables
-from dutyworks.plans.payments import _priced_targets
+from dutyworks.plans.payments import priced_targets
 from tests.conftest import data_path
 
 
@@ -54,7 +54,7 @@ def test_replay_matches_day_by_day_walk(spark, folder):
     out = replay.replay_outcomes(t, dt.datetime(2026, 1, 1))
     accepted = out["submissions"].where("reason IS NULL").collect()
     created = {r.id: r.day for r in accepted}
-    targets = {r._decl_id: (r._decl_status, r._amount) for r in _priced_targets(t).collect()}
+    targets = {r._decl_id: (r._decl_status, r._amount) for r in priced_targets(t).collect()}
     for r in accepted:
         targets[r.id] = ("submitted", r.due)
     callbacks = [(r.seq, r.day, r.declaration_id, r.reason, r.outcome) for r in out["callbacks"].collect()]
