@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from dutyworks.functions.text import trimmed
 from dutyworks.operators.ledger import priced
+from dutyworks.operators.sessions import sessionize
 from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, tables
 from dutyworks.plans.importers import paid_per_declaration
@@ -120,15 +121,11 @@ FROM c WHERE received_at > ts + INTERVAL 1 HOUR"""
 
 def double_click_requests(spark: SparkSession, tables_dir: str, gap_seconds: int = 10) -> DataFrame:
     """Bursts of payment requests for one declaration, each request less
-    than ``gap_seconds`` after the previous one."""
+    than ``gap_seconds`` after the previous one.  Bursts are found per
+    (declaration, minute) and stitched across minutes, so one declaration
+    with a flood of requests still spreads over many tasks."""
     r = tables(spark, tables_dir).payment_requests
-    ordered = Window.partitionBy("declaration_id").orderBy("requested_at", "seq")
-    prev = F.lag("requested_at").over(ordered)
-    starts = F.when(prev.isNull() | (F.col("requested_at") >= prev + F.expr(
-        f"INTERVAL {int(gap_seconds)} SECONDS")), 1).otherwise(0)
-    flagged = r.withColumn("_start", starts)
-    numbered = flagged.withColumn("_burst", F.sum("_start").over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    numbered = sessionize(r, "declaration_id", "requested_at", "seq", gap_seconds, out="_burst")
     bursts = numbered.groupBy("declaration_id", "_burst").agg(
         F.min(F.struct("requested_at", "seq")).alias("_first"),
         F.max("requested_at").alias("ended"), F.count("*").alias("requests"))

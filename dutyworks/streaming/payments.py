@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,25 +47,25 @@ RESULT_SCHEMA = T.StructType([
 
 
 def decide_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one declaration's requests in ``seq`` order; the state records
-    that a payment was accepted for it earlier in the stream."""
-    paid = bool(state.get[0]) if state.exists else False
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    reasons = []
-    for found, submitted, fits in zip(rows["_found"], rows["_submitted"], rows["_fits"]):
-        if not found:
-            reasons.append("not_found")
-        elif not submitted or paid:
-            reasons.append("not_submitted")
-        elif not fits:
-            reasons.append("amount_overflow")
-        else:
-            reasons.append(None)
-            paid = True
-    state.update((paid,))
+    """Decide one declaration's requests of a micro-batch, as if taken one
+    at a time in ``seq`` order: the first acceptable request is accepted
+    unless a payment was accepted in an earlier batch (the state); a request
+    after an accepted one is refused as not submitted."""
+    paid_before = bool(state.get[0]) if state.exists else False
+    rows = pd.concat(list(batches), ignore_index=True)
+    found = rows["_found"].astype(bool).to_numpy()
+    submitted = rows["_submitted"].astype(bool).to_numpy()
+    fits = rows["_fits"].astype(bool).to_numpy()
+    seq = rows["seq"].to_numpy()
+    acceptable = found & submitted & fits
+    first = seq[acceptable].min() if (acceptable.any() and not paid_before) else None
+    paid_by_then = np.full(len(rows), paid_before) | ((seq > first) if first is not None else False)
+    reason = np.select([~found, ~submitted | paid_by_then, ~fits],
+                       ["not_found", "not_submitted", "amount_overflow"], default="")
+    state.update((paid_before or first is not None,))
     yield pd.DataFrame({"seq": rows["seq"], "declaration_id": rows["declaration_id"],
                         "amount": rows["_amount"], "rate_missing": rows["_rate_missing"],
-                        "reason": reasons})
+                        "reason": pd.Series(reason, index=rows.index).replace("", None)})
 
 
 class PaymentStream:
