@@ -43,14 +43,16 @@ def with_rate(t: Tables, rows: DataFrame, on_date="declaration_date",
                        broadcast=t.fits_broadcast("tariff_rates"), **names)
 
 
-def priced(t: Tables, decl: DataFrame | None = None, how: str = "inner") -> DataFrame:
+def priced(t: Tables, decl: DataFrame | None = None, how: str = "inner",
+           product_col: str = "product_id") -> DataFrame:
     """Declarations with pair, rate_id, rate_value and due.
 
     ``how='inner'`` keeps only declarations with a known product and a rate
     in force (the ledger); ``how='left'`` keeps all, with NULL rate and due.
+    ``product_col`` names the column whose product gives the pair.
     """
     d = t.declarations() if decl is None else decl
-    paired = with_pair(t, d, how="inner" if how == "inner" else "left")
+    paired = with_pair(t, d, product_col=product_col, how="inner" if how == "inner" else "left")
     rated = with_rate(t, paired, how=how)
     return rated.withColumn("due", duty("quantity", "unit_cost", "rate_value"))
 

@@ -35,7 +35,8 @@ DECLARATION_COLUMNS = ["id", "user_id", "product_id", "quantity", "unit_cost", "
                        "declaration_date"]
 
 
-def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str = "declaration_id") -> DataFrame:
+def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str = "declaration_id",
+                   rate_key: str = "product_id") -> DataFrame:
     """Distinct declarations with the amount owed (0.00 without a rate) and
     whether the rate was missing; ``_amount`` is NULL when it overflows
     decimal(12,2).
@@ -44,14 +45,18 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
     ``wanted_key`` names are priced: the facts are semi-joined with the
     requested ids (broadcast when the feed passes its size check) before
     any shuffle, so a batch of requests costs a scan of the facts, not a
-    shuffle and pricing of all of them."""
+    shuffle and pricing of all of them.
+
+    ``rate_key='declaration_id'`` prices with the pair of the product whose
+    id equals the declaration id, as payments migrated from a legacy system
+    were priced; use it to reproduce their amounts."""
     decl = None
     if wanted_table is not None:
         raw = t.raw("import_declarations")
         keys = t.raw(wanted_table).select(F.col(wanted_key).alias("_wanted")).distinct()
         keys = t.dim(wanted_table, keys)
         decl = raw.join(keys, raw.id == keys._wanted, "left_semi").repartition("id").distinct()
-    p = priced(t, decl, how="left").select(
+    p = priced(t, decl, how="left", product_col="product_id" if rate_key == "product_id" else "id").select(
         F.col("id").alias("_decl_id"), F.col("status").alias("_decl_status"), "due", "rate_value")
     amount = F.coalesce(F.col("due"), F.lit(Decimal("0.00")))
     return p.select("_decl_id", "_decl_status", money_or_null(amount).alias("_amount"),
@@ -59,14 +64,14 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
 
 
 def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: dt.datetime,
-                            pending: bool = False) -> DataFrame:
+                            pending: bool = False, rate_key: str = "product_id") -> DataFrame:
     """Settle (or, with ``pending``, open) payment requests in ``seq`` order.
 
     Reasons, first that applies: not_found, not_submitted, already_pending
     (two-step only: a pending payment exists, or an earlier request here was
     accepted), amount_overflow.  For immediate settlement an earlier accepted
     request makes a later one not_submitted."""
-    targets = priced_targets(t, "payment_requests")
+    targets = priced_targets(t, "payment_requests", rate_key=rate_key)
     joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
     found = F.col("_decl_id").isNotNull()
     submitted = F.col("_decl_status") == "submitted"
@@ -116,14 +121,16 @@ def mark_paid(declarations: DataFrame, paid_ids: DataFrame, key: str = "declarat
 
 
 def pay_declarations(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, rate_key: str = "product_id") -> DataFrame:
     """Settle payment requests at once: a completed payment per accepted
-    request, and its declaration set to paid."""
+    request, and its declaration set to paid.  ``rate_key`` is described at
+    :func:`priced_targets`."""
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "pay_declarations"))
     base = id_base(t.raw("payments"))
     result = store.write("payment_results",
-                         assess_payment_requests(t, t.payment_requests, base, now, pending=False))
+                         assess_payment_requests(t, t.payment_requests, base, now, pending=False,
+                                                 rate_key=rate_key))
     store.append("payments", _new_payments(result))
     accepted = result.where(F.col("reason").isNull())
     changed = t.declarations().join(accepted.select(F.col("declaration_id").alias("id")), "id", "left_semi")

@@ -118,3 +118,21 @@ c AS (SELECT p.country_id, p.category_id, m.month, r.id AS rate_id, r.rate_value
       FROM pairs p, months m JOIN tariff_rates r ON r.country_id = p.country_id
        AND r.category_id = p.category_id AND r.effective_from <= m.month)
 SELECT country_id, category_id, month, rate_id, rate_value FROM c WHERE rn = 1"""
+
+
+def product_current_rates(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every product with the rate in force for its pair on ``as_of`` (NULL
+    when none): the tariff an importer sees when picking a product."""
+    t = tables(spark, tables_dir)
+    p = t.products.select(F.col("id").alias("product_id"), "name", "hs_code", *PAIR)
+    rates = t.dim("tariff_rates", current_rates_frame(t.tariff_rates, as_of))
+    return p.join(rates, PAIR, "left").select(
+        "product_id", "name", "hs_code", *PAIR, "rate_id", "rate_value", "effective_from")
+
+
+PRODUCT_CURRENT_RATES_SQL = f"""
+WITH cur AS (SELECT country_id, category_id, id AS rate_id, rate_value, effective_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_id, category_id ORDER BY effective_from DESC, id DESC) AS rn
+  FROM tariff_rates WHERE effective_from <= DATE '{DEFAULT_AS_OF}') WHERE rn = 1)
+SELECT p.id AS product_id, p.name, p.hs_code, p.country_id, p.category_id, c.rate_id, c.rate_value, c.effective_from
+FROM products p LEFT JOIN cur c ON c.country_id = p.country_id AND c.category_id = p.category_id"""

@@ -194,3 +194,13 @@ def test_rate_schedule_grid(spark, fx):
     assert grid[(1, 1, dt.date(2024, 1, 1))] == 1
     assert (2, 2, dt.date(2024, 1, 1)) not in grid
     assert grid[(2, 2, dt.date(2024, 2, 1))] == 4
+
+
+def test_pay_with_legacy_rate_key(spark, tmp_path):
+    # Declaration 2 priced with product 2's pair (12.50%), declaration 7
+    # with no product 7 (0.00, rate missing).
+    reqs = [(1, NOW, 2), (2, NOW, 7)]
+    root = write_tables(spark, {"payment_requests": reqs}, str(tmp_path / "t"))
+    got = {r.seq: (r.amount, r.rate_missing)
+           for r in payments.pay_declarations(spark, root, NOW, rate_key="declaration_id").collect()}
+    assert got == {1: (D("125.00"), False), 2: (D("0.00"), True)}
