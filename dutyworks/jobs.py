@@ -18,7 +18,7 @@ _MODULES = [ledger, reports, listings, importers, audits, tariffs, quality, subm
             replay, storage, stream_declarations, stream_payments, stream_callbacks]
 
 # Helpers with the (spark, tables_dir) shape that are not jobs themselves.
-_NOT_JOBS = {"tables", "current_ledger", "read_partitioned_payments", "newest_first"}
+_NOT_JOBS = {"tables", "current_ledger", "read_partitioned_payments"}
 
 
 def catalogue() -> dict[str, Job]:

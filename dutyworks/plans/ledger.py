@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dutyworks.functions.money import DUE_TYPE, duty
-from dutyworks.operators.ledger import LEDGER_COLUMNS, ledger, ledger_newest_first, periods, with_pair, with_rate
+from dutyworks.operators.ledger import ledger_newest_first, with_pair, with_rate
 from dutyworks.operators.rates import PAIR, rate_periods
 from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, tables
@@ -26,10 +26,6 @@ from dutyworks.plans.common import DEFAULT_AS_OF, tables
 PRICING_COLUMNS = ("product_id", "quantity", "unit_cost", "declaration_date")
 
 
-def newest_first() -> list:
-    return [F.col("declaration_date").desc(), F.col("id").desc()]
-
-
 def declaration_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declaration with a rate in force, priced, newest first."""
     return ledger_newest_first(tables(spark, tables_dir))

@@ -2,7 +2,6 @@
 same tables: exact where the job is exact, within the stated tolerance
 where it approximates."""
 
-import math
 import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
