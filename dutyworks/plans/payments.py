@@ -133,7 +133,12 @@ def pay_declarations(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
                                                  rate_key=rate_key))
     store.append("payments", _new_payments(result))
     accepted = result.where(F.col("reason").isNull())
-    changed = t.declarations().join(accepted.select(F.col("declaration_id").alias("id")), "id", "left_semi")
+    # The accepted ids are at most one per request, so they are broadcast
+    # when the request feed passes its size check; only the declarations
+    # they name are then deduplicated.
+    paid_ids = t.dim("payment_requests", accepted.select(F.col("declaration_id").alias("_paid_id")))
+    raw = t.raw("import_declarations")
+    changed = raw.join(paid_ids, raw.id == paid_ids._paid_id, "left_semi").distinct()
     store.append("import_declarations", changed.withColumn("status", F.lit("paid")).select(*DECLARATION_COLUMNS))
     store.append("quarantine", result.where(F.col("reason").isNotNull()).select("seq", "declaration_id", "reason"))
     return result
