@@ -192,26 +192,66 @@ def apply_callbacks(payments: DataFrame, declarations: DataFrame, assessed: Data
     return new_payments, mark_paid(declarations, completed)
 
 
-def apply_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            store_dir: str | None = None) -> DataFrame:
     """Apply provider callbacks in a batch; write the updated payments and
-    declarations tables and a quarantine of rejected callbacks."""
+    declarations tables and a quarantine of rejected callbacks.
+
+    With ``store_dir`` (a month-partitioned store written by
+    ``store_partitioned_tables``), the store is updated in place instead:
+    only the changed payments and declarations are merged, and only the
+    month partitions holding them are rewritten."""
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "apply_payment_callbacks"))
     payments = t.payments_once()
     result = store.write("callback_results", assess_callbacks(t.payment_callbacks, payments))
-    new_payments, new_declarations = apply_callbacks(payments, t.declarations(), result)
-    store.write("payments", new_payments)
-    store.write("import_declarations", new_declarations)
     store.write("quarantine", result.where(F.col("reason").isNotNull()))
+    if store_dir is None:
+        new_payments, new_declarations = apply_callbacks(payments, t.declarations(), result)
+        store.write("payments", new_payments)
+        store.write("import_declarations", new_declarations)
+        return result
+    applied = result.where(F.col("reason").isNull()).select(
+        F.col("payment_id").alias("id"), F.col("outcome").alias("_outcome"), F.col("ts").alias("_ts"))
+    changed_payments = payments.join(applied, "id").select(
+        "id", "declaration_id", "amount", F.col("_outcome").alias("status"),
+        F.when(F.col("_outcome") == "completed", F.col("_ts"))
+         .otherwise(F.lit(None).cast(T.TimestampNTZType())).alias("paid_at"))
+    completed = result.where(F.col("reason").isNull() & (F.col("outcome") == "completed"))
+    _merge_status_changes(spark, store_dir, changed_payments, completed, store.root)
     return result
 
 
-def mark_paid_declarations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def _merge_status_changes(spark: SparkSession, store_dir: str, changed_payments: DataFrame | None,
+                          completed: DataFrame, staging: str) -> None:
+    from dutyworks.functions.dates import month_start
+    from dutyworks.plans.storage import merge_by_key
+    from dutyworks.sources.tables import table_path
+
+    if changed_payments is not None:
+        merge_by_key(spark, table_path(store_dir, "payments"),
+                     changed_payments.withColumn("paid_month", month_start("paid_at")), "id", "paid_month",
+                     f"{staging}/staging_payments")
+    decl_path = table_path(store_dir, "import_declarations")
+    stored = spark.read.parquet(decl_path)
+    hits = completed.select(F.col("declaration_id").alias("_hit")).distinct()
+    to_paid = (stored.join(hits, stored.id == hits._hit, "left_semi").where(F.col("status") != "paid")
+               .withColumn("status", F.lit("paid")))
+    merge_by_key(spark, decl_path, to_paid, "id", "declaration_month", f"{staging}/staging_declarations")
+
+
+def mark_paid_declarations(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           store_dir: str | None = None) -> DataFrame:
     """Declarations with status 'paid' wherever a completed payment exists;
-    the updated table is written to the run folder."""
+    the updated table is written to the run folder.  With ``store_dir`` (a
+    month-partitioned store), only the declarations whose status changes
+    are merged into it, rewriting only their month partitions."""
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "mark_paid_declarations"))
     completed = t.raw("payments").where(F.col("status") == "completed").select("declaration_id")
+    if store_dir is not None:
+        _merge_status_changes(spark, store_dir, None, completed, store.root)
+        return spark.read.parquet(f"{store_dir.rstrip('/')}/import_declarations.parquet").drop("declaration_month")
     return store.write("import_declarations", mark_paid(t.declarations(), completed))
 
 

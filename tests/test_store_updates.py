@@ -1,0 +1,42 @@
+"""Status changes merged into the month-partitioned store in place equal
+the full-table rewrite."""
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from dutyworks.plans import payments, storage
+from tests.compare import same_rows
+from tests.conftest import data_path
+
+ODD = data_path("odd")
+DECL_COLS = ["id", "user_id", "product_id", "quantity", "unit_cost", "status", "declaration_date"]
+PAY_COLS = ["id", "declaration_id", "amount", "status", "paid_at"]
+
+
+def test_callbacks_in_place_equal_rewrite(spark):
+    store = tempfile.mkdtemp()
+    storage.store_partitioned_tables(spark, ODD, out_dir=store)
+    full = tempfile.mkdtemp()
+    payments.apply_payment_callbacks(spark, ODD, out_dir=full)
+    payments.apply_payment_callbacks(spark, ODD, out_dir=tempfile.mkdtemp(), store_dir=store)
+    got_p = spark.read.parquet(f"{store}/payments.parquet").select(*PAY_COLS).distinct()
+    want_p = spark.read.parquet(f"{full}/payments.parquet").select(*PAY_COLS)
+    ok, detail = same_rows(got_p.collect(), want_p.collect())
+    assert ok, detail
+    got_d = spark.read.parquet(f"{store}/import_declarations.parquet").select(*DECL_COLS).distinct()
+    want_d = spark.read.parquet(f"{full}/import_declarations.parquet").select(*DECL_COLS)
+    ok, detail = same_rows(got_d.collect(), want_d.collect())
+    assert ok, detail
+    months = spark.read.parquet(f"{store}/payments.parquet").where(
+        F.col("status") == "completed").select("paid_at", "paid_month").collect()
+    assert all((r.paid_at is None) == (r.paid_month is None) for r in months)
+
+
+def test_mark_paid_in_place_equals_rewrite(spark):
+    store = tempfile.mkdtemp()
+    storage.store_partitioned_tables(spark, ODD, out_dir=store)
+    got = payments.mark_paid_declarations(spark, ODD, out_dir=tempfile.mkdtemp(), store_dir=store)
+    want = payments.mark_paid_declarations(spark, ODD, out_dir=tempfile.mkdtemp())
+    ok, detail = same_rows(got.select(*DECL_COLS).distinct().collect(), want.collect())
+    assert ok, detail
