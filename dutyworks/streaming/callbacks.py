@@ -1,31 +1,29 @@
 """Provider callbacks as a stream.
 
-The callback log drops redeliveries (rows sharing a ``seq``) with per-``seq``
-state under an event-time watermark on the outcome time: a callback's
-state is kept until the watermark passes its time plus the allowed delay,
-so the state stays bounded, and a callback older than the watermark may be
-dropped as late.  Within a micro-batch the earliest copy is kept whole.  The raw feed is kept in full by a second
-query, so a batch callback job can still apply late callbacks.
+Redeliveries (rows sharing a ``seq``) are removed with a streaming
+aggregation per ``seq`` in update mode, kept in Spark's state store: it
+holds the earliest copy of each callback (the minimum of (received_at, ts,
+payment_id, outcome), so the choice among differing copies is fixed), and
+the first and last micro-batch time the ``seq`` was seen.  A ``seq`` is new
+in a micro-batch exactly when both times are that batch's time, so a
+redelivery arriving in a later batch is never emitted again.  All of this
+runs in the JVM; no Python runs per key.  The raw feed is also kept in full
+by a second query, so a batch callback job can apply late callbacks.
 
 The live collections view needs an exact rule for lateness: a callback is
 late when its outcome time is more than an hour older than the latest
-outcome time among callbacks received strictly before it.  The first
-arrival of each ``seq`` is found with per-``seq`` state; the running
-maximum is then computed per micro-batch in blocks (per-minute prefix
-maxima and a scan over the block maxima), seeded by the maximum of all
-earlier batches, so no single task orders a whole batch.
+outcome time among callbacks received strictly before it.  The running
+maximum is computed per micro-batch in blocks (per-minute prefix maxima and
+a scan over the block maxima), seeded by the maximum of all earlier
+batches, so no single task orders a whole batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dutyworks.functions.text import trimmed
 from dutyworks.plans import sql
@@ -47,75 +45,45 @@ def _payments_snapshot(spark: SparkSession, t: Tables, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def first_copies(raw: DataFrame) -> DataFrame:
+    """Streaming: per ``seq``, the earliest copy and whether it is new in
+    the current micro-batch (``_new``), for an update-mode sink."""
+    # In a stream the current time is the micro-batch's, recorded in the
+    # offset log, so a replayed batch sees the same value.
+    stamped = raw.withColumn("_seen", F.current_timestamp())
+    per_seq = stamped.groupBy("seq").agg(
+        F.min(F.struct("received_at", "ts", "payment_id", "outcome")).alias("_c"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    return per_seq.select("seq", "_c.payment_id", "_c.outcome", "_c.ts", "_c.received_at",
+                          (F.col("_first_seen") == F.col("_last_seen")).alias("_new"))
+
+
 def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             feed_dir: str | None = None, delay: str = "1 hour") -> DataFrame:
+                             feed_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Log callbacks once per ``seq`` with their payment's declaration; keep
     the raw feed alongside.  Returns the log."""
     out = (out_dir or new_run_dir(spark, "stream_payment_callbacks")).rstrip("/")
     t = Tables(spark, tables_dir)
     payments = _payments_snapshot(spark, t, f"{out}/payments_at_start.parquet").select(
         F.col("id").alias("_pay_id"), "declaration_id")
-    raw = read_feed_stream(spark, "payment_callbacks", tables_dir, feed_dir)
+    sink = BatchSink(spark, f"{out}/sinks")
+    raw = read_feed_stream(spark, "payment_callbacks", tables_dir, feed_dir, max_files_per_trigger)
     keep_raw = (raw.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint_raw")
                 .trigger(availableNow=True).start(f"{out}/raw_callbacks.parquet"))
-    # Event-time watermarks need a zoned timestamp; the session clock is UTC.
-    events = raw.withColumn("_event", F.col("ts").cast(T.TimestampType()))
-    delay_ms = _delay_ms(delay)
-    once = events.withWatermark("_event", delay).groupBy("seq").applyInPandasWithState(
-        _first_arrival_until(delay_ms), FIRST_SCHEMA, SEEN_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    logged = once.join(payments, once.payment_id == payments._pay_id, "left").select(*LOG_COLUMNS)
-    log = (logged.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint_log")
-           .outputMode("append").trigger(availableNow=True).start(f"{out}/callback_log.parquet"))
-    run_available(keep_raw)
-    run_available(log)
-    return spark.read.parquet(f"{out}/callback_log.parquet")
-
-
-FIRST_SCHEMA = T.StructType([f for f in PAYMENT_CALLBACKS.fields])
-SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-FIRST_ORDER = ["received_at", "ts", "payment_id", "outcome"]
-
 
-def _earliest_copy(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    rows = pd.concat(list(batches), ignore_index=True)
-    return rows.sort_values(FIRST_ORDER, kind="stable", na_position="first").head(1)
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where("_new")
+        logged = fresh.join(payments, fresh.payment_id == payments._pay_id, "left").select(*LOG_COLUMNS)
+        sink.write("callback_log", logged, batch_id)
 
-
-def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a callback once: its earliest copy, unless seen in an earlier batch."""
-    if state.exists:
-        return
-    state.update((True,))
-    yield _earliest_copy(batches)[[f.name for f in FIRST_SCHEMA.fields]]
-
-
-def _delay_ms(delay: str) -> int:
-    amount, unit = delay.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
-    return int(float(amount) * seconds * 1000)
-
-
-def _first_arrival_until(delay_ms: int):
-    """Like :func:`first_arrival`, but forget a ``seq`` once the watermark
-    passes its outcome time plus ``delay_ms`` (later copies are then late
-    and dropped by the watermark)."""
-
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        row = _earliest_copy(batches)
-        event_ms = int(pd.Timestamp(row["_event"].iloc[0]).timestamp() * 1000)
-        state.update((True,))
-        state.setTimeoutTimestamp(event_ms + delay_ms)
-        yield row[[f.name for f in FIRST_SCHEMA.fields]]
-
-    return emit
+    log = (first_copies(raw).writeStream.outputMode("update").foreachBatch(log_batch)
+           .option("checkpointLocation", f"{out}/checkpoint_log").trigger(availableNow=True).start())
+    run_available(keep_raw)
+    run_available(log)
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("payment_id", T.LongType()),
+                           T.StructField("declaration_id", T.LongType()),
+                           T.StructField("outcome", T.StringType()), T.StructField("ts", T.TimestampNTZType())])
+    return sink.read("callback_log", schema)
 
 
 def exact_lateness(batch: DataFrame, carry) -> DataFrame:
@@ -152,8 +120,8 @@ class CollectionsStream:
         prior = self.sink.read("carry", schema, keep_batch=True).where(F.col("batch_id") < batch_id)
         return prior.agg(F.max("max_ts")).first()[0]
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def _process(self, updates: DataFrame, batch_id: int) -> None:
+        batch = updates.where("_new").drop("_new").persist()
         try:
             carry = self._carry(batch_id)
             marked = exact_lateness(batch, carry).withColumn(
@@ -175,11 +143,9 @@ class CollectionsStream:
 
     def run(self) -> "CollectionsStream":
         raw = read_feed_stream(self.spark, "payment_callbacks", self.t.root, self.feed_dir, self.max_files)
-        firsts = raw.groupBy("seq").applyInPandasWithState(
-            first_arrival, FIRST_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        query = (firsts.writeStream.foreachBatch(self._process)
+        query = (first_copies(raw).writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-                 .outputMode("append").trigger(availableNow=True).start())
+                 .outputMode("update").trigger(availableNow=True).start())
         run_available(query)
         return self
 

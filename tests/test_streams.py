@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dutyworks.plans import payments, submissions
-from dutyworks.streaming.callbacks import CollectionsStream, STREAM_COLLECTIONS_BY_HOUR_SQL
+from dutyworks.streaming.callbacks import (STREAM_COLLECTIONS_BY_HOUR_SQL, STREAM_PAYMENT_CALLBACKS_SQL,
+                                          CollectionsStream, stream_payment_callbacks)
 from dutyworks.streaming.declarations import SubmissionStream
 from dutyworks.streaming.payments import PaymentStream
 from tests.compare import duck, same_rows
@@ -66,3 +67,15 @@ def test_collections_stream_restart(spark):
     ok, detail = same_rows(job.collections_by_hour().collect(),
                            duck(SF).execute(STREAM_COLLECTIONS_BY_HOUR_SQL).fetchall())
     assert ok, detail
+
+
+def test_callback_log_restart(spark):
+    feed, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    frames = split_feed(spark, "payment_callbacks", ["received_at", "seq"])
+    for i, frame in enumerate(frames[:2]):
+        frame.coalesce(1).write.parquet(os.path.join(feed, f"part{i}"))
+    stream_payment_callbacks(spark, SF, out_dir=out, feed_dir=f"{feed}/*", max_files_per_trigger=1)
+    frames[2].coalesce(1).write.parquet(os.path.join(feed, "part2"))
+    log = stream_payment_callbacks(spark, SF, out_dir=out, feed_dir=f"{feed}/*", max_files_per_trigger=1)
+    ok, detail = same_rows(log.collect(), duck(SF).execute(STREAM_PAYMENT_CALLBACKS_SQL).fetchall())
+    assert ok, detail
