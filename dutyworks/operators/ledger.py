@@ -31,14 +31,21 @@ def with_pair(t: Tables, rows: DataFrame, product_col: str = "product_id",
     return rows.join(pairs, F.col(product_col) == pairs["_product_id"], how).drop("_product_id")
 
 
-def periods(t: Tables) -> DataFrame:
-    return rate_periods(t.raw("tariff_rates"))
+def periods(t: Tables, rates: DataFrame | None = None) -> DataFrame:
+    """Rate validity periods.  A rate log that passed its size check is
+    first gathered into one partition: the per-day aggregate and the
+    per-pair window then need no shuffle, which saves two stages in every
+    job that prices declarations."""
+    log = t.raw("tariff_rates") if rates is None else rates
+    if t.fits_broadcast("tariff_rates"):
+        log = log.coalesce(1)
+    return rate_periods(log)
 
 
 def with_rate(t: Tables, rows: DataFrame, on_date="declaration_date",
               how: str = "left", rates: DataFrame | None = None, **names) -> DataFrame:
     """Attach the rate in force on ``on_date`` for rows carrying a pair."""
-    source = periods(t) if rates is None else rate_periods(rates)
+    source = periods(t, rates)
     return attach_rate(rows, source, on_date, how=how,
                        broadcast=t.fits_broadcast("tariff_rates"), **names)
 
