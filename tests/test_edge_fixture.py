@@ -178,7 +178,7 @@ def test_merge_feed(spark, tmp_path):
 
 def test_load_tariff_measures_example(spark, tmp_path):
     # A new origin and category at 40.00%, 10 x 100.00: a payment of 400.00.
-    measures = [(1, "Penguinia", "QP", "Penguins", "Emperor", "0106", D("40.00"), 10, D("100.00"))]
+    measures = [(1, "Farland", "QF", "Frozen goods", "Ice crate", "0106", D("40.00"), 10, D("100.00"))]
     root = write_tables(spark, {"tariff_measures": measures}, str(tmp_path / "t"))
     out = str(tmp_path / "out")
     got = registry.load_tariff_measures(spark, root, dt.datetime(2026, 1, 1), out_dir=out).collect()
