@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from dutyworks.functions.money import duty, money_or_null
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
+from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_NOW, tables
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
@@ -201,7 +202,7 @@ def assess_measures(t: Tables, measures: DataFrame, now: dt.datetime) -> dict[st
     payments."""
     today = now.date()
     feed = measures_once(measures)
-    ok_code = F.length("iso_code") == 2
+    ok_code = F.coalesce(F.length("iso_code") == 2, F.lit(False))
     countries = new_countries(t.raw("countries"), feed)
     all_countries = t.raw("countries").select("id", "iso_code").unionByName(countries.select("id", "iso_code"))
     cats = new_categories(t.raw("product_categories"), feed.where(ok_code))
@@ -284,3 +285,33 @@ MERGE_CATEGORIES_SQL = """
 WITH f AS (SELECT category, min(seq) AS s FROM tariff_measures WHERE category IS NOT NULL GROUP BY 1)
 SELECT (SELECT coalesce(max(id), 0) FROM product_categories) + s AS id, category AS name FROM f
 WHERE category NOT IN (SELECT name FROM product_categories WHERE name IS NOT NULL)"""
+
+
+LOAD_TARIFF_MEASURES_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM tariff_measures),
+valid AS (SELECT * FROM f WHERE length(iso_code) = 2),
+newc AS (SELECT iso_code, min(seq) AS s FROM valid
+         WHERE iso_code NOT IN (SELECT iso_code FROM countries WHERE iso_code IS NOT NULL) GROUP BY 1),
+allc AS (SELECT iso_code, min(id) AS cid FROM (
+           SELECT id, iso_code FROM countries
+           UNION ALL SELECT (SELECT coalesce(max(id), 0) FROM countries) + s, iso_code FROM newc) GROUP BY 1),
+newg AS (SELECT category, min(seq) AS s FROM valid
+         WHERE category NOT IN (SELECT name FROM product_categories WHERE name IS NOT NULL) GROUP BY 1),
+allg AS (SELECT name, min(id) AS gid FROM (
+           SELECT id, name FROM product_categories
+           UNION ALL SELECT (SELECT coalesce(max(id), 0) FROM product_categories) + s, category FROM newg)
+         GROUP BY 1),
+imp AS (SELECT min(id) AS uid FROM users WHERE role = 'importer'),
+x AS (SELECT f.*, length(f.iso_code) = 2 AS ok, c.cid, g.gid, (SELECT uid FROM imp) AS uid
+      FROM f LEFT JOIN allc c ON c.iso_code = f.iso_code LEFT JOIN allg g ON g.name = f.category)
+SELECT seq,
+       CASE WHEN ok THEN cid END AS country_id,
+       CASE WHEN ok THEN gid END AS category_id,
+       CASE WHEN ok THEN (SELECT coalesce(max(id), 0) FROM products) + seq END AS product_id,
+       CASE WHEN ok THEN (SELECT coalesce(max(id), 0) FROM tariff_rates) + seq END AS rate_id,
+       CASE WHEN ok AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM import_declarations) + seq END
+         AS declaration_id,
+       CASE WHEN ok AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM payments) + seq END AS payment_id,
+       CASE WHEN ok AND uid IS NOT NULL THEN TRY_CAST({sql.due_sql()} AS DECIMAL(12,2)) END AS amount,
+       CASE WHEN NOT ok OR ok IS NULL THEN 'bad_iso_code' END AS reason
+FROM x"""
