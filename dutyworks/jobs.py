@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,6 @@ _NOT_JOBS = {"tables", "current_ledger", "read_partitioned_payments"}
 
 def catalogue() -> dict[str, Job]:
     """Every public function of the job modules taking (spark, tables_dir)."""
-    import inspect
-
     found: dict[str, Job] = {}
     for module in _MODULES:
         for name, fn in vars(module).items():

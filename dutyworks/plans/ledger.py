@@ -9,7 +9,7 @@ size check) and sorted newest first (one range shuffle).
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -235,8 +235,6 @@ def _round_binary_half_even(x: pd.Series) -> pd.Series:
     """Round doubles to cents, halves to even, on their exact binary value
     (``Decimal(float)`` is exact).  Spark's own rounding of doubles goes
     through the shortest decimal string, which differs on near-ties."""
-    from decimal import ROUND_HALF_EVEN
-
     cent = Decimal("0.01")
     return x.map(lambda v: None if pd.isna(v) else Decimal(v).quantize(cent, ROUND_HALF_EVEN))
 

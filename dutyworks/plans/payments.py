@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import month_start
 from dutyworks.functions.money import MONEY_TYPE, money_or_null
 from dutyworks.functions.text import trimmed
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.ledger import priced
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
-from dutyworks.plans.audits import distinct_callbacks
 from dutyworks.plans import sql
+from dutyworks.plans.audits import distinct_callbacks
 from dutyworks.plans.common import DEFAULT_NOW, tables
+from dutyworks.plans.storage import merge_by_key
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
-from dutyworks.sources.tables import Tables
+from dutyworks.sources.tables import Tables, table_path
 
 PAYMENT_RESULT_COLUMNS = ["seq", "declaration_id", "payment_id", "amount", "status", "paid_at",
                           "rate_missing", "reason"]
@@ -224,10 +226,6 @@ def apply_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def _merge_status_changes(spark: SparkSession, store_dir: str, changed_payments: DataFrame | None,
                           completed: DataFrame, staging: str) -> None:
-    from dutyworks.functions.dates import month_start
-    from dutyworks.plans.storage import merge_by_key
-    from dutyworks.sources.tables import table_path
-
     if changed_payments is not None:
         merge_by_key(spark, table_path(store_dir, "payments"),
                      changed_payments.withColumn("paid_month", month_start("paid_at")), "id", "paid_month",
