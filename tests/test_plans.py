@@ -107,3 +107,9 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert got == want
+
+
+def test_sorted_ledger_shuffles_the_facts_once(spark):
+    plan = plan_of(ledger.declaration_ledger(spark, SF)).split("\n\n")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1
