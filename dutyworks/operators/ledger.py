@@ -76,11 +76,10 @@ def newest_first_order() -> list:
 def ledger_newest_first(t: Tables, decl: DataFrame | None = None) -> DataFrame:
     """The ledger sorted by declaration_date then id, both descending.
 
-    The raw declarations are range-partitioned on the sort keys once; that
-    partitioning already groups identical copies together (the keys are
-    among the row's columns), so removing copies, pricing against the
-    broadcast dimensions and the final sort all reuse it: the fact table
-    crosses the network once."""
+    Copies are removed first with a map-side-combined distinct, then the
+    rows are priced against the broadcast dimensions and range-sorted.  The
+    range exchange sees unique rows only, so its partitions stay balanced
+    even when one row is repeated many times (range partitioning cannot
+    split equal keys)."""
     raw = t.raw("import_declarations") if decl is None else decl
-    spread = raw.repartitionByRange(*newest_first_order()).distinct()
-    return ledger(t, spread).orderBy(*newest_first_order())
+    return ledger(t, raw.distinct()).orderBy(*newest_first_order())

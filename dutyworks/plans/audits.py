@@ -27,7 +27,7 @@ COLLECTED_TYPE = T.DecimalType(22, 2)
 def latest_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per declaration: payment attempts, the latest one, and what was collected."""
     t = tables(spark, tables_dir)
-    p = t.payments_once("declaration_id", "status", "amount", key="declaration_id")
+    p = t.payments_once("declaration_id", "status", "amount")
     per = p.groupBy("declaration_id").agg(
         F.count("*").alias("attempts"),
         F.max(F.struct("id", "status")).alias("_last"),
@@ -55,7 +55,7 @@ FROM decl d LEFT JOIN per ON per.declaration_id = d.id LEFT JOIN pay lp ON lp.id
 
 def failed_then_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations with a failed payment before their first completed one."""
-    p = tables(spark, tables_dir).payments_once("declaration_id", "status", key="declaration_id")
+    p = tables(spark, tables_dir).payments_once("declaration_id", "status")
     firsts = p.where(F.col("status") == "completed").groupBy("declaration_id").agg(
         F.min("id").alias("first_completed_id"))
     failed = p.where(F.col("status") == "failed")
@@ -77,8 +77,7 @@ AGE_BUCKETS = ("0-30", "31-90", "91-365", "over_365")
 def pending_payment_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Pending payments bucketed by how long their declaration has waited."""
     t = tables(spark, tables_dir)
-    p = t.payments_once("declaration_id", "amount", where=F.col("status") == "pending",
-                        key="declaration_id")
+    p = t.payments_once("declaration_id", "amount", where=F.col("status") == "pending")
     d = t.declarations("declaration_date").select(F.col("id").alias("_decl_id"), "declaration_date")
     joined = p.join(d, p.declaration_id == d._decl_id, "inner")
     age = F.datediff(F.lit(as_of), F.col("declaration_date"))

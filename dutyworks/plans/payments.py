@@ -57,7 +57,7 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
         raw = t.raw("import_declarations")
         keys = t.raw(wanted_table).select(F.col(wanted_key).alias("_wanted")).distinct()
         keys = t.dim(wanted_table, keys)
-        decl = raw.join(keys, raw.id == keys._wanted, "left_semi").repartition("id").distinct()
+        decl = raw.join(keys, raw.id == keys._wanted, "left_semi").distinct()
     p = priced(t, decl, how="left", product_col="product_id" if rate_key == "product_id" else "id").select(
         F.col("id").alias("_decl_id"), F.col("status").alias("_decl_status"), "due", "rate_value")
     amount = F.coalesce(F.col("due"), F.lit(Decimal("0.00")))

@@ -31,7 +31,7 @@ COLLECTED_TYPE = T.DecimalType(22, 2)
 def completed_payments(t: Tables) -> DataFrame:
     """Distinct completed payments with a payment time, and their month."""
     done = (F.col("status") == "completed") & F.col("paid_at").isNotNull()
-    return (t.payments_once("declaration_id", "amount", "paid_at", where=done, key="declaration_id")
+    return (t.payments_once("declaration_id", "amount", "paid_at", where=done)
             .withColumn("month", month_start("paid_at")))
 
 

@@ -90,26 +90,24 @@ class Tables:
     # map-side combining, and filters on any column still reach the scan.
     # Projecting before the distinct keeps the scan to the needed columns:
     # copies agree on every column, so they agree on any projection too.
-    # Hash-partitioning on ``key`` first puts all copies in one task (the key
-    # is one of their columns), so the distinct needs no shuffle of its own,
-    # and a following join or aggregation on ``key`` reuses the partitioning:
-    # the fact table crosses the network once.
-    def declarations(self, *columns: str, where=None, key: str = "id") -> DataFrame:
+    # The distinct is combined map-side before its shuffle, so even one row
+    # copied into a third of the table crosses the network at most once per
+    # task instead of landing whole in one task.
+    def declarations(self, *columns: str, where=None) -> DataFrame:
         """Distinct declarations; with ``columns``, only id and those."""
-        return self._once("import_declarations", columns, where, key)
+        return self._once("import_declarations", columns, where)
 
-    def payments_once(self, *columns: str, where=None, key: str = "id") -> DataFrame:
+    def payments_once(self, *columns: str, where=None) -> DataFrame:
         """Distinct payments; with ``columns``, only id and those."""
-        return self._once("payments", columns, where, key)
+        return self._once("payments", columns, where)
 
-    def _once(self, name: str, columns, where, key: str) -> DataFrame:
+    def _once(self, name: str, columns, where) -> DataFrame:
         df = self.raw(name)
         if where is not None:
             df = df.where(where)
         if columns:
-            keep = ["id"] + [c for c in columns if c != "id"]
-            df = df.select(*keep, *([key] if key not in keep else []))
-        return df.repartition(key).distinct()
+            df = df.select("id", *[c for c in columns if c != "id"])
+        return df.distinct()
 
     # -- size-checked broadcast -------------------------------------------
     def broadcast_max_rows(self) -> int:

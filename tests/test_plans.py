@@ -109,7 +109,9 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     assert got == want
 
 
-def test_sorted_ledger_shuffles_the_facts_once(spark):
-    plan = plan_of(ledger.declaration_ledger(spark, SF)).split("\n\n")[0]
-    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
-    assert len(shuffles) == 1
+def test_copies_collapse_before_any_shuffle(spark):
+    plan = plan_of(ledger.declaration_ledger(spark, SF)).split("\n\n")[0].splitlines()
+    shuffles = [i for i, line in enumerate(plan) if "Exchange" in line and "BroadcastExchange" not in line]
+    # Under the shuffle nearest the fact scan sits the map-side partial distinct.
+    deepest = shuffles[-1]
+    assert "HashAggregate" in plan[deepest + 1] and "Scan parquet" in plan[deepest + 3]
