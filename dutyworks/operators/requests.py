@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 
 def first_seq_per_key(df: DataFrame, key: str | list[str], candidate: Column,
-                      out: str = "_first_seq") -> DataFrame:
+                      out: str = "_first_seq", small: bool = False) -> DataFrame:
     """Add ``out``: the lowest ``seq`` among the key's candidate rows (NULL
-    when the key has none)."""
+    when the key has none).
+
+    ``small`` says the requests passed a size check; the per-key winners
+    (at most one row per request) are then broadcast, so joining them back
+    happens map-side and a key with very many requests cannot skew it."""
     keys = [key] if isinstance(key, str) else list(key)
     firsts = (df.where(F.coalesce(candidate, F.lit(False))).groupBy(*keys)
               .agg(F.min("seq").alias(out)))
-    return df.join(firsts, keys, "left")
+    return df.join(F.broadcast(firsts) if small else firsts, keys, "left")
 
 
 def first_failing(*rules: tuple[Column, str]) -> Column:

@@ -85,7 +85,7 @@ def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: d
     else:
         has_pending = F.lit(False)
     candidate = found & submitted & ~has_pending & F.col("_amount").isNotNull()
-    ranked = first_seq_per_key(joined, "declaration_id", candidate)
+    ranked = first_seq_per_key(joined, "declaration_id", candidate, small=t.fits_broadcast("payment_requests"))
     later = F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq"))
     if pending:
         reason = first_failing((~found, "not_found"), (~submitted, "not_submitted"),
@@ -162,7 +162,7 @@ def open_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 GOOD_OUTCOMES = ("completed", "failed")
 
 
-def assess_callbacks(callbacks: DataFrame, payments: DataFrame) -> DataFrame:
+def assess_callbacks(callbacks: DataFrame, payments: DataFrame, small: bool = False) -> DataFrame:
     """One row per callback ``seq`` with the payment's declaration and the
     reason it is not applied (NULL: applied)."""
     cb = distinct_callbacks(callbacks).withColumn("outcome", F.lower(trimmed("outcome")))
@@ -170,7 +170,7 @@ def assess_callbacks(callbacks: DataFrame, payments: DataFrame) -> DataFrame:
                            F.col("status").alias("_pay_status"))
     joined = cb.join(pays, cb.payment_id == pays._pay_id, "left")
     good = F.col("outcome").isin(*GOOD_OUTCOMES)
-    ranked = first_seq_per_key(joined, "payment_id", good)
+    ranked = first_seq_per_key(joined, "payment_id", good, small=small)
     reason = first_failing(
         (~F.coalesce(good, F.lit(False)), "bad_outcome"),
         (F.col("_pay_id").isNull(), "not_found"),
@@ -206,7 +206,8 @@ def apply_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str |
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "apply_payment_callbacks"))
     payments = t.payments_once()
-    result = store.write("callback_results", assess_callbacks(t.payment_callbacks, payments))
+    result = store.write("callback_results", assess_callbacks(t.payment_callbacks, payments,
+                                                              small=t.fits_broadcast("payment_callbacks")))
     store.write("quarantine", result.where(F.col("reason").isNotNull()))
     if store_dir is None:
         new_payments, new_declarations = apply_callbacks(payments, t.declarations(), result)

@@ -32,7 +32,7 @@ def assess_signups(t: Tables, requests: DataFrame, base_id: int, now: dt.datetim
     existing = t.raw("users").select(F.col("email").alias("_taken")).where(F.col("_taken").isNotNull()).distinct()
     joined = requests.join(existing, requests.email == existing._taken, "left")
     candidate = F.col("email").isNotNull() & F.col("company").isNotNull() & F.col("_taken").isNull()
-    ranked = first_seq_per_key(joined, "email", candidate)
+    ranked = first_seq_per_key(joined, "email", candidate, small=t.fits_broadcast("signup_requests"))
     reason = first_failing(
         (F.col("email").isNull(), "missing_email"),
         (F.col("company").isNull(), "missing_company"),

@@ -74,7 +74,7 @@ def replay_outcomes(t: Tables, now: dt.datetime) -> dict[str, DataFrame]:
     submitted = F.col("_decl_status") == "submitted"
     settled = F.col("_done_day").isNotNull() & (F.col("_done_day") < F.col("day"))
     candidate = found & submitted & ~settled & F.col("_amount").isNotNull()
-    ranked = first_seq_per_key(joined, "declaration_id", candidate)
+    ranked = first_seq_per_key(joined, "declaration_id", candidate, small=t.fits_broadcast("payment_requests"))
     later = F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq"))
     reason = first_failing((~found, "not_found"), (~submitted | settled | later, "not_submitted"),
                            (F.col("_amount").isNull(), "amount_overflow"))
