@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def month_start(c: Column | str) -> Column:
@@ -30,3 +31,12 @@ def previous_month_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
     first = as_of.replace(day=1)
     prev = (first - dt.timedelta(days=1)).replace(day=1)
     return (dt.datetime.combine(prev, dt.time()), dt.datetime.combine(first, dt.time()))
+
+
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A timestamp-without-zone literal.  Built from text, so neither the
+    Python process's zone nor the session's can shift it (a plain
+    ``lit(datetime)`` is a zoned instant taken in the local zone)."""
+    if value is None:
+        return F.lit(None).cast(T.TimestampNTZType())
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())

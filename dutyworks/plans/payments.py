@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.money import MONEY_TYPE, money_or_null
 from dutyworks.functions.text import trimmed
 from dutyworks.operators.ids import id_base, new_id
@@ -95,7 +96,7 @@ def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: d
     out = ranked.withColumn("reason", reason)
     ok = F.col("reason")
     status = "pending" if pending else "completed"
-    paid_at = F.lit(None).cast(T.TimestampNTZType()) if pending else F.lit(now).cast(T.TimestampNTZType())
+    paid_at = F.lit(None).cast(T.TimestampNTZType()) if pending else ntz_literal(now)
     return out.select(
         "seq", "declaration_id",
         keep_when_accepted(ok, new_id(base_id, "seq")).alias("payment_id"),
@@ -230,7 +231,7 @@ def backfill_payments(spark: SparkSession, tables_dir: str, paid_at: dt.datetime
     amount = money_or_null(F.col("due"))
     reason = first_failing((F.col("due").isNull(), "no_rate"), (amount.isNull(), "amount_overflow"))
     status = F.when(F.col("status") == "submitted", "pending").when(F.col("status") == "paid", "completed")
-    when_paid = F.when(F.col("status") == "paid", F.lit(paid_at).cast(T.TimestampNTZType()))
+    when_paid = F.when(F.col("status") == "paid", ntz_literal(paid_at))
     out = rows.withColumn("reason", reason).select(
         F.col("id").alias("declaration_id"),
         keep_when_accepted(F.col("reason"), new_id(base, "id")).alias("payment_id"),

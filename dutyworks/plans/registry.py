@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.money import duty, money_or_null
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
@@ -43,7 +44,7 @@ def assess_signups(t: Tables, requests: DataFrame, base_id: int, now: dt.datetim
         keep_when_accepted(ok, F.col("email")).alias("email"),
         keep_when_accepted(ok, F.col("company")).alias("company"),
         keep_when_accepted(ok, F.lit("importer")).alias("role"),
-        keep_when_accepted(ok, F.lit(now).cast(T.TimestampNTZType())).alias("created_at"),
+        keep_when_accepted(ok, ntz_literal(now)).alias("created_at"),
         "reason")
 
 
@@ -120,7 +121,7 @@ def load_master_data(t: Tables, feed: DataFrame, out_dir: str, now: dt.datetime
     store.write("skipped", skipped[0].unionByName(skipped[1]).unionByName(skipped[2]))
     users = result.where(F.col("table_name") == "users")
     store.append("users", users.select("id", F.col("key").alias("email"), F.col("name").alias("company"),
-                                       "role", F.lit(now).cast(T.TimestampNTZType()).alias("created_at")))
+                                       "role", ntz_literal(now).alias("created_at")))
     store.append("countries", result.where(F.col("table_name") == "countries").select(
         "id", "name", F.col("key").alias("iso_code")))
     store.append("product_categories", result.where(F.col("table_name") == "product_categories").select(
@@ -256,7 +257,7 @@ def load_tariff_measures(spark: SparkSession, tables_dir: str, now: dt.datetime
         F.lit(parts["today"]).alias("declaration_date")))
     store.append("payments", shipped.select(
         F.col("payment_id").alias("id"), "declaration_id", "amount", F.lit("completed").alias("status"),
-        F.lit(now).cast(T.TimestampNTZType()).alias("paid_at")))
+        ntz_literal(now).alias("paid_at")))
     store.append("quarantine", result.where(F.col("reason").isNotNull()))
     return result.select("seq", "country_id", "category_id", "product_id", "rate_id", "declaration_id",
                          "payment_id", "amount", "reason")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.money import MONEY_TYPE, TOTAL_TYPE, money_or_null
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import first_failing, first_seq_per_key, keep_when_accepted
@@ -85,7 +86,7 @@ def replay_outcomes(t: Tables, now: dt.datetime) -> dict[str, DataFrame]:
         keep_when_accepted(ok, new_id(base, "seq")).alias("payment_id"),
         keep_when_accepted(ok, F.col("_amount")).cast(MONEY_TYPE).alias("amount"),
         keep_when_accepted(ok, F.lit("completed")).alias("status"),
-        keep_when_accepted(ok, F.lit(now).cast(T.TimestampNTZType())).alias("paid_at"),
+        keep_when_accepted(ok, ntz_literal(now)).alias("paid_at"),
         keep_when_accepted(ok, F.col("_rate_missing")).alias("rate_missing"),
         "reason")
     return {"submissions": subs, "payments": pays, "callbacks": callbacks}

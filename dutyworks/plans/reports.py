@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dutyworks.functions.dates import month_start, previous_month_bounds
+from dutyworks.functions.dates import month_start, ntz_literal, previous_month_bounds
 from dutyworks.functions.money import TOTAL_TYPE, declared_value
 from dutyworks.operators.ledger import ledger, with_pair
 from dutyworks.plans import sql
@@ -64,8 +64,8 @@ def collected_last_month(spark: SparkSession, tables_dir: str,
     store)."""
     start, end = previous_month_bounds(as_of)
     p = tables(spark, tables_dir).raw("payments")
-    hit = p.where((F.col("status") == "completed") & (F.col("paid_at") >= F.lit(start))
-                  & (F.col("paid_at") < F.lit(end)))
+    hit = p.where((F.col("status") == "completed") & (F.col("paid_at") >= ntz_literal(start))
+                  & (F.col("paid_at") < ntz_literal(end)))
     return (hit.select("id", "amount").distinct()
             .agg(F.sum("amount").cast(COLLECTED_TYPE).alias("total_collected_last_month")))
 

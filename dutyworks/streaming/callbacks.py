@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.text import trimmed
 from dutyworks.plans import sql
 from dutyworks.plans.audits import COLLECTED_TYPE
@@ -97,7 +98,7 @@ def exact_lateness(batch: DataFrame, carry) -> DataFrame:
     # One row per minute block of the micro-batch.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prev_blocks", F.max("_bmax").over(earlier))
-    seed = F.lit(carry).cast(T.TimestampNTZType()) if carry is not None else F.lit(None).cast(T.TimestampNTZType())
+    seed = ntz_literal(carry) if carry is not None else F.lit(None).cast(T.TimestampNTZType())
     latest = per_time.join(blocks.select("_block", "_prev_blocks"), "_block").select(
         "received_at", F.greatest(seed, F.col("_prev_in_block"), F.col("_prev_blocks")).alias("_latest_before"))
     return batch.join(latest, "received_at")
@@ -136,7 +137,7 @@ class CollectionsStream:
             self.sink.write("collections_by_hour", hits.groupBy(hour.alias("hour")).agg(
                 F.count("*").alias("callbacks"), F.sum("amount").alias("collected")), batch_id)
             newest = batch.agg(F.max("ts").alias("max_ts"))
-            seed = F.lit(carry).cast(T.TimestampNTZType())
+            seed = ntz_literal(carry)
             self.sink.write("carry", newest.select(F.greatest("max_ts", seed).alias("max_ts")), batch_id)
         finally:
             batch.unpersist()

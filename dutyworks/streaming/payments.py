@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.money import MONEY_TYPE
 from dutyworks.operators.ids import id_base, new_id
 from dutyworks.operators.requests import keep_when_accepted
@@ -95,7 +96,7 @@ class PaymentStream:
             keep_when_accepted(ok, new_id(base, "seq")).alias("payment_id"),
             keep_when_accepted(ok, F.col("amount")).alias("amount"),
             keep_when_accepted(ok, F.lit("completed")).alias("status"),
-            keep_when_accepted(ok, F.lit(self.now).cast(T.TimestampNTZType())).alias("paid_at"),
+            keep_when_accepted(ok, ntz_literal(self.now)).alias("paid_at"),
             keep_when_accepted(ok, F.col("rate_missing")).alias("rate_missing"),
             "reason").persist()
         try:

@@ -115,3 +115,19 @@ def test_copies_collapse_before_any_shuffle(spark):
     # Under the shuffle nearest the fact scan sits the map-side partial distinct.
     deepest = shuffles[-1]
     assert "HashAggregate" in plan[deepest + 1] and "Scan parquet" in plan[deepest + 3]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_timestamp_literals_do_not_depend_on_the_session_zone(spark, zone):
+    from dutyworks.plans import registry
+    want = reports.collected_last_month(spark, ODD).collect()
+    want_users = sorted(rows(registry.register_importers(spark, ODD).collect()), key=repr)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = reports.collected_last_month(spark, ODD).collect()
+        got_users = sorted(rows(registry.register_importers(spark, ODD).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == want
+    assert got_users == want_users
