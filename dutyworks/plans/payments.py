@@ -314,3 +314,23 @@ SELECT id AS declaration_id,
        CASE WHEN why IS NULL AND status = 'paid' THEN TIMESTAMP '{DEFAULT_NOW}' END AS paid_at,
        why AS reason
 FROM w"""
+
+
+def callback_outcome_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider feed quality per hour of arrival: callbacks by normalised
+    outcome and by the reason a batch run would not apply them (NULL when
+    it would)."""
+    t = tables(spark, tables_dir)
+    assessed = assess_callbacks(t.payment_callbacks, t.payments_once(),
+                                small=t.fits_broadcast("payment_callbacks"))
+    arrived = distinct_callbacks(t.payment_callbacks).select(
+        "seq", F.date_trunc("hour", "received_at").cast(T.TimestampNTZType()).alias("hour"))
+    return (assessed.join(arrived, "seq").groupBy("hour", "outcome", "reason")
+            .agg(F.count("*").alias("callbacks")))
+
+
+CALLBACK_OUTCOME_MIX_SQL = f"""
+WITH a AS ({APPLY_PAYMENT_CALLBACKS_SQL}),
+{sql.CALLBACKS_ONCE}
+SELECT CAST(date_trunc('hour', c.received_at) AS TIMESTAMP) AS hour, a.outcome, a.reason, count(*) AS callbacks
+FROM a JOIN c ON c.seq = a.seq GROUP BY 1, 2, 3"""
