@@ -201,3 +201,7 @@ def test_whole_cents_rule_on_made_up_costs(spark):
     assert got == cases
     for k, v in cases.items():
         assert v == (Decimal(k) * 100 == (Decimal(k) * 100).to_integral_value())
+    # Exponents too large for exact decimal arithmetic.
+    huge = {"1e-99999999999": False, "1e99999999999": True, "0.000e-99999999999": True, "-2.5E+12345678": True}
+    df = spark.createDataFrame([(k,) for k in huge], "s string")
+    assert {r.s: r.ok for r in df.select("s", whole_cents(F.col("s")).alias("ok")).collect()} == huge
