@@ -230,13 +230,18 @@ z AS (SELECT y.id, y.status, y.declaration_date,
 SELECT * FROM z WHERE due_before IS DISTINCT FROM due_after"""
 
 
-@F.pandas_udf(DUE_TYPE)
-def _round_binary_half_even(x: pd.Series) -> pd.Series:
-    """Round doubles to cents, halves to even, on their exact binary value
-    (``Decimal(float)`` is exact).  Spark's own rounding of doubles goes
-    through the shortest decimal string, which differs on near-ties."""
-    cent = Decimal("0.01")
-    return x.map(lambda v: None if pd.isna(v) else Decimal(v).quantize(cent, ROUND_HALF_EVEN))
+def round_binary_half_even():
+    """A pandas UDF rounding doubles to cents, halves to even, on their exact
+    binary value (``Decimal(float)`` is exact).  Spark's own rounding of
+    doubles goes through the shortest decimal string, which differs on
+    near-ties.  Built per call as a nested function, so it is shipped to the
+    Python workers by value and needs no installed package there."""
+
+    def round_cents(x: pd.Series) -> pd.Series:
+        cent = Decimal("0.01")
+        return x.map(lambda v: None if pd.isna(v) else Decimal(v).quantize(cent, ROUND_HALF_EVEN))
+
+    return F.pandas_udf(round_cents, DUE_TYPE)
 
 
 def float_vs_decimal_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +251,7 @@ def float_vs_decimal_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = with_rate(t, with_pair(t, t.declarations(*PRICING_COLUMNS), how="inner"), how="inner")
     product = F.col("quantity").cast("double") * F.col("unit_cost").cast("double")
     quote = product * (F.col("rate_value").cast("double") / F.lit(100.0))
-    priced = rows.select("id", duty().alias("due"), _round_binary_half_even(quote).alias("quoted"))
+    priced = rows.select("id", duty().alias("due"), round_binary_half_even()(quote).alias("quoted"))
     return (priced.where(F.col("quoted") != F.col("due"))
             .withColumn("difference", (F.col("quoted") - F.col("due")).cast(T.DecimalType(30, 2))))
 

@@ -47,26 +47,33 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def decide_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one declaration's requests of a micro-batch, as if taken one
-    at a time in ``seq`` order: the first acceptable request is accepted
-    unless a payment was accepted in an earlier batch (the state); a request
-    after an accepted one is refused as not submitted."""
-    paid_before = bool(state.get[0]) if state.exists else False
-    rows = pd.concat(list(batches), ignore_index=True)
-    found = rows["_found"].astype(bool).to_numpy()
-    submitted = rows["_submitted"].astype(bool).to_numpy()
-    fits = rows["_fits"].astype(bool).to_numpy()
-    seq = rows["seq"].to_numpy()
-    acceptable = found & submitted & fits
-    first = seq[acceptable].min() if (acceptable.any() and not paid_before) else None
-    paid_by_then = np.full(len(rows), paid_before) | ((seq > first) if first is not None else False)
-    reason = np.select([~found, ~submitted | paid_by_then, ~fits],
-                       ["not_found", "not_submitted", "amount_overflow"], default="")
-    state.update((paid_before or first is not None,))
-    yield pd.DataFrame({"seq": rows["seq"], "declaration_id": rows["declaration_id"],
-                        "amount": rows["_amount"], "rate_missing": rows["_rate_missing"],
-                        "reason": pd.Series(reason, index=rows.index).replace("", None)})
+def request_decider():
+    """The per-declaration decision function for ``applyInPandasWithState``,
+    built per call as a nested function so that it is shipped to the Python
+    workers by value (they need no installed package)."""
+
+    def decide_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Decide one declaration's requests of a micro-batch, as if taken one
+        at a time in ``seq`` order: the first acceptable request is accepted
+        unless a payment was accepted in an earlier batch (the state); a
+        request after an accepted one is refused as not submitted."""
+        paid_before = bool(state.get[0]) if state.exists else False
+        rows = pd.concat(list(batches), ignore_index=True)
+        found = rows["_found"].astype(bool).to_numpy()
+        submitted = rows["_submitted"].astype(bool).to_numpy()
+        fits = rows["_fits"].astype(bool).to_numpy()
+        seq = rows["seq"].to_numpy()
+        acceptable = found & submitted & fits
+        first = seq[acceptable].min() if (acceptable.any() and not paid_before) else None
+        paid_by_then = np.full(len(rows), paid_before) | ((seq > first) if first is not None else False)
+        reason = np.select([~found, ~submitted | paid_by_then, ~fits],
+                           ["not_found", "not_submitted", "amount_overflow"], default="")
+        state.update((paid_before or first is not None,))
+        yield pd.DataFrame({"seq": rows["seq"], "declaration_id": rows["declaration_id"],
+                            "amount": rows["_amount"], "rate_missing": rows["_rate_missing"],
+                            "reason": pd.Series(reason, index=rows.index).replace("", None)})
+
+    return decide_requests
 
 
 class PaymentStream:
@@ -122,7 +129,7 @@ class PaymentStream:
             F.col("_amount").isNotNull().alias("_fits"),
             F.col("_amount"), F.col("_rate_missing"))
         decided = checked.groupBy("declaration_id").applyInPandasWithState(
-            decide_requests, DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+            request_decider(), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         query = (decided.writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.out_dir}/checkpoint")
                  .outputMode("append").trigger(availableNow=True).start())
