@@ -3,7 +3,7 @@
 Records reach us as message lists, question and answer fields or instructions.
 The nested field paths that a record fills are hashed; the hash picks the
 mapping, declared below, that turns it into a list of turns (role, text).  Each
-turn is written as ``### role: text</turn>`` and a line end.  Texts keep no
+turn is written as ``### role: text`` and a line with ``</turn>``.  Texts keep no
 control characters of the template: ``\\``, ``#`` and ``<`` get a backslash in
 front, which reading removes.  The loss mask says for each turn how many
 characters to skip from its start and how many to learn from.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-END = "</turn>\n"
+END = "\n</turn>\n"
 TURNS = "array<struct<role:string,text:string>>"
 #: Names of roles in the layouts, and ours.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}

@@ -81,7 +81,8 @@ class PieceVocabulary:
                 ids += self.segments[text[start:i]]
                 start = i
         ids += self.segments[text[start:]]
-        self.unchecked.append((word, ids))
+        if word:  # a blank alone; the library has none before an empty text
+            self.unchecked.append((word, ids))
         return ids
 
     def encode(self, text: str) -> list[int]:
