@@ -40,10 +40,13 @@ class WordIds:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
-        self.parts, self.words = Remembered(self._encoded), Remembered(self._word)
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
+        self.parts, self.words = Remembered(self._encoded, 450_000), Remembered(self._word)
 
     def _encoded(self, text: str) -> bytes:
+        if text.isascii() and text.isalpha() and text.islower():  # nothing to normalise or split
+            return np.array([token.id for token in self.merge(text)], "<u4").tobytes()
         return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _word(self, word: bytes) -> bytes:

@@ -9,17 +9,18 @@ which then judges whole texts, also where all rules abstain.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyworks.llm.cluster import ship_package
+from dutyworks.llm.cluster import ship_package, small_batches
 from dutyworks.llm.quality_rules import COMMON_WORDS
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 11
 GOOD, BAD, NONE = 1, 0, 2
 
 
@@ -70,15 +71,21 @@ def label_patterns(counts: dict[str, int], rounds: int = 100) -> dict[str, float
     return dict(zip(patterns, good.tolist()))
 
 
-def features(text: str | None) -> np.ndarray:
+def features(text: bytes | None) -> np.ndarray:
     """Square roots of the shares of hashed byte triples, smaller for short texts."""
     counts = np.zeros(BUCKETS)
-    raw = np.frombuffer((text or "").encode(), np.uint8)
+    raw = np.frombuffer(text or b"", np.uint8)
     for at in range(0, len(raw), 1 << 20):
         b = raw[at:at + (1 << 20) + 2].astype(np.uint32)
-        code = (b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761) >> np.uint32(20)
+        code = (b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761) >> np.uint32(21)
         counts += np.bincount(code, minlength=BUCKETS)
-    return np.sqrt(counts / (counts.sum() + 100))
+    return np.sqrt(counts / (counts.sum() + 100)).astype(np.float32)
+
+
+def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        rows = [features(text.as_py()).tobytes() for text in batch.column(1)]
+        yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["votes", "x"])
 
 
 def fit_scorer(x: np.ndarray, good: np.ndarray, steps: int = 400, rate: float = 4.0, shrink: float = 1e-4) -> np.ndarray:
@@ -103,42 +110,38 @@ def train_scorer(docs: DataFrame, text_col: str = "text", sample: int = 4000, se
         return np.zeros(BUCKETS + 1, np.float32)
     likely = label_patterns(counts)
 
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: features(text).astype(np.float32).tobytes(), na_action=None)
-
-    drawn = docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample / total), seed)
-    rows = drawn.select(votes(F.col("text")).alias("votes"), packed("text").alias("x")).limit(2 * sample).toArrow()
+    drawn = docs.select(F.col(text_col).alias("text")).sample(min(1.0, sample / total), seed).limit(2 * sample)
+    rows = drawn.select(votes(F.col("text")).alias("votes"), F.col("text").cast("binary")).mapInArrow(_feature_batches, "votes string, x binary").toArrow()
     if not rows.num_rows:
         return np.zeros(BUCKETS + 1, np.float32)
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, BUCKETS)
     return fit_scorer(x, np.array([likely.get(v, 0.5) for v in rows["votes"].to_pylist()], np.float32))
 
 
-def scorer(weights: np.ndarray) -> Callable[[Column], Column]:
-    """A column function: the likelihood that a text is good."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = [float(features(text) @ weights[:-1] + weights[-1]) for text in texts]
-        return pd.Series(1 / (1 + np.exp(-np.clip(found, -30, 30))), dtype="float64")
-
-    return score
+def _score_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray, text_at: int, least: float, only_kept: bool) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        texts = batch.column(0).field(text_at).cast(pa.binary())
+        found = np.array([features(text.as_py()) @ weights[:-1] + weights[-1] for text in texts], np.float64)
+        score = 1 / (1 + np.exp(-np.clip(found, -30, 30)))
+        out = pa.record_batch([batch.column(0), pa.array(score), pa.array(score >= least)], ["row", "score", "kept"])
+        yield out.filter(out.column("kept")) if only_kept else out
 
 
-def classify_documents(docs: DataFrame, text_col: str = "text", least: float = 0.4, sample: int = 4000) -> DataFrame:
+def classify_documents(docs: DataFrame, text_col: str = "text", least: float = 0.4, sample: int = 4000, only_kept: bool = False) -> DataFrame:
     """All columns of ``docs`` in the struct ``row``, with score and kept.
 
     ``kept`` is whether the score reaches ``least``.  Null texts count as empty,
     whose score is that of the model's constant; repeated rows get one score.
     """
-    score = scorer(train_scorer(docs, text_col, sample))
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), score(F.col(text_col)).alias("score"))
-    return rows.withColumn("kept", F.col("score") >= least)
+    weights = train_scorer(docs, text_col, sample)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    judge = partial(_score_batches, weights=weights, text_at=docs.columns.index(text_col), least=least, only_kept=only_kept)
+    return rows.mapInArrow(judge, f"{rows.schema.simpleString()[7:-1].replace('row:', 'row ', 1)}, score double, kept boolean")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier keeps."""
-    return classify_documents(docs).where("kept").select("row.*")
+    return classify_documents(docs, only_kept=True).select("row.*")
 
 
 def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
