@@ -17,9 +17,9 @@ def product_pairs(t: Tables, country: str = "country_id",
                   category: str = "category_id") -> DataFrame:
     """products reduced to (product id, country, category), ready to
     broadcast if the product table passed its size check."""
-    return t.dim("products", t.raw("products").select(
+    return t.raw("products").select(
         F.col("id").alias("_product_id"), F.col("country_id").alias(country),
-        F.col("category_id").alias(category)))
+        F.col("category_id").alias(category))
 
 
 def with_pair(t: Tables, rows: DataFrame, product_col: str = "product_id",
@@ -32,22 +32,15 @@ def with_pair(t: Tables, rows: DataFrame, product_col: str = "product_id",
 
 
 def periods(t: Tables, rates: DataFrame | None = None) -> DataFrame:
-    """Rate validity periods.  A rate log that passed its size check is
-    first gathered into one partition: the per-day aggregate and the
-    per-pair window then need no shuffle, which saves two stages in every
-    job that prices declarations."""
-    log = t.raw("tariff_rates") if rates is None else rates
-    if t.fits_broadcast("tariff_rates"):
-        log = log.coalesce(1)
-    return rate_periods(log)
+    """Rate validity periods of the stored rate log, or of ``rates``."""
+    return rate_periods(t.raw("tariff_rates") if rates is None else rates)
 
 
 def with_rate(t: Tables, rows: DataFrame, on_date="declaration_date",
               how: str = "left", rates: DataFrame | None = None, **names) -> DataFrame:
     """Attach the rate in force on ``on_date`` for rows carrying a pair."""
     source = periods(t, rates)
-    return attach_rate(rows, source, on_date, how=how,
-                       broadcast=t.fits_broadcast("tariff_rates"), **names)
+    return attach_rate(rows, source, on_date, how=how, **names)
 
 
 def priced(t: Tables, decl: DataFrame | None = None, how: str = "inner",
@@ -77,7 +70,7 @@ def ledger_newest_first(t: Tables, decl: DataFrame | None = None) -> DataFrame:
     """The ledger sorted by declaration_date then id, both descending.
 
     Copies are removed first with a map-side-combined distinct, then the
-    rows are priced against the broadcast dimensions and range-sorted.  The
+    rows are priced against the dimensions and range-sorted.  The
     range exchange sees unique rows only, so its partitions stay balanced
     even when one row is repeated many times (range partitioning cannot
     split equal keys)."""

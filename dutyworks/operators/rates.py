@@ -26,7 +26,8 @@ def rate_periods(rates: DataFrame) -> DataFrame:
     Columns: country_id, category_id, effective_from, effective_to (NULL for
     the open last period), rate_id, rate_value.
     """
-    per_day = rates.groupBy(*PAIR, "effective_from").agg(
+    # One shuffle by pair serves both the aggregate and the window.
+    per_day = rates.repartition(*PAIR).groupBy(*PAIR, "effective_from").agg(
         F.max("id").alias("rate_id"), F.max_by("rate_value", "id").alias("rate_value"))
     ordered = Window.partitionBy(*PAIR).orderBy("effective_from")
     return per_day.select(
@@ -43,7 +44,7 @@ def _in_period(on: Column, start: Column, end: Column) -> Column:
 
 
 def attach_rate(probes: DataFrame, periods: DataFrame, on_date: str | Column,
-                *, how: str = "left", broadcast: bool = True,
+                *, how: str = "left",
                 country: str = "country_id", category: str = "category_id",
                 rate_id: str | None = "rate_id", rate_value: str = "rate_value",
                 effective_from: str | None = None) -> DataFrame:
@@ -64,10 +65,8 @@ def attach_rate(probes: DataFrame, periods: DataFrame, on_date: str | Column,
     )
     pair_eq = (F.col(country) == F.col("_p_country")) & (F.col(category) == F.col("_p_category"))
     in_period = _in_period(on, F.col("_p_from"), F.col("_p_to"))
-    if broadcast:
-        joined = probes.join(F.broadcast(p), pair_eq & in_period, how)
-    else:
-        joined = _bucketed_join(probes, p, on, pair_eq, in_period, how)
+    # Periods of a pair do not overlap, so a probe meets one of them at most.
+    joined = probes.join(p, pair_eq & in_period, how)
     if how in ("left_anti", "left_semi"):
         return joined
     out = [F.col(c) for c in probes.columns]
@@ -77,19 +76,3 @@ def attach_rate(probes: DataFrame, periods: DataFrame, on_date: str | Column,
     if effective_from:
         out.append(F.col("_p_from").alias(effective_from))
     return joined.select(*out)
-
-
-def _bucketed_join(probes: DataFrame, p: DataFrame, on: Column, pair_eq: Column,
-                   in_period: Column, how: str) -> DataFrame:
-    """Shuffled as-of join on (pair, month of the date)."""
-    latest = probes.agg(F.max(on)).first()[0]
-    last_day = F.coalesce(F.date_sub(F.col("_p_to"), 1), F.lit(latest), F.col("_p_from"))
-    months = F.sequence(
-        F.trunc(F.col("_p_from"), "month"),
-        F.trunc(F.greatest(F.col("_p_from"), last_day), "month"),
-        F.expr("INTERVAL 1 MONTH"),
-    )
-    spread = p.withColumn("_p_month", F.explode(months))
-    keyed = probes.withColumn("_q_month", F.trunc(on, "month"))
-    joined = keyed.join(spread, pair_eq & (F.col("_q_month") == F.col("_p_month")) & in_period, how)
-    return joined.drop("_q_month", "_p_month")

@@ -66,12 +66,11 @@ def unrated_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations the ledger leaves out, with the cause."""
     t = tables(spark, tables_dir)
     d = t.declarations()
-    products = t.dim("products", t.products.select(
-        F.col("id").alias("_pid"), "country_id", "category_id", F.lit(True).alias("_known")))
+    products = t.products.select(
+        F.col("id").alias("_pid"), "country_id", "category_id", F.lit(True).alias("_known"))
     paired = d.join(products, d.product_id == products._pid, "left").drop("_pid")
     missing = with_rate(t, paired, how="left_anti")
-    pairs_with_rates = t.dim("tariff_rates", t.tariff_rates.select(*PAIR).distinct()
-                             .withColumn("_rated", F.lit(True)))
+    pairs_with_rates = t.tariff_rates.select(*PAIR).distinct().withColumn("_rated", F.lit(True))
     flagged = missing.join(pairs_with_rates, PAIR, "left")
     reason = (F.when(F.col("_known").isNull(), "unknown_product")
               .when(F.col("_rated").isNull(), "no_rate_for_pair")

@@ -44,8 +44,7 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
 
     With ``wanted_table`` (a feed of requests), only the declarations its
     ``wanted_key`` names are priced: the facts are semi-joined with the
-    requested ids (broadcast when the feed passes its size check) before
-    any shuffle, so a batch of requests costs a scan of the facts, not a
+    requested ids first, so a batch of requests costs a scan of the facts, not a
     shuffle and pricing of all of them.
 
     ``rate_key='declaration_id'`` prices with the pair of the product whose
@@ -55,7 +54,6 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
     if wanted_table is not None:
         raw = t.raw("import_declarations")
         keys = t.raw(wanted_table).select(F.col(wanted_key).alias("_wanted")).distinct()
-        keys = t.dim(wanted_table, keys)
         decl = raw.join(keys, raw.id == keys._wanted, "left_semi").distinct()
     p = priced(t, decl, how="left", product_col="product_id" if rate_key == "product_id" else "id").select(
         F.col("id").alias("_decl_id"), F.col("status").alias("_decl_status"), "due", "rate_value")
@@ -84,7 +82,7 @@ def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: d
     else:
         has_pending = F.lit(False)
     candidate = found & submitted & ~has_pending & F.col("_amount").isNotNull()
-    ranked = first_seq_per_key(joined, "declaration_id", candidate, small=t.fits_broadcast("payment_requests"))
+    ranked = first_seq_per_key(joined, "declaration_id", candidate)
     later = F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq"))
     if pending:
         reason = first_failing((~found, "not_found"), (~submitted, "not_submitted"),
@@ -137,7 +135,7 @@ def pay_declarations(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
     # The accepted ids are at most one per request, so they are broadcast
     # when the request feed passes its size check; only the declarations
     # they name are then deduplicated.
-    paid_ids = t.dim("payment_requests", accepted.select(F.col("declaration_id").alias("_paid_id")))
+    paid_ids = accepted.select(F.col("declaration_id").alias("_paid_id"))
     raw = t.raw("import_declarations")
     changed = raw.join(paid_ids, raw.id == paid_ids._paid_id, "left_semi").distinct()
     store.append("import_declarations", changed.withColumn("status", F.lit("paid")).select(*DECLARATION_COLUMNS))
@@ -161,7 +159,7 @@ def open_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 GOOD_OUTCOMES = ("completed", "failed")
 
 
-def assess_callbacks(callbacks: DataFrame, payments: DataFrame, small: bool = False) -> DataFrame:
+def assess_callbacks(callbacks: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per callback ``seq`` with the payment's declaration and the
     reason it is not applied (NULL: applied)."""
     cb = distinct_callbacks(callbacks).withColumn("outcome", F.lower(trimmed("outcome")))
@@ -169,7 +167,7 @@ def assess_callbacks(callbacks: DataFrame, payments: DataFrame, small: bool = Fa
                            F.col("status").alias("_pay_status"))
     joined = cb.join(pays, cb.payment_id == pays._pay_id, "left")
     good = F.col("outcome").isin(*GOOD_OUTCOMES)
-    ranked = first_seq_per_key(joined, "payment_id", good, small=small)
+    ranked = first_seq_per_key(joined, "payment_id", good)
     reason = first_failing(
         (~F.coalesce(good, F.lit(False)), "bad_outcome"),
         (F.col("_pay_id").isNull(), "not_found"),
@@ -199,8 +197,7 @@ def apply_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str |
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "apply_payment_callbacks"))
     payments = t.payments_once()
-    result = store.write("callback_results", assess_callbacks(t.payment_callbacks, payments,
-                                                              small=t.fits_broadcast("payment_callbacks")))
+    result = store.write("callback_results", assess_callbacks(t.payment_callbacks, payments))
     store.write("quarantine", result.where(F.col("reason").isNotNull()))
     new_payments, new_declarations = apply_callbacks(payments, t.declarations(), result)
     store.write("payments", new_payments)
@@ -321,8 +318,7 @@ def callback_outcome_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcome and by the reason a batch run would not apply them (NULL when
     it would)."""
     t = tables(spark, tables_dir)
-    assessed = assess_callbacks(t.payment_callbacks, t.payments_once(),
-                                small=t.fits_broadcast("payment_callbacks"))
+    assessed = assess_callbacks(t.payment_callbacks, t.payments_once())
     arrived = distinct_callbacks(t.payment_callbacks).select(
         "seq", F.date_trunc("hour", "received_at").cast(T.TimestampNTZType()).alias("hour"))
     return (assessed.join(arrived, "seq").groupBy("hour", "outcome", "reason")

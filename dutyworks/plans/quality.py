@@ -155,7 +155,6 @@ def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, col, target in REFERENCES:
         keys = t.raw(target).select(F.col("id").alias("_target_id")).where(
             F.col("_target_id").isNotNull()).distinct()
-        keys = t.dim(target, keys)
         rows = t.raw(name).select("id", col).where(F.col(col).isNotNull())
         orphans = rows.join(keys, rows[col] == keys._target_id, "left_anti")
         parts.append(orphans.select(F.lit(name).alias("table_name"), F.col("id").alias("row_key"),

@@ -33,7 +33,7 @@ def assess_signups(t: Tables, requests: DataFrame, base_id: int, now: dt.datetim
     existing = t.raw("users").select(F.col("email").alias("_taken")).where(F.col("_taken").isNotNull()).distinct()
     joined = requests.join(existing, requests.email == existing._taken, "left")
     candidate = F.col("email").isNotNull() & F.col("company").isNotNull() & F.col("_taken").isNull()
-    ranked = first_seq_per_key(joined, "email", candidate, small=t.fits_broadcast("signup_requests"))
+    ranked = first_seq_per_key(joined, "email", candidate)
     reason = first_failing(
         (F.col("email").isNull(), "missing_email"),
         (F.col("company").isNull(), "missing_company"),
@@ -63,8 +63,8 @@ def register_importers(spark: SparkSession, tables_dir: str, now: dt.datetime =
 def assess_products(t: Tables, requests: DataFrame, base_id: int) -> DataFrame:
     """Product requests (seq, name, hs_code, category_id, country_id):
     both references must exist; duplicates of existing products are fine."""
-    cats = t.dim("product_categories", t.raw("product_categories").select(F.col("id").alias("_cat")))
-    ctry = t.dim("countries", t.raw("countries").select(F.col("id").alias("_ctry")))
+    cats = t.raw("product_categories").select(F.col("id").alias("_cat"))
+    ctry = t.raw("countries").select(F.col("id").alias("_ctry"))
     j = (requests.join(cats, requests.category_id == cats._cat, "left")
          .join(ctry, requests.country_id == ctry._ctry, "left"))
     reason = first_failing(
@@ -173,8 +173,8 @@ def merge_categories(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def assess_rate_requests(t: Tables, requests: DataFrame, base_id: int) -> DataFrame:
     """Rate requests (seq, country_id, category_id, rate_value,
     effective_from): both ids must exist.  Existing rates are never edited."""
-    ctry = t.dim("countries", t.raw("countries").select(F.col("id").alias("_ctry")))
-    cats = t.dim("product_categories", t.raw("product_categories").select(F.col("id").alias("_cat")))
+    ctry = t.raw("countries").select(F.col("id").alias("_ctry"))
+    cats = t.raw("product_categories").select(F.col("id").alias("_cat"))
     j = (requests.join(ctry, requests.country_id == ctry._ctry, "left")
          .join(cats, requests.category_id == cats._cat, "left"))
     reason = first_failing((F.col("_ctry").isNull(), "unknown_country"),

@@ -43,11 +43,11 @@ def collections_by_dimension(t: Tables, dimension: str) -> DataFrame:
     joined = pays.join(decl, pays.declaration_id == decl._decl_id, "inner")
     paired = with_pair(t, joined, how="inner")
     if dimension == "category":
-        names = t.dim("product_categories", t.product_categories.select(
-            F.col("id").alias("_dim_id"), F.col("name").alias("category")))
+        names = t.product_categories.select(
+            F.col("id").alias("_dim_id"), F.col("name").alias("category"))
         return paired.join(names, paired.category_id == names._dim_id, "inner")
-    names = t.dim("countries", t.countries.select(
-        F.col("id").alias("_dim_id"), F.col("name").alias("country")))
+    names = t.countries.select(
+        F.col("id").alias("_dim_id"), F.col("name").alias("country"))
     return paired.join(names, paired.country_id == names._dim_id, "inner")
 
 
@@ -222,12 +222,12 @@ def declarations_with_names(t: Tables, country: bool = True, category: bool = Fa
     rows are dropped."""
     d = with_pair(t, t.declarations("product_id", *columns) if rows is None else rows, how="inner")
     if country:
-        c = t.dim("countries", t.countries.select(F.col("id").alias("_c_id"),
-                                                  F.col("name").alias("country")))
+        c = t.countries.select(F.col("id").alias("_c_id"),
+                               F.col("name").alias("country"))
         d = d.join(c, d.country_id == c._c_id, "inner").drop("_c_id")
     if category:
-        g = t.dim("product_categories", t.product_categories.select(
-            F.col("id").alias("_g_id"), F.col("name").alias("category")))
+        g = t.product_categories.select(
+            F.col("id").alias("_g_id"), F.col("name").alias("category"))
         d = d.join(g, d.category_id == g._g_id, "inner").drop("_g_id")
     return d
 
@@ -259,8 +259,8 @@ def avg_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     rounded exactly once (half away from zero); a decimal division would
     round first to its own scale and could round twice."""
     t = tables(spark, tables_dir)
-    names = t.dim("product_categories", t.product_categories.select(
-        F.col("id").alias("_g_id"), F.col("name").alias("category")))
+    names = t.product_categories.select(
+        F.col("id").alias("_g_id"), F.col("name").alias("category"))
     rates = t.tariff_rates.join(names, F.col("category_id") == names._g_id, "inner")
     per = rates.groupBy("category").agg(
         F.sum((F.col("rate_value") * 100).cast("bigint")).alias("_cents"),
@@ -355,8 +355,9 @@ GROUP BY CUBE (country, category, status)"""
 def top_products_by_declarations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products declared most often, with their names."""
     t = tables(spark, tables_dir)
-    d = with_pair(t, t.declarations("product_id"), how="inner")
-    per = d.groupBy("product_id").agg(F.count("*").alias("declarations"))
+    # Counted before the join: a product then has one row, however often declared.
+    counts = t.declarations("product_id").groupBy("product_id").agg(F.count("*").alias("declarations"))
+    per = with_pair(t, counts, how="inner").select("product_id", "declarations")
     top = ranked_top(per, k, [F.col("declarations").desc(), F.col("product_id")])
     names = t.products.select(F.col("id").alias("product_id"), "name")
     # The top-k side holds at most k rows, so it is the one broadcast.

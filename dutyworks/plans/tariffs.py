@@ -125,7 +125,7 @@ def product_current_rates(spark: SparkSession, tables_dir: str, as_of: dt.date =
     when none): the tariff an importer sees when picking a product."""
     t = tables(spark, tables_dir)
     p = t.products.select(F.col("id").alias("product_id"), "name", "hs_code", *PAIR)
-    rates = t.dim("tariff_rates", current_rates_frame(t.tariff_rates, as_of))
+    rates = current_rates_frame(t.tariff_rates, as_of)
     return p.join(rates, PAIR, "left").select(
         "product_id", "name", "hs_code", *PAIR, "rate_id", "rate_value", "effective_from")
 

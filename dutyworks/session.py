@@ -9,6 +9,7 @@ is a private folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "dutyworks",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written state: ``spark.checkpoint.dir``.
 
-    If the session names none (a local or test session), a private folder is
-    made and registered as the checkpoint folder, so later calls agree.
+    If a session on one machine names none, a private folder is made and
+    registered as the checkpoint folder, so later calls agree; on a cluster that
+    is an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -57,6 +59,8 @@ def work_root(spark: SparkSession) -> str:
     if current:
         # Spark appends a per-application folder; use its parent's choice.
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="dutyworks-work-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set(CHECKPOINT_CONF, local)

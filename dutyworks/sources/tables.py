@@ -2,9 +2,9 @@
 
 ``read_table`` always applies the declared schema, so a file whose physical
 types drift fails loudly instead of silently changing the arithmetic.  The
-``Tables`` container resolves table locations under one folder, removes the
-identical copies that fact tables may carry, and hands out dimension tables
-for broadcast only after checking their size.
+``Tables`` container resolves table locations under one folder and removes the
+identical copies that fact tables may carry.  How tables are joined is left to
+Spark, which knows their sizes when a query runs.
 """
 
 from __future__ import annotations
@@ -16,15 +16,6 @@ from dutyworks.schemas import schema_of
 
 SUPPORTED_FORMATS = ("parquet", "csv", "json", "orc")
 
-# Dimension-sized inputs are broadcast only when they hold at most this many
-# rows; past it, joins fall back to shuffled strategies.  Overridable per
-# session through this configuration key.
-BROADCAST_MAX_ROWS_CONF = "dutyworks.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
-# Outcomes of broadcast size checks, per session and table location.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name><suffix>``.
@@ -67,7 +58,6 @@ class Tables:
         self.fmt = fmt
         self.suffix = f".{fmt}" if suffix is None else suffix
         self._overrides = dict(overrides or {})
-        self._fits: dict[str, bool] = {}
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy in which ``name`` is replaced by ``df`` (for what-if runs)."""
@@ -109,53 +99,9 @@ class Tables:
             df = df.select("id", *[c for c in columns if c != "id"])
         return df.distinct()
 
-    # -- size-checked broadcast -------------------------------------------
-    def broadcast_max_rows(self) -> int:
-        value = self.spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-        return int(value) if value is not None else DEFAULT_BROADCAST_MAX_ROWS
-
-    def fits_broadcast(self, name: str) -> bool:
-        """Whether stored table ``name`` is small enough to broadcast.
-
-        The check reads at most ``max_rows + 1`` rows, so it costs little even
-        on a large table.  It is made once per table location and limit in a
-        session (jobs never write over their inputs); replaced tables are
-        checked every time.
-        """
-        if name not in self._fits:
-            limit = self.broadcast_max_rows()
-            if name in self._overrides:
-                self._fits[name] = self.raw(name).limit(limit + 1).count() <= limit
-            else:
-                cache_key = (self.spark.sparkContext.applicationId,
-                             table_path(self.root, name, self.suffix), self.fmt, limit)
-                if cache_key not in _SIZE_CHECKS:
-                    _SIZE_CHECKS[cache_key] = self.raw(name).limit(limit + 1).count() <= limit
-                self._fits[name] = _SIZE_CHECKS[cache_key]
-        return self._fits[name]
-
-    def lookup(self, name: str, columns: list[str], wanted: DataFrame, wanted_table: str,
-               key: str = "id") -> DataFrame:
-        """Rows of table ``name`` that a batch of requests refers to.
-
-        ``wanted`` holds the referenced keys (one column) and is derived from
-        the stored feed ``wanted_table``.  A table that passes its size check
-        is broadcast whole.  Otherwise it is first reduced to the wanted keys
-        with a semi-join (the key set broadcast when its feed passes the
-        check), so a small batch never makes a large table shuffle in full.
-        """
+    def lookup(self, name: str, columns: list[str], wanted: DataFrame, key: str = "id") -> DataFrame:
+        """Rows of table ``name`` whose ``key`` is among ``wanted`` (one column),
+        so that a small batch never makes a large table shuffle in full."""
         frame = self.raw(name).select(*columns)
-        if self.fits_broadcast(name):
-            return F.broadcast(frame)
         keys = wanted.select(F.col(wanted.columns[0]).alias("_wanted_key")).distinct()
-        if self.fits_broadcast(wanted_table):
-            keys = F.broadcast(keys)
         return frame.join(keys, frame[key] == keys._wanted_key, "left_semi")
-
-    def dim(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """Table ``name`` (or ``df`` derived from it with no more rows),
-        hinted for broadcast when the stored table passed the size check.
-        Otherwise it is returned unhinted, and the planner and adaptive
-        execution choose a shuffled join."""
-        frame = self.raw(name) if df is None else df
-        return F.broadcast(frame) if self.fits_broadcast(name) else frame

@@ -20,7 +20,6 @@ batches, so no single task orders a whole batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +31,14 @@ from dutyworks.plans.audits import COLLECTED_TYPE
 from dutyworks.schemas import PAYMENT_CALLBACKS
 from dutyworks.session import new_run_dir
 from dutyworks.sources.tables import Tables
-from dutyworks.streaming.io import BatchSink, read_feed_stream, run_available, sum_partials
+from dutyworks.streaming.io import BatchSink, fixed_table, read_feed_stream, run_available, sum_partials
 
 LOG_COLUMNS = ["seq", "payment_id", "declaration_id", "outcome", "ts"]
 
 
-def _payments_snapshot(spark: SparkSession, t: Tables, path: str) -> DataFrame:
+def _payments_snapshot(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Distinct payments (id, declaration_id, amount) as at the first start."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        t.payments_once().select("id", "declaration_id", "amount").write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    return fixed_table(spark, root, "payments-at-start", lambda: t.payments_once().select("id", "declaration_id", "amount"))
 
 
 def first_copies(raw: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str
     the raw feed alongside.  Returns the log."""
     out = (out_dir or new_run_dir(spark, "stream_payment_callbacks")).rstrip("/")
     t = Tables(spark, tables_dir)
-    payments = _payments_snapshot(spark, t, f"{out}/payments_at_start.parquet").select(
+    payments = _payments_snapshot(spark, t, out).select(
         F.col("id").alias("_pay_id"), "declaration_id")
     sink = BatchSink(spark, f"{out}/sinks")
     raw = read_feed_stream(spark, "payment_callbacks", tables_dir, feed_dir, max_files_per_trigger)
@@ -114,7 +109,7 @@ class CollectionsStream:
         self.max_files = max_files_per_trigger
         self.limit = limit
         self.sink = BatchSink(spark, f"{self.out_dir}/sinks")
-        self.payments = _payments_snapshot(spark, self.t, f"{self.out_dir}/payments_at_start.parquet")
+        self.payments = _payments_snapshot(spark, self.t, self.out_dir)
 
     def _carry(self, batch_id: int):
         schema = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])

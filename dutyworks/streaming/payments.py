@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from dutyworks.plans.common import DEFAULT_NOW
 from dutyworks.plans.payments import PAYMENT_RESULT_COLUMNS, priced_targets
 from dutyworks.session import new_run_dir
 from dutyworks.sources.tables import Tables
-from dutyworks.streaming.io import BatchSink, params_table, read_feed_stream, run_available
+from dutyworks.streaming.io import BatchSink, fixed_table, params_table, read_feed_stream, run_available
 
 DECIDED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("declaration_id", T.LongType()),
@@ -88,12 +87,8 @@ class PaymentStream:
         self.sink = BatchSink(spark, f"{self.out_dir}/sinks")
         self.params = params_table(spark, self.out_dir, {
             "payment_id_base": lambda: id_base(self.t.raw("payments"))})
-        self.snapshot_path = f"{self.out_dir}/declarations_at_start.parquet"
-        try:
-            spark.read.parquet(self.snapshot_path).schema
-        except AnalysisException:
-            (priced_targets(self.t).repartitionByRange("_decl_id").sortWithinPartitions("_decl_id")
-             .write.mode("errorifexists").parquet(self.snapshot_path))
+        self.targets = fixed_table(spark, self.out_dir, "declarations-at-start", lambda: priced_targets(self.t)
+                                   .repartitionByRange("_decl_id").sortWithinPartitions("_decl_id"))
 
     def _process(self, decided: DataFrame, batch_id: int) -> None:
         ok = F.col("reason")
@@ -120,7 +115,7 @@ class PaymentStream:
 
     def run(self) -> "PaymentStream":
         requests = read_feed_stream(self.spark, "payment_requests", self.t.root, self.feed_dir, self.max_files)
-        targets = self.spark.read.parquet(self.snapshot_path)
+        targets = self.targets
         joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
         checked = joined.select(
             "seq", "declaration_id",

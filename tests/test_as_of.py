@@ -1,12 +1,9 @@
-"""The as-of rate join on small made-up rows, against a brute-force lookup,
-for both the broadcast and the shuffled (pair, month) strategy."""
+"""The as-of rate join on small made-up rows, against a brute-force lookup."""
 
 import datetime as dt
 import random
 from decimal import Decimal
 
-import pytest
-
 from dutyworks.operators.rates import attach_rate, rate_periods
 from dutyworks.schemas import TARIFF_RATES
 
@@ -22,8 +19,7 @@ def brute(rates, country, category, on):
     return max(live, key=lambda r: (r[4], r[0]))[0]
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_as_of_matches_brute_force(spark, broadcast):
+def test_as_of_matches_brute_force(spark):
     rng = random.Random(11)
     rates = []
     for i in range(1, 120):
@@ -37,11 +33,11 @@ def test_as_of_matches_brute_force(spark, broadcast):
     # Odd probes: NULL pair or date, exact period starts, before every rate.
     probes += [(1000, None, 1, D(2024, 5, 1)), (1001, 1, None, D(2024, 5, 1)), (1002, 1, 1, None),
                (1003, 1, 1, D(2024, 3, 1)), (1004, 9, 9, D(2024, 1, 1)), (1005, 9, 9, D(2023, 12, 31)),
-               (1006, 2, 2, D(2031, 1, 1)), (1007, 7, 7, D(2024, 6, 1))]
+               (1006, 2, 2, D(2031, 1, 1)), (1007, 7, 7, D(2024, 6, 1)), (1008, 1, 1, D(9999, 12, 1))]
     r = spark.createDataFrame(rates, TARIFF_RATES)
     p = spark.createDataFrame(probes, "k bigint, country_id bigint, category_id bigint, on_date date")
     got = {row.k: row.rate_id for row in
-           attach_rate(p, rate_periods(r), "on_date", how="left", broadcast=broadcast).collect()}
+           attach_rate(p, rate_periods(r), "on_date", how="left").collect()}
     want = {k: brute(rates, c, g, d) for k, c, g, d in probes}
     assert got == want
     assert got[1003] == 501

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dutyworks.plans import importers, ledger, payments, reports, submissions
-from dutyworks.sources.tables import BROADCAST_MAX_ROWS_CONF
 from tests.compare import rows, same_rows
 from tests.conftest import data_path
 
@@ -44,7 +43,6 @@ def test_report_scans_only_needed_columns(spark):
 
 def test_shuffled_as_of_join_matches_broadcast(spark):
     want = rows(ledger.declaration_ledger(spark, ODD).collect())
-    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -52,7 +50,6 @@ def test_shuffled_as_of_join_matches_broadcast(spark):
         plan = plan_of(df)
         got = rows(df.collect())
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
@@ -112,9 +109,10 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
 def test_copies_collapse_before_any_shuffle(spark):
     plan = plan_of(ledger.declaration_ledger(spark, SF)).split("\n\n")[0].splitlines()
     shuffles = [i for i, line in enumerate(plan) if "Exchange" in line and "BroadcastExchange" not in line]
-    # Under the shuffle nearest the fact scan sits the map-side partial distinct.
-    deepest = shuffles[-1]
-    assert "HashAggregate" in plan[deepest + 1] and "Scan parquet" in plan[deepest + 3]
+    # Under the shuffle nearest the fact scan (the first one listed) sits the map-side partial distinct.
+    scan = next(i for i, line in enumerate(plan) if "Scan parquet" in line)
+    nearest = max(i for i in shuffles if i < scan)
+    assert "HashAggregate" in plan[nearest + 1] and nearest + 3 == scan
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])

@@ -34,13 +34,3 @@ def test_jdbc_read_is_split_on_id():
     assert opts["lowerBound"] == "1" and opts["upperBound"] == "1000000" and opts["user"] == "reader"
     with pytest.raises(ValueError):
         jdbc_read_options("jdbc:example://db/duty", "payments", 10, 1, 4)
-
-
-def test_broadcast_check_is_bounded(spark):
-    t = Tables(spark, data_path("sf0.001"))
-    assert t.fits_broadcast("countries")
-    spark.conf.set("dutyworks.broadcast.maxRows", "3")
-    try:
-        assert not Tables(spark, data_path("sf0.001")).fits_broadcast("countries")
-    finally:
-        spark.conf.unset("dutyworks.broadcast.maxRows")

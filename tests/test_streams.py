@@ -79,3 +79,17 @@ def test_callback_log_restart(spark):
     log = stream_payment_callbacks(spark, SF, out_dir=out, feed_dir=f"{feed}/*", max_files_per_trigger=1)
     ok, detail = same_rows(log.collect(), duck(SF).execute(STREAM_PAYMENT_CALLBACKS_SQL).fetchall())
     assert ok, detail
+
+
+def test_feed_in_part_files_gives_the_same_rows(spark, tmp_path):
+    from dutyworks.streaming.io import fixed_table, read_feed_stream, run_available
+    stored = spark.read.parquet(data_path("sf0.001/payment_requests.parquet"))
+    stored.repartition(3).write.parquet(f"{tmp_path}/payment_requests.parquet")
+    for n, folder in enumerate((data_path("sf0.001"), str(tmp_path))):
+        query = (read_feed_stream(spark, "payment_requests", folder).writeStream.format("parquet")
+                 .option("checkpointLocation", f"{tmp_path}/checkpoint-{n}").trigger(availableNow=True).start(f"{tmp_path}/out-{n}"))
+        run_available(query)
+        assert spark.read.parquet(f"{tmp_path}/out-{n}").count() == stored.count()
+    # What was fixed at the first start stays, whatever the source holds later.
+    first = fixed_table(spark, str(tmp_path), "base", lambda: spark.range(3)).count()
+    assert fixed_table(spark, str(tmp_path), "base", lambda: spark.range(9)).count() == first == 3
