@@ -18,6 +18,26 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(col.cast("date"), "month")
 
 
+def clock_start(c: Column | str, unit: str = "hour") -> Column:
+    """The hour or minute in which a timestamp without zone lies.
+
+    (``date_trunc`` goes through the session's zone, where a local time may not
+    exist.)
+    """
+    if unit not in ("hour", "minute"):
+        raise ValueError(f"unit must be hour or minute, not {unit!r}")
+    col = F.col(c) if isinstance(c, str) else c
+    minutes = F.minute(col) if unit == "hour" else F.lit(0)
+    return col - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.extract(F.lit("SECOND"), col))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to a later ``end``, both without zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    part = lambda unit: F.extract(F.lit(unit), end - start).cast("bigint")
+    return ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")
+
+
 def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 

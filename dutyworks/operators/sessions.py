@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dutyworks.functions.dates import clock_start
+
 
 def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int,
                bucket: str = "minute", out: str = "_session") -> DataFrame:
@@ -23,7 +25,7 @@ def sessionize(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int
     Rows are ordered by (``ts``, ``tiebreak``); a gap of ``gap_seconds`` or
     more from the previous row of the key starts a new session."""
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    b = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    b = df.withColumn("_bucket", clock_start(ts, bucket))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
     prev = F.lag(ts).over(in_bucket)
     b = b.withColumn("_starts_here", F.when(prev.isNotNull() & (F.col(ts) >= prev + gap), 1).otherwise(0)) \

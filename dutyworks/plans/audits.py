@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.dates import seconds_between
 from dutyworks.functions.text import trimmed
 from dutyworks.operators.ledger import priced
 from dutyworks.operators.sessions import sessionize
@@ -107,9 +108,8 @@ def late_callbacks(spark: SparkSession, tables_dir: str, limit_hours: int = 1) -
     """Callbacks that arrived more than ``limit_hours`` after their outcome."""
     cb = distinct_callbacks(tables(spark, tables_dir).payment_callbacks)
     late = cb.where(F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {int(limit_hours)} HOURS"))
-    delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at"))
     return late.select("seq", "payment_id", "outcome", "ts", "received_at",
-                       delay.cast("bigint").alias("delay_seconds"))
+                       seconds_between("ts", "received_at").alias("delay_seconds"))
 
 
 LATE_CALLBACKS_SQL = "WITH " + sql.CALLBACKS_ONCE + """

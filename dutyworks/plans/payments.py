@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dutyworks.functions.dates import ntz_literal
+from dutyworks.functions.dates import clock_start, ntz_literal
 from dutyworks.functions.money import MONEY_TYPE, money_or_null
 from dutyworks.functions.text import trimmed
 from dutyworks.operators.ids import id_base, new_id
@@ -320,7 +320,7 @@ def callback_outcome_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     assessed = assess_callbacks(t.payment_callbacks, t.payments_once())
     arrived = distinct_callbacks(t.payment_callbacks).select(
-        "seq", F.date_trunc("hour", "received_at").cast(T.TimestampNTZType()).alias("hour"))
+        "seq", clock_start("received_at").alias("hour"))
     return (assessed.join(arrived, "seq").groupBy("hour", "outcome", "reason")
             .agg(F.count("*").alias("callbacks")))
 

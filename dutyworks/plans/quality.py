@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyworks.functions.text import (DECIMAL_NUMBER, EMAIL_SHAPE, is_blank, matches,
+from dutyworks.functions.text import (BELOW_ONE, DECIMAL_NUMBER, EMAIL_SHAPE, is_blank, matches,
                                       parse_iso_date, trimmed, whole_cents)
 from dutyworks.operators.intake import conform_declarations
 from dutyworks.plans import sql
@@ -185,7 +185,7 @@ def intake_violations(declaration_requests: DataFrame, signup_requests: DataFram
         id_rule("user_id"),
         id_rule("product_id"),
         blank_or("quantity", [(lambda v: ~matches(v, WHOLE_NUMBER), "not_integer"),
-                              (lambda v: v.try_cast("decimal(38,0)") < 1, "below_minimum")]),
+                              (lambda v: matches(v, BELOW_ONE), "below_minimum")]),
         blank_or("unit_cost", [(lambda v: ~matches(v, DECIMAL_NUMBER), "not_number"),
                                (lambda v: ~whole_cents(v), "not_cents")]),
         blank_or("declaration_date", [(lambda v: parse_iso_date(v).isNull(), "bad_date")]),

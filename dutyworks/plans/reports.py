@@ -60,10 +60,10 @@ def collected_last_month(spark: SparkSession, tables_dir: str,
     """Completed payments in the calendar month before ``as_of``'s month.
 
     The bounds are literals compared with the bare column, so the filter
-    reaches the Parquet scan (and partition pruning on a month-partitioned
-    store)."""
+    reaches the Parquet scan; of a store partitioned by month, only that
+    month's folder is read."""
     start, end = previous_month_bounds(as_of)
-    p = tables(spark, tables_dir).raw("payments")
+    p = tables(spark, tables_dir).raw("payments", months=("paid_month", start.date(), end.date()))
     hit = p.where((F.col("status") == "completed") & (F.col("paid_at") >= ntz_literal(start))
                   & (F.col("paid_at") < ntz_literal(end)))
     return (hit.select("id", "amount").distinct()

@@ -9,6 +9,8 @@ Spark, which knows their sizes when a query runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,13 @@ def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
 
 
-def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one table with its declared schema (never inferred)."""
+def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+               months: tuple[str, dt.date, dt.date] | None = None) -> DataFrame:
+    """Scan one table with its declared schema (never inferred).
+
+    ``months`` is (folder column, first month, month after the last): if the
+    table is stored in such folders, only those are read.  It spares reading
+    and replaces no filter, since other tables are read whole."""
     if fmt not in SUPPORTED_FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {SUPPORTED_FORMATS}")
     schema = schema_of(name)
@@ -36,6 +43,8 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet")
     if fmt == "json":
         reader = reader.option("mode", "FAILFAST")
     df = reader.load(path)
+    if months and months[0] in df.columns:
+        df = df.where((F.col(months[0]) >= F.lit(months[1])) & (F.col(months[0]) < F.lit(months[2])))
     # Apply the declared column order even if the file stores another.
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -63,11 +72,12 @@ class Tables:
         """A copy in which ``name`` is replaced by ``df`` (for what-if runs)."""
         return Tables(self.spark, self.root, self.fmt, self.suffix, {**self._overrides, name: df})
 
-    def raw(self, name: str) -> DataFrame:
-        """The table exactly as stored, typed by its declared schema."""
+    def raw(self, name: str, months: tuple[str, dt.date, dt.date] | None = None) -> DataFrame:
+        """The table exactly as stored, typed by its declared schema; for
+        ``months`` see :func:`read_table`."""
         if name in self._overrides:
             return self._overrides[name]
-        return read_table(self.spark, name, table_path(self.root, name, self.suffix), self.fmt)
+        return read_table(self.spark, name, table_path(self.root, name, self.suffix), self.fmt, months)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

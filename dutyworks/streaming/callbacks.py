@@ -14,8 +14,11 @@ The live collections view needs an exact rule for lateness: a callback is
 late when its outcome time is more than an hour older than the latest
 outcome time among callbacks received strictly before it.  The running
 maximum is computed per micro-batch in blocks (per-minute prefix maxima and
-a scan over the block maxima), seeded by the maximum of all earlier
-batches, so no single task orders a whole batch.
+a scan over the block maxima), so no single task orders a whole batch.  Each
+batch leaves two rows for later ones: the latest outcome time at its newest
+arrival time, and the latest before that.  Callbacks received at one moment
+are thus never late by each other, however a feed is cut into batches, as long
+as batches arrive in order.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dutyworks.functions.dates import ntz_literal
+from dutyworks.functions.dates import clock_start, ntz_literal
 from dutyworks.functions.text import trimmed
 from dutyworks.plans import sql
 from dutyworks.plans.audits import COLLECTED_TYPE
@@ -82,20 +85,21 @@ def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str
     return sink.read("callback_log", schema)
 
 
-def exact_lateness(batch: DataFrame, carry) -> DataFrame:
+def exact_lateness(batch: DataFrame, earlier_batches: DataFrame) -> DataFrame:
     """Add ``_latest_before``: the latest ``ts`` among callbacks received
-    strictly before each row (``carry`` covers earlier batches)."""
-    per_time = batch.groupBy("received_at").agg(F.max("ts").alias("_tmax")).withColumn(
-        "_block", F.date_trunc("minute", F.col("received_at")))
+    strictly before each row, in this batch or in ``earlier_batches``
+    (received_at, ts)."""
+    known = batch.select("received_at", "ts").unionByName(earlier_batches)
+    per_time = known.groupBy("received_at").agg(F.max("ts").alias("_tmax")).withColumn(
+        "_block", clock_start("received_at", "minute"))
     in_block = Window.partitionBy("_block").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     per_time = per_time.withColumn("_prev_in_block", F.max("_tmax").over(in_block))
     blocks = per_time.groupBy("_block").agg(F.max("_tmax").alias("_bmax"))
     # One row per minute block of the micro-batch.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_prev_blocks", F.max("_bmax").over(earlier))
-    seed = ntz_literal(carry) if carry is not None else F.lit(None).cast(T.TimestampNTZType())
     latest = per_time.join(blocks.select("_block", "_prev_blocks"), "_block").select(
-        "received_at", F.greatest(seed, F.col("_prev_in_block"), F.col("_prev_blocks")).alias("_latest_before"))
+        "received_at", F.greatest("_prev_in_block", "_prev_blocks").alias("_latest_before"))
     return batch.join(latest, "received_at")
 
 
@@ -111,16 +115,16 @@ class CollectionsStream:
         self.sink = BatchSink(spark, f"{self.out_dir}/sinks")
         self.payments = _payments_snapshot(spark, self.t, self.out_dir)
 
-    def _carry(self, batch_id: int):
-        schema = T.StructType([T.StructField("max_ts", T.TimestampNTZType())])
-        prior = self.sink.read("carry", schema, keep_batch=True).where(F.col("batch_id") < batch_id)
-        return prior.agg(F.max("max_ts")).first()[0]
+    def _earlier_batches(self, batch_id: int) -> DataFrame:
+        schema = T.StructType([T.StructField("received_at", T.TimestampNTZType()),
+                               T.StructField("ts", T.TimestampNTZType())])
+        prior = self.sink.read("newest_arrivals", schema, keep_batch=True)
+        return prior.where(F.col("batch_id") < batch_id).select("received_at", "ts")
 
     def _process(self, updates: DataFrame, batch_id: int) -> None:
         batch = updates.where("_new").drop("_new").persist()
         try:
-            carry = self._carry(batch_id)
-            marked = exact_lateness(batch, carry).withColumn(
+            marked = exact_lateness(batch, self._earlier_batches(batch_id)).withColumn(
                 "_late", F.col("ts") < F.col("_latest_before") - F.expr(f"INTERVAL {self.limit}"))
             self.sink.write("late_callbacks", marked.where(F.coalesce("_late", F.lit(False)))
                             .select(*[f.name for f in PAYMENT_CALLBACKS.fields]), batch_id)
@@ -128,12 +132,12 @@ class CollectionsStream:
                                    & (F.lower(trimmed("outcome")) == "completed"))
             pays = self.payments.select(F.col("id").alias("_pid"), "amount")
             hits = counted.join(pays, counted.payment_id == pays._pid, "inner")
-            hour = F.date_trunc("hour", F.col("ts")).cast(T.TimestampNTZType())
+            hour = clock_start("ts")
             self.sink.write("collections_by_hour", hits.groupBy(hour.alias("hour")).agg(
                 F.count("*").alias("callbacks"), F.sum("amount").alias("collected")), batch_id)
-            newest = batch.agg(F.max("ts").alias("max_ts"))
-            seed = ntz_literal(carry)
-            self.sink.write("carry", newest.select(F.greatest("max_ts", seed).alias("max_ts")), batch_id)
+            newest = ntz_literal(batch.agg(F.max("received_at")).first()[0])
+            self.sink.write("newest_arrivals", batch.groupBy((F.col("received_at") == newest).alias("_newest")).agg(
+                F.max("received_at").alias("received_at"), F.max("ts").alias("ts")).drop("_newest"), batch_id)
         finally:
             batch.unpersist()
 

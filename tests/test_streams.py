@@ -2,6 +2,7 @@
 a restart from the checkpoint after more files arrived); the final result
 equals the batch job on the whole feed, with no row lost or repeated."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -93,3 +94,23 @@ def test_feed_in_part_files_gives_the_same_rows(spark, tmp_path):
     # What was fixed at the first start stays, whatever the source holds later.
     first = fixed_table(spark, str(tmp_path), "base", lambda: spark.range(3)).count()
     assert fixed_table(spark, str(tmp_path), "base", lambda: spark.range(9)).count() == first == 3
+
+
+def test_callbacks_of_one_moment_are_not_late_by_each_other(spark, tmp_path):
+    from dutyworks.schemas import PAYMENT_CALLBACKS
+    at = dt.datetime(2025, 3, 9, 12)
+    paid = spark.read.parquet(f"{SF}/payments.parquet").first().id
+    rows = [(1, at - dt.timedelta(minutes=5), at - dt.timedelta(hours=3)),
+            (2, at, at), (3, at, at - dt.timedelta(hours=2)),
+            (4, at + dt.timedelta(seconds=1), at - dt.timedelta(hours=2))]
+    made = [{"seq": seq, "payment_id": paid, "outcome": "completed", "ts": ts, "received_at": received}
+            for seq, received, ts in rows]
+    for name, cuts in {"one": [4], "two": [2, 4], "four": [1, 2, 3, 4]}.items():
+        feed, start = tmp_path / f"feed-{name}", 0
+        for cut in cuts:
+            (spark.createDataFrame([tuple(row[f] for f in PAYMENT_CALLBACKS.names) for row in made[start:cut]], PAYMENT_CALLBACKS)
+             .coalesce(1).write.parquet(f"{feed}/part{start}"))
+            start = cut
+            job = CollectionsStream(spark, SF, str(tmp_path / f"out-{name}"), feed_dir=f"{feed}/*").run()
+        assert [row.seq for row in job.late().collect()] == [4]
+        assert sum(row.callbacks for row in job.collections_by_hour().collect()) == 3
