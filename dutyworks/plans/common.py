@@ -15,8 +15,10 @@ DEFAULT_AS_OF = dt.date(2026, 1, 15)
 DEFAULT_NOW = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def tables(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+def tables(spark: SparkSession, tables_dir: str | Tables) -> Tables:
+    """The tables of a folder.  Jobs pass on what they were given, so each also
+    takes a ``Tables``, such as one with the rows that another job added."""
+    return tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir)
 
 
 def ranked_top(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -28,7 +28,7 @@ from dutyworks.plans.audits import distinct_callbacks
 from dutyworks.plans.common import DEFAULT_NOW, tables
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
-from dutyworks.sources.tables import Tables
+from dutyworks.sources.tables import Tables, rows_with_keys
 
 PAYMENT_RESULT_COLUMNS = ["seq", "declaration_id", "payment_id", "amount", "status", "paid_at",
                           "rate_missing", "reason"]
@@ -64,33 +64,40 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
 
 def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: dt.datetime,
                             pending: bool = False, rate_key: str = "product_id") -> DataFrame:
-    """Settle (or, with ``pending``, open) payment requests in ``seq`` order.
+    """Settle (or, with ``pending``, open) the payment requests of ``t``; a
+    declaration with a pending payment takes no second one in two-step mode."""
+    targets = priced_targets(t, "payment_requests", rate_key=rate_key)
+    taken = None
+    if pending:
+        taken = rows_with_keys(t.raw("payments").where(F.col("status") == "pending"), "declaration_id",
+                               requests.select("declaration_id")).select("declaration_id")
+    return decide_payment_requests(requests, targets, taken, base_id, now, pending)
+
+
+def decide_payment_requests(requests: DataFrame, targets: DataFrame, taken: DataFrame | None, base_id: int,
+                            now: dt.datetime, pending: bool = False) -> DataFrame:
+    """Decide requests in ``seq`` order against ``targets`` (see
+    :func:`priced_targets`); ``taken`` names declarations (declaration_id) that
+    already have the payment asked for.
 
     Reasons, first that applies: not_found, not_submitted, already_pending
-    (two-step only: a pending payment exists, or an earlier request here was
-    accepted), amount_overflow.  For immediate settlement an earlier accepted
-    request makes a later one not_submitted."""
-    targets = priced_targets(t, "payment_requests", rate_key=rate_key)
+    (two-step only: taken, or an earlier request here was accepted),
+    amount_overflow.  For immediate settlement taken declarations, and those of
+    an earlier accepted request, are not_submitted."""
     joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
     found = F.col("_decl_id").isNotNull()
     submitted = F.col("_decl_status") == "submitted"
-    if pending:
-        open_ids = (t.raw("payments").where(F.col("status") == "pending")
-                    .select(F.col("declaration_id").alias("_pending_decl")).distinct())
-        joined = joined.join(open_ids, joined.declaration_id == open_ids._pending_decl, "left")
-        has_pending = F.col("_pending_decl").isNotNull()
-    else:
-        has_pending = F.lit(False)
-    candidate = found & submitted & ~has_pending & F.col("_amount").isNotNull()
+    is_taken = F.lit(False)
+    if taken is not None:
+        ids = taken.select(F.col("declaration_id").alias("_taken_id")).distinct()
+        joined = joined.join(ids, joined.declaration_id == ids._taken_id, "left")
+        is_taken = F.col("_taken_id").isNotNull()
+    candidate = found & submitted & ~is_taken & F.col("_amount").isNotNull()
     ranked = first_seq_per_key(joined, "declaration_id", candidate)
-    later = F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq"))
-    if pending:
-        reason = first_failing((~found, "not_found"), (~submitted, "not_submitted"),
-                               (has_pending | later, "already_pending"),
-                               (F.col("_amount").isNull(), "amount_overflow"))
-    else:
-        reason = first_failing((~found, "not_found"), (~submitted | later, "not_submitted"),
-                               (F.col("_amount").isNull(), "amount_overflow"))
+    later = is_taken | (F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")))
+    reason = first_failing((~found, "not_found"), (~submitted, "not_submitted"),
+                           (later, "already_pending" if pending else "not_submitted"),
+                           (F.col("_amount").isNull(), "amount_overflow"))
     out = ranked.withColumn("reason", reason)
     ok = F.col("reason")
     status = "pending" if pending else "completed"

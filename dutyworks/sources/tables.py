@@ -49,6 +49,12 @@ def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
     return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def rows_with_keys(frame: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``key`` is among ``wanted`` (one column)."""
+    keys = wanted.select(F.col(wanted.columns[0]).alias("_wanted_key")).distinct()
+    return frame.join(keys, frame[key] == keys._wanted_key, "left_semi")
+
+
 class Tables:
     """The domain tables and feeds found under one folder.
 
@@ -72,6 +78,14 @@ class Tables:
         """A copy in which ``name`` is replaced by ``df`` (for what-if runs)."""
         return Tables(self.spark, self.root, self.fmt, self.suffix, {**self._overrides, name: df})
 
+    def with_rows(self, name: str, rows: DataFrame) -> "Tables":
+        """A copy in which ``name`` also has ``rows``, such as those that a job
+        wrote; they take the place of stored ones with the same id."""
+        stored = self.raw(name)
+        ids = rows.select(F.col("id").alias("_new_id")).distinct()
+        kept = stored.join(ids, stored.id == ids._new_id, "left_anti")
+        return self.with_table(name, kept.unionByName(rows.select(*stored.columns)))
+
     def raw(self, name: str, months: tuple[str, dt.date, dt.date] | None = None) -> DataFrame:
         """The table exactly as stored, typed by its declared schema; for
         ``months`` see :func:`read_table`."""
@@ -112,6 +126,4 @@ class Tables:
     def lookup(self, name: str, columns: list[str], wanted: DataFrame, key: str = "id") -> DataFrame:
         """Rows of table ``name`` whose ``key`` is among ``wanted`` (one column),
         so that a small batch never makes a large table shuffle in full."""
-        frame = self.raw(name).select(*columns)
-        keys = wanted.select(F.col(wanted.columns[0]).alias("_wanted_key")).distinct()
-        return frame.join(keys, frame[key] == keys._wanted_key, "left_semi")
+        return rows_with_keys(self.raw(name).select(*columns), key, wanted)

@@ -1,28 +1,28 @@
 """Provider callbacks as a stream.
 
-Redeliveries (rows sharing a ``seq``) are removed with a streaming
-aggregation per ``seq`` in update mode, kept in Spark's state store: it
-holds the earliest copy of each callback (the minimum of (received_at, ts,
-payment_id, outcome), so the choice among differing copies is fixed), and
-the first and last micro-batch time the ``seq`` was seen.  A ``seq`` is new
-in a micro-batch exactly when both times are that batch's time, so a
-redelivery arriving in a later batch is never emitted again.  All of this
-runs in the JVM; no Python runs per key.  The raw feed is also kept in full
-by a second query, so a batch callback job can apply late callbacks.
+Redeliveries (rows sharing a ``seq``) count once.  Within a micro-batch the
+earliest copy is kept whole; callbacks that an earlier batch already had are
+left out by comparing with those received within the last ``REDELIVERY``, so the
+work of a batch does not grow with the age of the stream.  What a batch accepts,
+and which batches are still recent, is written beside its output: a restart
+repeats a batch from the same state.  The raw feed is also kept in full by a
+second query, so a batch callback job can apply late callbacks.
 
 The live collections view needs an exact rule for lateness: a callback is
 late when its outcome time is more than an hour older than the latest
 outcome time among callbacks received strictly before it.  The running
 maximum is computed per micro-batch in blocks (per-minute prefix maxima and
 a scan over the block maxima), so no single task orders a whole batch.  Each
-batch leaves two rows for later ones: the latest outcome time at its newest
-arrival time, and the latest before that.  Callbacks received at one moment
+batch leaves two rows for the next: the latest outcome time at the newest
+arrival time so far, and the latest before that.  Callbacks received at one moment
 are thus never late by each other, however a feed is cut into batches, as long
 as batches arrive in order.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,31 +30,43 @@ from pyspark.sql import types as T
 from dutyworks.functions.dates import clock_start, ntz_literal
 from dutyworks.functions.text import trimmed
 from dutyworks.plans import sql
-from dutyworks.plans.audits import COLLECTED_TYPE
+from dutyworks.plans.audits import COLLECTED_TYPE, distinct_callbacks
 from dutyworks.schemas import PAYMENT_CALLBACKS
 from dutyworks.session import new_run_dir
-from dutyworks.sources.tables import Tables
+from dutyworks.sources.tables import Tables, rows_with_keys
 from dutyworks.streaming.io import BatchSink, fixed_table, read_feed_stream, run_available, sum_partials
 
 LOG_COLUMNS = ["seq", "payment_id", "declaration_id", "outcome", "ts"]
 
+#: How long after its first delivery a callback may be delivered again.
+REDELIVERY = dt.timedelta(days=2)
+
+RECENT_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("newest", T.TimestampNTZType())])
+ARRIVAL_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampNTZType()),
+                               T.StructField("ts", T.TimestampNTZType())])
+
 
 def _payments_snapshot(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Distinct payments (id, declaration_id, amount) as at the first start."""
     return fixed_table(spark, root, "payments-at-start", lambda: t.payments_once().select("id", "declaration_id", "amount"))
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
-    """Streaming: per ``seq``, the earliest copy and whether it is new in
-    the current micro-batch (``_new``), for an update-mode sink."""
-    # In a stream the current time is the micro-batch's, recorded in the
-    # offset log, so a replayed batch sees the same value.
-    stamped = raw.withColumn("_seen", F.current_timestamp())
-    per_seq = stamped.groupBy("seq").agg(
-        F.min(F.struct("received_at", "ts", "payment_id", "outcome")).alias("_c"),
-        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    return per_seq.select("seq", "_c.payment_id", "_c.outcome", "_c.ts", "_c.received_at",
-                          (F.col("_first_seen") == F.col("_last_seen")).alias("_new"))
+def new_callbacks(batch: DataFrame, batch_id: int, sink: BatchSink,
+                  redelivery: dt.timedelta = REDELIVERY) -> DataFrame:
+    """The first copy of each callback of a micro-batch that no earlier batch
+    had.  Also written to ``sink``, as later batches compare with it."""
+    fresh = distinct_callbacks(batch)
+    recent = sink.read_batches("recent_batches", RECENT_SCHEMA, [batch_id - 1]).collect() if batch_id else []
+    if recent:
+        seen = sink.read_batches("new_callbacks", PAYMENT_CALLBACKS, [r.batch for r in recent])
+        fresh = fresh.join(seen.select("seq"), "seq", "left_anti")
+    sink.write("new_callbacks", fresh.select(*PAYMENT_CALLBACKS.names), batch_id)
+    fresh = sink.read_batches("new_callbacks", PAYMENT_CALLBACKS, [batch_id])
+    newest = fresh.agg(F.max("received_at")).first()[0]
+    if newest is not None:
+        recent = [(r.batch, r.newest) for r in recent if r.newest >= newest - redelivery] + [(batch_id, newest)]
+    sink.write("recent_batches", sink.spark.createDataFrame(recent, RECENT_SCHEMA).coalesce(1), batch_id)
+    return fresh
 
 
 def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -71,11 +83,12 @@ def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str
                 .trigger(availableNow=True).start(f"{out}/raw_callbacks.parquet"))
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("_new")
-        logged = fresh.join(payments, fresh.payment_id == payments._pay_id, "left").select(*LOG_COLUMNS)
+        fresh = new_callbacks(batch, batch_id, sink)
+        named = rows_with_keys(payments, "_pay_id", fresh.select("payment_id"))
+        logged = fresh.join(named, fresh.payment_id == named._pay_id, "left").select(*LOG_COLUMNS)
         sink.write("callback_log", logged, batch_id)
 
-    log = (first_copies(raw).writeStream.outputMode("update").foreachBatch(log_batch)
+    log = (raw.writeStream.foreachBatch(log_batch)
            .option("checkpointLocation", f"{out}/checkpoint_log").trigger(availableNow=True).start())
     run_available(keep_raw)
     run_available(log)
@@ -115,37 +128,32 @@ class CollectionsStream:
         self.sink = BatchSink(spark, f"{self.out_dir}/sinks")
         self.payments = _payments_snapshot(spark, self.t, self.out_dir)
 
-    def _earlier_batches(self, batch_id: int) -> DataFrame:
-        schema = T.StructType([T.StructField("received_at", T.TimestampNTZType()),
-                               T.StructField("ts", T.TimestampNTZType())])
-        prior = self.sink.read("newest_arrivals", schema, keep_batch=True)
-        return prior.where(F.col("batch_id") < batch_id).select("received_at", "ts")
-
-    def _process(self, updates: DataFrame, batch_id: int) -> None:
-        batch = updates.where("_new").drop("_new").persist()
-        try:
-            marked = exact_lateness(batch, self._earlier_batches(batch_id)).withColumn(
-                "_late", F.col("ts") < F.col("_latest_before") - F.expr(f"INTERVAL {self.limit}"))
-            self.sink.write("late_callbacks", marked.where(F.coalesce("_late", F.lit(False)))
-                            .select(*[f.name for f in PAYMENT_CALLBACKS.fields]), batch_id)
-            counted = marked.where(~F.coalesce("_late", F.lit(False))
-                                   & (F.lower(trimmed("outcome")) == "completed"))
-            pays = self.payments.select(F.col("id").alias("_pid"), "amount")
-            hits = counted.join(pays, counted.payment_id == pays._pid, "inner")
-            hour = clock_start("ts")
-            self.sink.write("collections_by_hour", hits.groupBy(hour.alias("hour")).agg(
-                F.count("*").alias("callbacks"), F.sum("amount").alias("collected")), batch_id)
-            newest = ntz_literal(batch.agg(F.max("received_at")).first()[0])
-            self.sink.write("newest_arrivals", batch.groupBy((F.col("received_at") == newest).alias("_newest")).agg(
-                F.max("received_at").alias("received_at"), F.max("ts").alias("ts")).drop("_newest"), batch_id)
-        finally:
-            batch.unpersist()
+    def _process(self, raw: DataFrame, batch_id: int) -> None:
+        batch = new_callbacks(raw, batch_id, self.sink)
+        earlier = (self.sink.read_batches("newest_arrivals", ARRIVAL_SCHEMA, [batch_id - 1]) if batch_id
+                   else self.spark.createDataFrame([], ARRIVAL_SCHEMA))
+        marked = exact_lateness(batch, earlier).withColumn(
+            "_late", F.coalesce(F.col("ts") < F.col("_latest_before") - F.expr(f"INTERVAL {self.limit}"), F.lit(False)))
+        self.sink.write("late_callbacks", marked.where("_late").select(*PAYMENT_CALLBACKS.names), batch_id)
+        counted = marked.where(~F.col("_late") & (F.lower(trimmed("outcome")) == "completed"))
+        named = rows_with_keys(self.payments.select(F.col("id").alias("_pid"), "amount"), "_pid",
+                               batch.select("payment_id"))
+        hits = counted.join(named, counted.payment_id == named._pid)
+        self.sink.write("collections_by_hour", hits.groupBy(clock_start("ts").alias("hour")).agg(
+            F.count("*").alias("callbacks"), F.sum("amount").alias("collected")), batch_id)
+
+        known = batch.select("received_at", "ts").unionByName(earlier).where("received_at is not null")
+        newest = known.agg(F.max("received_at")).first()[0]
+        if newest is not None:
+            known = known.groupBy(F.col("received_at") == ntz_literal(newest)).agg(
+                F.max("received_at").alias("received_at"), F.max("ts").alias("ts")).select("received_at", "ts")
+        self.sink.write("newest_arrivals", known, batch_id)
 
     def run(self) -> "CollectionsStream":
         raw = read_feed_stream(self.spark, "payment_callbacks", self.t.root, self.feed_dir, self.max_files)
-        query = (first_copies(raw).writeStream.foreachBatch(self._process)
+        query = (raw.writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-                 .outputMode("update").trigger(availableNow=True).start())
+                 .trigger(availableNow=True).start())
         run_available(query)
         return self
 

@@ -2,41 +2,29 @@
 
 Each request is checked against the declarations as they stood when the
 stream started (a snapshot written once at the first start, so restarts
-see the same state) and priced from that snapshot.  Whether a declaration
-was already paid by an earlier request of the stream is stream state, kept
-per declaration id with ``applyInPandasWithState``: the requests of one
-declaration in a micro-batch are decided in ``seq`` order, and the state
-carries the decision into later batches.
+see the same state) and priced from that snapshot.  A micro-batch looks up
+only the declarations that it names: in the snapshot, and among those paid by
+earlier batches, which the stream's own output lists.  The rest is the batch
+job's decision, so stream and batch cannot drift apart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dutyworks.functions.dates import ntz_literal
 from dutyworks.functions.money import MONEY_TYPE
-from dutyworks.operators.ids import id_base, new_id
-from dutyworks.operators.requests import keep_when_accepted
+from dutyworks.operators.ids import id_base
 from dutyworks.plans.common import DEFAULT_NOW
-from dutyworks.plans.payments import PAYMENT_RESULT_COLUMNS, priced_targets
+from dutyworks.plans.payments import PAYMENT_RESULT_COLUMNS, decide_payment_requests, priced_targets
 from dutyworks.session import new_run_dir
-from dutyworks.sources.tables import Tables
-from dutyworks.streaming.io import BatchSink, fixed_table, params_table, read_feed_stream, run_available
+from dutyworks.sources.tables import Tables, rows_with_keys
+from dutyworks.streaming.io import BATCH_COL, BatchSink, fixed_table, params_table, read_feed_stream, run_available
 
-DECIDED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("declaration_id", T.LongType()),
-    T.StructField("amount", MONEY_TYPE), T.StructField("rate_missing", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("paid", T.BooleanType())])
+PAID_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("status", T.StringType())])
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("declaration_id", T.LongType()),
@@ -46,35 +34,6 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def request_decider():
-    """The per-declaration decision function for ``applyInPandasWithState``,
-    built per call as a nested function so that it is shipped to the Python
-    workers by value (they need no installed package)."""
-
-    def decide_requests(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Decide one declaration's requests of a micro-batch, as if taken one
-        at a time in ``seq`` order: the first acceptable request is accepted
-        unless a payment was accepted in an earlier batch (the state); a
-        request after an accepted one is refused as not submitted."""
-        paid_before = bool(state.get[0]) if state.exists else False
-        rows = pd.concat(list(batches), ignore_index=True)
-        found = rows["_found"].astype(bool).to_numpy()
-        submitted = rows["_submitted"].astype(bool).to_numpy()
-        fits = rows["_fits"].astype(bool).to_numpy()
-        seq = rows["seq"].to_numpy()
-        acceptable = found & submitted & fits
-        first = seq[acceptable].min() if (acceptable.any() and not paid_before) else None
-        paid_by_then = np.full(len(rows), paid_before) | ((seq > first) if first is not None else False)
-        reason = np.select([~found, ~submitted | paid_by_then, ~fits],
-                           ["not_found", "not_submitted", "amount_overflow"], default="")
-        state.update((paid_before or first is not None,))
-        yield pd.DataFrame({"seq": rows["seq"], "declaration_id": rows["declaration_id"],
-                            "amount": rows["_amount"], "rate_missing": rows["_rate_missing"],
-                            "reason": pd.Series(reason, index=rows.index).replace("", None)})
-
-    return decide_requests
-
-
 class PaymentStream:
     def __init__(self, spark: SparkSession, tables_dir: str, out_dir: str, now: dt.datetime = DEFAULT_NOW,
                  feed_dir: str | None = None, max_files_per_trigger: int | None = None):
@@ -90,44 +49,28 @@ class PaymentStream:
         self.targets = fixed_table(spark, self.out_dir, "declarations-at-start", lambda: priced_targets(self.t)
                                    .repartitionByRange("_decl_id").sortWithinPartitions("_decl_id"))
 
-    def _process(self, decided: DataFrame, batch_id: int) -> None:
-        ok = F.col("reason")
-        base = int(self.params["payment_id_base"])
-        result = decided.select(
-            "seq", "declaration_id",
-            keep_when_accepted(ok, new_id(base, "seq")).alias("payment_id"),
-            keep_when_accepted(ok, F.col("amount")).alias("amount"),
-            keep_when_accepted(ok, F.lit("completed")).alias("status"),
-            keep_when_accepted(ok, ntz_literal(self.now)).alias("paid_at"),
-            keep_when_accepted(ok, F.col("rate_missing")).alias("rate_missing"),
-            "reason").persist()
-        try:
-            self.sink.write("results", result.select(*PAYMENT_RESULT_COLUMNS), batch_id)
-            accepted = result.where(F.col("reason").isNull())
-            self.sink.write("payments", accepted.select(
-                F.col("payment_id").alias("id"), "declaration_id", "amount", "status", "paid_at"), batch_id)
-            self.sink.write("paid_declarations", accepted.select(
-                F.col("declaration_id").alias("id"), F.lit("paid").alias("status")), batch_id)
-            self.sink.write("quarantine", result.where(F.col("reason").isNotNull())
-                            .select("seq", "declaration_id", "reason"), batch_id)
-        finally:
-            result.unpersist()
+    def _process(self, requests: DataFrame, batch_id: int) -> None:
+        asked = requests.select("declaration_id")
+        paid = self.sink.read("paid_declarations", PAID_SCHEMA, keep_batch=True).where(F.col(BATCH_COL) < batch_id)
+        decided = decide_payment_requests(
+            requests, rows_with_keys(self.targets, "_decl_id", asked),
+            rows_with_keys(paid, "id", asked).select(F.col("id").alias("declaration_id")),
+            int(self.params["payment_id_base"]), self.now)
+        self.sink.write("results", decided.select(*PAYMENT_RESULT_COLUMNS), batch_id)
+        result = self.sink.read_batches("results", RESULT_SCHEMA, [batch_id])
+        accepted = result.where(F.col("reason").isNull())
+        self.sink.write("payments", accepted.select(
+            F.col("payment_id").alias("id"), "declaration_id", "amount", "status", "paid_at"), batch_id)
+        self.sink.write("paid_declarations", accepted.select(
+            F.col("declaration_id").alias("id"), F.lit("paid").alias("status")), batch_id)
+        self.sink.write("quarantine", result.where(F.col("reason").isNotNull())
+                        .select("seq", "declaration_id", "reason"), batch_id)
 
     def run(self) -> "PaymentStream":
         requests = read_feed_stream(self.spark, "payment_requests", self.t.root, self.feed_dir, self.max_files)
-        targets = self.targets
-        joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
-        checked = joined.select(
-            "seq", "declaration_id",
-            F.col("_decl_id").isNotNull().alias("_found"),
-            F.coalesce(F.col("_decl_status") == "submitted", F.lit(False)).alias("_submitted"),
-            F.col("_amount").isNotNull().alias("_fits"),
-            F.col("_amount"), F.col("_rate_missing"))
-        decided = checked.groupBy("declaration_id").applyInPandasWithState(
-            request_decider(), DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        query = (decided.writeStream.foreachBatch(self._process)
+        query = (requests.writeStream.foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.out_dir}/checkpoint")
-                 .outputMode("append").trigger(availableNow=True).start())
+                 .trigger(availableNow=True).start())
         run_available(query)
         return self
 

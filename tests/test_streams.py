@@ -114,3 +114,21 @@ def test_callbacks_of_one_moment_are_not_late_by_each_other(spark, tmp_path):
             job = CollectionsStream(spark, SF, str(tmp_path / f"out-{name}"), feed_dir=f"{feed}/*").run()
         assert [row.seq for row in job.late().collect()] == [4]
         assert sum(row.callbacks for row in job.collections_by_hour().collect()) == 3
+
+
+def test_redelivered_callbacks_count_once_in_any_batch(spark, tmp_path):
+    from dutyworks.schemas import PAYMENT_CALLBACKS
+    from dutyworks.streaming.callbacks import new_callbacks
+    from dutyworks.streaming.io import BatchSink
+    sink, at = BatchSink(spark, str(tmp_path)), dt.datetime(2025, 3, 9, 12)
+    hours = [[(1, 0), (1, 1)], [(1, 2), (2, 3)], [], [(2, 9), (3, 60)], [(3, 61), (4, 62)]]
+    found = []
+    for n, batch in enumerate(hours):
+        rows = [(seq, 1, "completed", at, at + dt.timedelta(hours=h)) for seq, h in batch]
+        for _ in range(2):  # a restart repeats a batch
+            new = new_callbacks(spark.createDataFrame(rows, PAYMENT_CALLBACKS), n, sink)
+        found.append(sorted(r.seq for r in new.collect()))
+    assert found == [[1], [2], [], [3], [4]]
+    # Batches beyond the time of redelivery are no longer compared with.
+    recent = spark.read.parquet(f"{tmp_path}/recent_batches.parquet/batch_id=4")
+    assert sorted(r.batch for r in recent.collect()) == [3, 4]
