@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 from dutyworks.llm.cluster import Remembered, Workspace, ship_package, small_batches
 
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|*$%&#]*)")
+_SMALL_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
+#: Vocabularies of bytes write visible ones as themselves, the others from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordIds:
@@ -45,9 +50,12 @@ class WordIds:
         self.parts, self.words = Remembered(self._encoded, 450_000), Remembered(self._word)
 
     def _encoded(self, text: str) -> bytes:
-        if text.isascii() and text.isalpha() and text.islower():  # nothing to normalise or split
-            return np.array([token.id for token in self.merge(text)], "<u4").tobytes()
-        return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if _SMALL_LETTERS.fullmatch(text):  # nothing to normalise or split
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self.merge(letters)]
+        else:
+            ids = self.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
