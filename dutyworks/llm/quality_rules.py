@@ -73,17 +73,28 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
+def sampling_noise(usual: Column, n: Column) -> Column:
+    """Distance from ``usual`` that ``n`` values drawn from it have by chance.
+
+    A value expected k times adds at most min(k, 1/4) / n to the squared
+    distance, on average.
+    """
+    return F.sqrt(F.aggregate(usual, F.lit(0.0), lambda total, share: total + F.least(share, 0.25 / n)))
+
+
 def judge_documents(docs: DataFrame, carry: Column, text_col: str = "text", lang_col: str = "lang",
                     min_words: int = 10, max_repeated: int = 20, enough_words: int = 40, usual_distance: float = 0.1,
-                    class_noise: float = 1.2, word_noise: float = 5.0) -> DataFrame:
+                    class_noise: float = 1.2, topic_distance: float = 0.06) -> DataFrame:
     """``carry`` (as ``row``) with counts, distances and the verdict of each row.
 
     Fails the base rules: fewer than ``min_words`` words, or more than
     ``max_repeated`` percent of them in five-word windows found twice or more
     (windows are told apart by 64-bit hashes).  From ``enough_words`` on, a text
     is also rejected if a histogram lies further from its language's average
-    than ``usual_distance`` and the noise of a text its length, which falls with
-    the square root of its words.  Averages are taken over all long enough texts that pass
+    than noise in a text of its length explains.  For character classes the
+    limit is ``usual_distance`` and a noise that falls with the square root of
+    the words; for common words it is the sampling noise of the average and
+    ``topic_distance``.  Averages are taken over all long enough texts that pass
     the base rules.  A null text has no words; a null language is one of its
     own; repeated rows are judged each; an empty table gives no rows.
     """
@@ -99,9 +110,9 @@ def judge_documents(docs: DataFrame, carry: Column, text_col: str = "text", lang
     judged = signals.join(usual, "lang", "left").withColumns({
         "class_distance": jensen_shannon(F.col("class_shares"), F.col("usual_class_shares")),
         "word_distance": jensen_shannon(F.col("word_shares"), F.col("usual_word_shares"))})
-    limit = lambda noise: usual_distance + noise / F.sqrt("n_words")
-    far = (F.col("class_distance") > limit(class_noise)) | (F.col("word_distance") > limit(word_noise))
-    odd = (F.col("n_words") >= enough_words) & far
+    far_classes = F.col("class_distance") > usual_distance + class_noise / F.sqrt("n_words")
+    far_words = F.col("word_distance") > topic_distance + sampling_noise(F.col("usual_word_shares"), F.col("n_words"))
+    odd = (F.col("n_words") >= enough_words) & (far_classes | far_words)
     return judged.select("row", "n_words", "word_chars", F.get("classes", F.lit(0)).alias("n_symbols"), "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).alias("kept"), "class_distance", "word_distance")
 

@@ -147,11 +147,23 @@ def test_quality_verdicts_match_labels(spark):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     by_model = quality_model.classify_documents(docs).select("row.doc_id", "kept")
     by_rules = quality_rules.judge_documents(docs, F.col("doc_id")).where("not base_failed").select(F.col("row").alias("doc_id"), "kept")
-    for judged, clean, junk in ((by_model, 0.99, 0.3), (by_rules, 0.995, 0.6)):
+    for judged, clean, junk in ((by_model, 0.99, 0.3), (by_rules, 0.995, 0.05)):
         kept = {r.quality: r.kept for r in judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
         assert kept[1] > clean and kept[0] < junk
 
 
+def test_short_texts_without_common_words_are_rejected(spark):
+    # Sentences and keyword lists made up for the test, all of ordinary letters.
+    rnd = np.random.default_rng(1)
+    names = ["".join(rnd.choice(list("bdfgklmnprst")) + rnd.choice(list("aeiou")) for _ in range(3)) for _ in range(900)]
+    def text(n, common):
+        return " ".join(rnd.choice(quality_rules.COMMON_WORDS[:15] if rnd.random() < common else names) for _ in range(n))
+    rows = [(i, text(40 + i % 80, 0.35), "en") for i in range(200)] + [(1000 + n, text(n, 0), "en") for n in (45, 60, 80, 100, 120)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id")).collect()
+    assert not any(r.kept for r in judged if r.row >= 1000)
+    assert sum(r.kept for r in judged if r.row < 1000) >= 190
+
+
 def test_classifier_bears_odd_rows(docs):
     assert quality_model.classify_documents(docs).where("score between 0 and 1").count() == docs.count()
     assert quality_model.classify_documents(docs.limit(0)).count() == 0
