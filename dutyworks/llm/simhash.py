@@ -201,6 +201,14 @@ def fingerprint_links(codes: DataFrame, max_bits: int, large_cell: int = LARGE_C
             .mapInArrow(partial(_link_batches, limit=max_bits), "a long, b long"))
 
 
+def _classes(prints: DataFrame, max_bits: int, space: Workspace) -> DataFrame:
+    """Rows (code, first, component): each fingerprint, its smallest id and its group."""
+    classes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("id").alias("first"))
+    links = fingerprint_links(classes.select("code"), max_bits)
+    linked = connected_components(links, space).withColumnRenamed("node", "code")
+    return classes.join(linked, "code", "left").withColumn("component", F.coalesce("component", "code"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 4,
                     max_bits: int = 4) -> DataFrame:
     """Rows (id_col, fingerprint, component_id), one for each row of ``docs``.
@@ -212,25 +220,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     space = Workspace(docs.sparkSession, "simhash")
     prints = space.keep(fingerprints(docs, id_col, text_col, size), "fingerprints")
-    classes = prints.groupBy(F.col("fingerprint").alias("code")).agg(F.min("id").alias("first"))
-    links = fingerprint_links(classes.select("code"), max_bits)
-    linked = connected_components(links, space).withColumnRenamed("node", "code")
-    classes = classes.join(linked, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    classes = _classes(prints, max_bits, space)
     firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     members = classes.join(firsts, "component").select(F.col("code").alias("fingerprint"), "component_id")
     return prints.join(members, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
-    """One of each near-duplicate group of ``docs`` (with doc_id and text).
+def keep_first(docs: DataFrame, size: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group of ``docs`` (with doc_id and text).
 
-    It is the one with the smallest id; of rows that share this id, or have
-    none, all stay.
+    It is the one with the smallest id, then the smallest fingerprint, then the
+    smallest values in column order.  Rows without an id come last.
     """
-    groups = near_duplicates(docs)
-    extra = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
+    space = Workspace(docs.sparkSession, "simhash-first")
+    prints = space.keep(fingerprints(docs, "doc_id", "text", size), "fingerprints")
+    best = F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "code")).alias("best")
+    firsts = space.keep(_classes(prints, max_bits, space).groupBy("component").agg(best).select("best.first", "best.code"), "firsts")
+    # An id tells which row to keep, unless several rows have it.
+    several = space.keep(prints.groupBy("id").count().where("count > 1 or id is null").select("id"), "repeated-ids")
+    is_first = F.col("id").eqNullSafe(F.col("first")) & (F.col("fingerprint") == F.col("code"))
+    extra = prints.join(firsts, is_first, "left_anti").select("id").unionAll(several).distinct()
+    doc_id = docs["doc_id"].cast("long")
+    single = docs.where(doc_id.isNotNull()).join(extra, doc_id == extra["id"], "left_anti")
+
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    copies = docs.join(several, doc_id.eqNullSafe(several["id"]), "left_semi").select(row, "text")
+    kind = copies.schema["row"].dataType.simpleString()
+    copies = copies.mapInArrow(partial(_fingerprint_batches, size=size), f"row {kind}, fingerprint long")
+    copies = copies.groupBy(F.col("row.doc_id").cast("long").alias("id"), "fingerprint").agg(F.min("row").alias("row"))
+    return single.unionByName(copies.join(firsts, is_first, "left_semi").select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

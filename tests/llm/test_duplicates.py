@@ -50,6 +50,14 @@ def test_simhash_groups(spark):
     assert kept == set(want.values())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, c), (3, b), (4, c), (None, a), (None, prose(4, 200)), (None, prose(4, 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id or 0, r.text) for r in simhash.keep_first(docs).collect()))
+    assert kept == sorted([(1, a), (1, b), (2, c), (0, prose(4, 200))])
+
+
 @pytest.mark.parametrize("large_cell", [3, 10**6])
 def test_fingerprint_links_connect_all_near_codes(spark, large_cell):
     rnd = random.Random(5)
