@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyworks.llm.cluster import Workspace, ship_package, small_batches
@@ -110,7 +110,7 @@ def _unplaned(parts: list[bytes]) -> np.ndarray:
 def _sections(batches: Iterator[pa.RecordBatch], least: int, step: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Texts laid end to end, about ``step`` bytes at a time.
 
-    Returns text, where each section begins in it (and the end), id and place in
+    Returns text, where each section begins in it (and the end), key and place in
     the document.  A long text has several sections, with no window in two.
     """
     parts, ids, places, size = [], [], [], 0
@@ -134,9 +134,11 @@ def _sections(batches: Iterator[pa.RecordBatch], least: int, step: int) -> Itera
         yield section()
 
 
-def _groups(keys: np.ndarray) -> np.ndarray:
-    """Where groups of equal neighbours begin, and the end."""
-    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, np.int64)
+def _groups(*keys: np.ndarray) -> np.ndarray:
+    """Where groups of neighbours with equal keys begin, and the end."""
+    if not len(keys[0]):
+        return np.zeros(1, np.int64)
+    return np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True])
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, step: int = STEP) -> Iterator[pa.RecordBatch]:
@@ -149,12 +151,12 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int,
         bounds = _groups(share[order])
         columns = [c[order] for c in (ids, *columns)]
         return pa.record_batch([pa.array(share[order][bounds[:-1]]), *(pa.array([_planes(c[a:b]) for a, b in zip(bounds, bounds[1:])]) for c in columns)],
-                               ["share", "id", "start", "count", "anchor", "whole"])
+                               ["share", "id", "version", "start", "count", "anchor", "whole"])
 
-    for text, starts, ids, places in _sections(batches, least, step):
+    for text, starts, keys, places in _sections(batches, least, step):
         section, first, count, anchor, whole = stretches(text, starts, least)
         share = (anchor % np.uint64(shares)).astype(np.int64)
-        held.append((share, ids[section], first - starts[section] + places[section], count, anchor >> np.uint64(24), whole >> np.uint64(16)))
+        held.append((share, *keys[section].reshape(-1, 2).T, first - starts[section] + places[section], count, anchor >> np.uint64(24), whole >> np.uint64(16)))
         size += len(text)
         if size >= SENT:
             yield sent()
@@ -163,29 +165,33 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int,
         yield sent()
 
 
-def _runs_by_document(ids: np.ndarray, start: np.ndarray, count: np.ndarray, open_: np.ndarray) -> pa.Table:
-    """Rows (id, open, runs), the runs packed."""
-    order = np.lexsort((start, open_, ids))
-    ids, open_ = ids[order], open_[order]
+def _runs_by_document(ids: np.ndarray, version: np.ndarray, start: np.ndarray, count: np.ndarray, open_: np.ndarray) -> pa.Table:
+    """Rows (id, version, open, runs), the runs packed and each there once."""
+    columns = ids, version, open_, start, count
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    once = _groups(*columns)[:-1]
+    ids, version, open_, start, count = (c[once] for c in columns)
     runs = np.empty(len(ids), RUN)
-    runs["start"], runs["count"] = start[order], count[order]
-    bounds = _groups(ids * 2 + open_)
-    return pa.table({"id": ids[bounds[:-1]], "open": open_[bounds[:-1]], "runs": _binary(runs, bounds)})
+    runs["start"], runs["count"] = start, count
+    bounds = _groups(ids, version, open_)
+    first = bounds[:-1]
+    return pa.table({"id": ids[first], "version": version[first], "open": open_[first], "runs": _binary(runs, bounds)})
 
 
 def _settle_stretches(table: pa.Table) -> pa.Table:
     """Runs that repeat, and runs (``open``) of which some windows may."""
-    anchor, whole, ids, start, count = (_unplaned(table[c].to_pylist()) for c in ("anchor", "whole", "id", "start", "count"))
-    ids = ids.view(np.int64)
+    anchor, whole, ids, version, start, count = (_unplaned(table[c].to_pylist()) for c in ("anchor", "whole", "id", "version", "start", "count"))
+    ids, version = ids.view(np.int64), version.view(np.int64)
     order = np.lexsort((ids, whole, anchor))
-    anchor, whole, ids, start, count = (c[order] for c in (anchor, whole, ids, start, count))
+    anchor, whole, ids, version, start, count = (c[order] for c in (anchor, whole, ids, version, start, count))
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
     kinds = np.flatnonzero(new_anchor | np.r_[True, whole[1:] != whole[:-1]])
     behind = ids != np.repeat(ids[kinds], np.diff(np.r_[kinds, len(ids)]))
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group[kinds])[group] > 1
     found = behind | several
-    return _runs_by_document(ids[found], start[found], count[found], (~behind[found]).astype(np.int64))
+    return _runs_by_document(ids[found], version[found], start[found], count[found], (~behind[found]).astype(np.int64))
 
 
 def _spread(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +199,7 @@ def _spread(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, most: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """The text of open runs (id, text, runs), gathered like their anchors."""
+    """The text of open runs (id, text, runs, version), gathered like their anchors."""
     for batch in small_batches(batches, STEP):
         texts = [text.as_py() for text in batch.column(1)]
         starts = np.cumsum([0, *map(len, texts)], dtype=np.int64)
@@ -212,9 +218,9 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, m
             share, first, size, doc, start = (x[order] for x in (share, first, size, doc, start))
             bounds, ends = _groups(share), np.r_[0, np.cumsum(size)]
             letters = text[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)]
-            ids = batch.column(0).to_numpy()[doc]
-            yield pa.record_batch([pa.array(share[bounds[:-1]]), _binary(letters, ends[bounds]), *(_binary(x, bounds) for x in (size, ids, start))],
-                                  ["share", "text", "size", "id", "start"])
+            ids, version = (batch.column(i).to_numpy()[doc] for i in (0, 3))
+            yield pa.record_batch([pa.array(share[bounds[:-1]]), _binary(letters, ends[bounds]), *(_binary(x, bounds) for x in (size, ids, version, start))],
+                                  ["share", "text", "size", "id", "version", "start"])
 
 
 def repeating_windows(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, least: int) -> np.ndarray:
@@ -239,7 +245,8 @@ def repeating_windows(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, leas
 
 def _sort_stretches(table: pa.Table, least: int) -> pa.Table:
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    text, size, ids, start = join("text", np.uint8), join("size", np.int64), join("id", np.int64), join("start", np.int64)
+    text = join("text", np.uint8)
+    size, ids, version, start = (join(name, np.int64) for name in ("size", "id", "version", "start"))
     found = repeating_windows(text, size, ids, least)
     ends = np.cumsum(size)
     at = np.flatnonzero(found)
@@ -247,7 +254,7 @@ def _sort_stretches(table: pa.Table, least: int) -> pa.Table:
     start = start[owner] + at - (ends - size)[owner]
     # Neighbouring windows of a document become one run.
     first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)]) if len(at) else np.empty(0, np.int64)
-    return _runs_by_document(ids[owner[first]], start[first], np.diff(np.r_[first, len(at)]), np.zeros(len(first), np.int64))
+    return _runs_by_document(ids[owner[first]], version[owner[first]], start[first], np.diff(np.r_[first, len(at)]), np.zeros(len(first), np.int64))
 
 
 def _remove(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -275,8 +282,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` (binary) is the UTF-8 text without every byte that lies in a
     ``least``-byte string (40 or more) which also starts in a document of a
     smaller id; ``spans`` (start, length) are the removed runs.  Strings are
-    judged on the input.  A null text is empty.  Rows without an id, or with one
-    that several rows have, stay whole and are not compared.
+    judged on the input.  A null text is empty.  Rows with one id lose nothing to
+    each other.  Rows without an id stay whole and are not compared.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -284,26 +291,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = size // SHARE + 8
-    shared_ids = space.keep(rows.groupBy("id").count().where("count > 1 and id is not null").select("id"), "shared-ids")
-    single = rows.where("id is not null").join(shared_ids, "id", "left_anti").select("id", "text")
+    # Rows that share an id are told apart by their text; others have version 0.
+    shared_ids = space.keep(rows.groupBy("id").count().where("count > 1 and id is not null").select("id", F.lit(True).alias("shared")), "shared-ids")
+    version = F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long"))
+    named = rows.where("id is not null").join(shared_ids, "id", "left").select(F.array("id", version).alias("key"), "text")
 
-    planes = "share long, id binary, start binary, count binary, anchor binary, whole binary"
-    found = single.mapInArrow(partial(_find_stretches, least=least, shares=shares), planes)
-    runs = space.keep(found.groupBy("share").applyInArrow(_settle_stretches, "id long, open long, runs binary"), "runs")
+    planes = "share long, id binary, version binary, start binary, count binary, anchor binary, whole binary"
+    packed = "id long, version long, open long, runs binary"
+    found = named.mapInArrow(partial(_find_stretches, least=least, shares=shares), planes)
+    runs = space.keep(found.groupBy("share").applyInArrow(_settle_stretches, packed), "runs")
 
-    undecided = runs.where("open = 1").groupBy("id").agg(F.collect_list("runs").alias("runs"))
-    cut = single.join(undecided, "id").select("id", "text", "runs").mapInArrow(
-        partial(_cut_stretches, least=least, shares=shares), "share long, text binary, size binary, id binary, start binary")
+    def of_row(runs: DataFrame, id_: Column, text: Column) -> Column:
+        return (id_ == runs["_of"]) & ((runs["version"] == 0) | (runs["version"] == F.xxhash64(text)))
+
+    def gathered(runs: DataFrame) -> DataFrame:
+        return runs.groupBy(F.col("id").alias("_of"), "version").agg(F.collect_list("runs").alias("_runs"))
+
+    undecided = gathered(runs.where("open = 1"))
+    cut = rows.join(undecided, of_row(undecided, rows["id"], rows["text"])).select("id", "text", "_runs", "version").mapInArrow(
+        partial(_cut_stretches, least=least, shares=shares), "share long, text binary, size binary, id binary, version binary, start binary")
 
     def sort(table: pa.Table) -> pa.Table:
         return _sort_stretches(table, least)
 
-    more = cut.groupBy("share").applyInArrow(sort, "id long, open long, runs binary")
-    repeated = runs.where("open = 0").unionAll(more).groupBy(F.col("id").alias("_of")).agg(F.collect_list("runs").alias("_runs"))
+    more = cut.groupBy("share").applyInArrow(sort, packed)
+    repeated = gathered(runs.where("open = 0").unionAll(more))
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    joined = whole.join(repeated, F.col(f"row.`{id_col}`").cast("long") == F.col("_of"), "left")
+    text = F.col(f"row.`{text_col}`").cast("binary")
+    joined = whole.join(repeated, of_row(repeated, F.col(f"row.`{id_col}`").cast("long"), text), "left")
     kind = joined.schema["row"].dataType.simpleString()
-    return joined.select("row", F.col(f"row.`{text_col}`").cast("binary").alias("text"), "_runs").mapInArrow(
+    return joined.select("row", text.alias("text"), "_runs").mapInArrow(
         partial(_remove, least=least), f"row {kind}, kept binary, spans array<struct<start:long,length:long>>")
 
 

@@ -107,9 +107,10 @@ def test_repeated_passages(spark):
     odd = [(None, PASSAGE, None, None, None), (-5, PASSAGE, None, None, None), (-5, PASSAGE + "!", None, None, None)]
     docs = spark.createDataFrame(rows + odd, SCHEMA).withColumn("kept", F.lit("clash"))
     found = repeats.remove_repeats(docs).collect()
-    want = plain_removal([r[:2] for r in rows])
+    want = plain_removal([(-5, PASSAGE + "!"), *(r[:2] for r in rows)])
+    del want[-5]
     assert {r.row.doc_id: bytes(r.kept) for r in found if r.row.doc_id is not None and r.row.doc_id >= 0} == want
-    # Rows without an id of their own stay whole, and no other row loses to them.
+    # Rows without an id stay whole, and rows with one id lose nothing to each other.
     assert sorted(bytes(r.kept).decode() for r in found if r.row.doc_id in (None, -5)) == sorted(r[1] for r in odd)
     for r in found:
         assert sum(s.length for s in r.spans) == len((r.row.text or "").encode()) - len(r.kept)
@@ -117,6 +118,12 @@ def test_repeated_passages(spark):
     assert texts == {i: None if i == 6 else t.decode("utf-8", "ignore") for i, t in want.items()}
 
 
+def test_rows_with_one_id_lose_what_an_earlier_document_has(spark):
+    rows = [(1, PASSAGE), (2, "a " + PASSAGE), (2, PASSAGE + " b"), (2, PASSAGE + " b"), (3, "c " + PASSAGE + " b")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.row.doc_id, bytes(r.kept).decode()) for r in found) == [(1, PASSAGE), (2, " b"), (2, " b"), (2, "a "), (3, "c")]
+
+
 def test_long_texts_are_hashed_in_sections():
     import pyarrow as pa
     texts = [prose(1, 400), "", prose(2, 30), prose(1, 300)]
