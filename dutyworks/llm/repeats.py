@@ -11,6 +11,11 @@ at the same place.  Neighbouring windows with one anchor form a stretch.
    difference-cover algorithm, again gathered by anchor, and neighbours in that
    order with equal prefixes of ``least`` bytes are the same window.
 3. Bytes under repeating windows are removed from their documents.
+
+An anchor may stand in very many documents, so nothing of a common one is
+gathered by anchor.  Its stretches are gathered by their own bytes, and where
+step 2 would sort them, their windows are compared one by one, again gathered
+by their own bytes.  Before that, each task settles what repeats in its part.
 """
 
 from __future__ import annotations
@@ -31,6 +36,10 @@ ANCHOR = 20
 #: and whose stretches meet in one group.
 STEP, SENT, SHARE = 2 << 20, 32 << 20, 8 << 20
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Stretches of one anchor beyond which it is common.
+COMMON = 20_000
+#: Marks the anchors of stretches that are gathered by their own bytes.
+_ALONE = np.uint64(1 << 40)
 #: A run of windows: its first start in the document, and how many.
 RUN = np.dtype([("start", "<u4"), ("count", "<u4")])
 
@@ -63,6 +72,14 @@ def _anchor_hashes(words: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
     return _mixed(_mixed(words[at] * _ODD ^ words[second]) ^ words[third])
 
 
+def _covered(words: np.ndarray, first: np.ndarray, stop: np.ndarray, seed: np.ndarray, least: int) -> np.ndarray:
+    """Hashes of the bytes from ``first`` to ``stop``, less than twice ``least``."""
+    whole = seed
+    for i in range(least // 8):  # from both ends, these words cover the stretch
+        whole = _mixed(whole ^ words[first + 8 * i]) + words[stop - 8 * (i + 1)]
+    return _mixed(whole ^ words[first + least - 8])
+
+
 def stretches(text: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Stretches of all documents that begin at ``starts`` in ``text``.
 
@@ -86,10 +103,7 @@ def stretches(text: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndar
     count = np.diff(np.r_[first, len(at)])
     kept = inside[first]
     first, count = first[kept], count[kept]
-    stop, whole = first + count + least - 1, count.astype(np.uint64)
-    for i in range(least // 8):  # from both ends, these words cover the stretch
-        whole = _mixed(whole ^ words[first + 8 * i]) + words[stop - 8 * (i + 1)]
-    whole = _mixed(whole ^ words[first + least - 8])
+    whole = _covered(words, first, first + count + least - 1, count.astype(np.uint64), least)
     return doc[first], first, count, hashes[at[first]], whole
 
 
@@ -141,23 +155,47 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]), True])
 
 
-def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, step: int = STEP) -> Iterator[pa.RecordBatch]:
-    """Stretches in columns, one row for each share of the anchors."""
+def _is_common(anchor: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Whether each anchor is in ``common``, which is sorted."""
+    if not len(common):
+        return np.zeros(len(anchor), bool)
+    return common[np.minimum(np.searchsorted(common, anchor), len(common) - 1)] == anchor
+
+
+def _settle_alone(share, ids, version, start, count, anchor, whole) -> list[np.ndarray]:
+    """The same columns, with stretches gathered by their own bytes settled here
+    as far as possible: those behind a smaller id get a share below 0."""
+    columns = [share, ids, version, start, count, anchor, whole]
+    alone = anchor >= _ALONE
+    if not alone.any():
+        return columns
+    rest, columns = [c[~alone] for c in columns], [c[alone] for c in columns]
+    order = np.lexsort([columns[i] for i in (3, 2, 1, 6, 5)])
+    columns = [c[order] for c in columns]
+    once = _groups(*columns)[:-1]
+    share, ids, version, start, count, anchor, whole = columns = [c[once] for c in columns]
+    kinds = _groups(anchor, whole)
+    behind = ids != np.repeat(ids[kinds[:-1]], np.diff(kinds))
+    columns[0] = np.where(behind, -1 - share, share)
+    return [np.concatenate(pair) for pair in zip(rest, columns)]
+
+
+def _packed(parts: Iterator[tuple[int, tuple[np.ndarray, ...]]]) -> Iterator[pa.RecordBatch]:
+    """Stretches in columns, one row for each share.  They come with the bytes
+    they stand for and are sent on together."""
     held, size = [], 0
 
     def sent():
-        share, ids, *columns = map(np.concatenate, zip(*held))
+        share, ids, *columns = _settle_alone(*map(np.concatenate, zip(*held)))
         order = np.lexsort((ids, share))
         bounds = _groups(share[order])
         columns = [c[order] for c in (ids, *columns)]
-        return pa.record_batch([pa.array(share[order][bounds[:-1]]), *(pa.array([_planes(c[a:b]) for a, b in zip(bounds, bounds[1:])]) for c in columns)],
+        return pa.record_batch([pa.array(share[order][bounds[:-1]]), *(pa.array([_planes(c[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary()) for c in columns)],
                                ["share", "id", "version", "start", "count", "anchor", "whole"])
 
-    for text, starts, keys, places in _sections(batches, least, step):
-        section, first, count, anchor, whole = stretches(text, starts, least)
-        share = (anchor % np.uint64(shares)).astype(np.int64)
-        held.append((share, *keys[section].reshape(-1, 2).T, first - starts[section] + places[section], count, anchor >> np.uint64(24), whole >> np.uint64(16)))
-        size += len(text)
+    for weight, columns in parts:
+        held.append(columns)
+        size += weight
         if size >= SENT:
             yield sent()
             held, size = [], 0
@@ -165,6 +203,36 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int,
         yield sent()
 
 
+def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, common: np.ndarray, step: int = STEP) -> Iterator[pa.RecordBatch]:
+    """Stretches of all texts, in shares by anchor, or by their bytes if it is common."""
+    def parts():
+        for text, starts, keys, places in _sections(batches, least, step):
+            section, first, count, anchor, whole = stretches(text, starts, least)
+            alone = _is_common(anchor, common)
+            anchor = np.where(alone, _mixed(anchor ^ whole), anchor)
+            share = (anchor % np.uint64(shares)).astype(np.int64)
+            yield len(text), (share, *keys[section].reshape(-1, 2).T, first - starts[section] + places[section], count,
+                              anchor >> np.uint64(24) | alone * _ALONE, whole >> np.uint64(16))
+
+    yield from _packed(parts())
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for text, starts, _, _ in _sections(batches, least, STEP):
+        anchor, n = np.unique(stretches(text, starts, least)[3], return_counts=True)
+        yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+
+def common_anchors(rows: DataFrame, least: int, common: int) -> np.ndarray:
+    """Anchors of about ``common`` stretches or more, estimated from some of the
+    rows (id, text).  They decide where stretches meet, not what repeats."""
+    part = min(1.0, 400 / common)
+    some = rows.sample(part, 0) if part < 1 else rows
+    counts = some.select("id", "text").mapInArrow(partial(_count_anchors, least=least), "anchor long, n long")
+    found = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= part * common).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().astype(np.int64).view(np.uint64))
+
+
 def _runs_by_document(ids: np.ndarray, version: np.ndarray, start: np.ndarray, count: np.ndarray, open_: np.ndarray) -> pa.Table:
     """Rows (id, version, open, runs), the runs packed and each there once."""
     columns = ids, version, open_, start, count
@@ -180,9 +248,12 @@ def _runs_by_document(ids: np.ndarray, version: np.ndarray, start: np.ndarray, c
 
 
 def _settle_stretches(table: pa.Table) -> pa.Table:
-    """Runs that repeat, and runs (``open``) of which some windows may."""
+    """Runs that repeat, and runs of which some windows may: ``open`` is 1, or 2
+    if they are to be compared window by window."""
     anchor, whole, ids, version, start, count = (_unplaned(table[c].to_pylist()) for c in ("anchor", "whole", "id", "version", "start", "count"))
     ids, version = ids.view(np.int64), version.view(np.int64)
+    if table["share"][0].as_py() < 0:
+        return _runs_by_document(ids, version, start, count, np.zeros(len(ids), np.int64))
     order = np.lexsort((ids, whole, anchor))
     anchor, whole, ids, version, start, count = (c[order] for c in (anchor, whole, ids, version, start, count))
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
@@ -190,8 +261,9 @@ def _settle_stretches(table: pa.Table) -> pa.Table:
     behind = ids != np.repeat(ids[kinds], np.diff(np.r_[kinds, len(ids)]))
     group = np.cumsum(new_anchor) - 1
     several = np.bincount(group[kinds])[group] > 1
-    found = behind | several
-    return _runs_by_document(ids[found], version[found], start[found], count[found], (~behind[found]).astype(np.int64))
+    alone = anchor >= _ALONE
+    found = behind | several | alone
+    return _runs_by_document(ids[found], version[found], start[found], count[found], np.where(behind, 0, 1 + alone)[found])
 
 
 def _spread(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -223,6 +295,23 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int, m
                                   ["share", "text", "size", "id", "version", "start"])
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch], least: int, shares: int, most: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Every window of open runs (id, text, runs, version) as a stretch of its own."""
+    def parts():
+        for batch in small_batches(batches, STEP):
+            for i, version, text, runs in zip(*(batch.column(c).to_pylist() for c in (0, 3, 1, 2))):
+                words, (starts, counts) = _words(np.frombuffer(text + bytes(8), np.uint8)), _spread(np.frombuffer(b"".join(runs), RUN))
+                for part in range(0, len(starts), most):
+                    start, count = starts[part:part + most], counts[part:part + most]
+                    first = np.arange(count.sum()) + np.repeat(start - np.r_[0, np.cumsum(count)[:-1]], count)
+                    one = np.ones(len(first), np.int64)
+                    anchor, whole = (_covered(words, first, first + least, np.full(len(first), seed), least) for seed in (_ODD, _MIX))
+                    share = (anchor % np.uint64(shares)).astype(np.int64)
+                    yield 16 * len(first), (share, one * i, one * version, first, one, anchor >> np.uint64(24) | _ALONE, whole >> np.uint64(16))
+
+    yield from _packed(parts())
+
+
 def repeating_windows(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, least: int) -> np.ndarray:
     """Whether the window at each position of ``text`` also starts in a stretch
     of a smaller id.  ``text`` holds stretches of ``sizes``, one after another."""
@@ -276,14 +365,16 @@ def _remove(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
                               ["row", "kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50,
+                   common: int = COMMON) -> DataFrame:
     """All columns of ``docs`` in the struct ``row``, with ``kept`` and ``spans``.
 
     ``kept`` (binary) is the UTF-8 text without every byte that lies in a
     ``least``-byte string (40 or more) which also starts in a document of a
     smaller id; ``spans`` (start, length) are the removed runs.  Strings are
     judged on the input.  A null text is empty.  Rows with one id lose nothing to
-    each other.  Rows without an id stay whole and are not compared.
+    each other.  Rows without an id stay whole and are not compared.  Anchors of
+    ``common`` stretches or more are not gathered in one task.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -298,7 +389,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     planes = "share long, id binary, version binary, start binary, count binary, anchor binary, whole binary"
     packed = "id long, version long, open long, runs binary"
-    found = named.mapInArrow(partial(_find_stretches, least=least, shares=shares), planes)
+    anchors = common_anchors(rows.where("id is not null"), least, common)
+    found = named.mapInArrow(partial(_find_stretches, least=least, shares=shares, common=anchors), planes)
     runs = space.keep(found.groupBy("share").applyInArrow(_settle_stretches, packed), "runs")
 
     def of_row(runs: DataFrame, id_: Column, text: Column) -> Column:
@@ -307,14 +399,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def gathered(runs: DataFrame) -> DataFrame:
         return runs.groupBy(F.col("id").alias("_of"), "version").agg(F.collect_list("runs").alias("_runs"))
 
-    undecided = gathered(runs.where("open = 1"))
-    cut = rows.join(undecided, of_row(undecided, rows["id"], rows["text"])).select("id", "text", "_runs", "version").mapInArrow(
+    def texts_of(runs: DataFrame) -> DataFrame:
+        runs = gathered(runs)
+        return rows.join(runs, of_row(runs, rows["id"], rows["text"])).select("id", "text", "_runs", "version")
+
+    cut = texts_of(runs.where("open = 1")).mapInArrow(
         partial(_cut_stretches, least=least, shares=shares), "share long, text binary, size binary, id binary, version binary, start binary")
 
     def sort(table: pa.Table) -> pa.Table:
         return _sort_stretches(table, least)
 
     more = cut.groupBy("share").applyInArrow(sort, packed)
+    if len(anchors):
+        windows = texts_of(runs.where("open = 2")).mapInArrow(partial(_single_windows, least=least, shares=shares), planes)
+        more = more.unionAll(windows.groupBy("share").applyInArrow(_settle_stretches, packed).where("open = 0"))
     repeated = gathered(runs.where("open = 0").unionAll(more))
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     text = F.col(f"row.`{text_col}`").cast("binary")

@@ -102,11 +102,12 @@ def plain_removal(rows, least=50):
     return out
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("common", [2, 20, repeats.COMMON])
+def test_repeated_passages(spark, common):
     rows = documents() + [(50 + i, prose(60 + i, 30) + PASSAGE[i:] + prose(80 + i, 30) + PASSAGE[: 50 + i], None, None, None) for i in range(40)]
     odd = [(None, PASSAGE, None, None, None), (-5, PASSAGE, None, None, None), (-5, PASSAGE + "!", None, None, None)]
     docs = spark.createDataFrame(rows + odd, SCHEMA).withColumn("kept", F.lit("clash"))
-    found = repeats.remove_repeats(docs).collect()
+    found = repeats.remove_repeats(docs, common=common).collect()
     want = plain_removal([(-5, PASSAGE + "!"), *(r[:2] for r in rows)])
     del want[-5]
     assert {r.row.doc_id: bytes(r.kept) for r in found if r.row.doc_id is not None and r.row.doc_id >= 0} == want
@@ -124,6 +125,20 @@ def test_rows_with_one_id_lose_what_an_earlier_document_has(spark):
     assert sorted((r.row.doc_id, bytes(r.kept).decode()) for r in found) == [(1, PASSAGE), (2, " b"), (2, " b"), (2, "a "), (3, "c")]
 
 
+def test_stretches_of_a_common_phrase_meet_in_many_shares(spark):
+    import pyarrow as pa
+    texts = [prose(i, 9)[-40:] + PASSAGE[:45] + prose(1000 + i, 9)[:40] for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "cast(text as binary) text")
+    anchors = repeats.common_anchors(rows, 50, 100)
+    assert len(anchors)
+    batch = pa.record_batch([pa.array([[i, 0] for i in range(300)]), pa.array([t.encode() for t in texts])], ["key", "text"])
+    sizes = {}
+    for found in repeats._find_stretches([batch], 50, 50, anchors):
+        for share, ids in zip(found["share"].to_pylist(), found["id"].to_pylist()):
+            sizes[share] = sizes.get(share, 0) + len(ids) // 8
+    assert max(sizes.values()) < 0.1 * sum(sizes.values())
+
+
 def test_long_texts_are_hashed_in_sections():
     import pyarrow as pa
     texts = [prose(1, 400), "", prose(2, 30), prose(1, 300)]
