@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from dutyworks.llm.toxicity import score_toxicity
@@ -63,4 +62,4 @@ def test_held_out_documents(spark):
     bad, good = ([found[r.doc_id] for r in tested if r.toxic == label and r.doc_id in found] for label in (1, 0))
     assert sum(s >= 0.5 for s in bad) > 0.7 * len(bad) and sum(s >= 0.5 for s in good) < 0.01 * len(good)
     better = sum((b > g) + 0.5 * (b == g) for b in bad for g in good)
-    assert better > pytest.approx(0.97 * len(bad) * len(good))
+    assert better > 0.97 * len(bad) * len(good)
