@@ -8,10 +8,11 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from dutyworks.plans import (audits, importers, ledger, listings, payments, quality, registry, replay, reports,
-                             storage, submissions, tariffs)
+from dutyworks.plans import (audits, books, extracts, importers, ledger, listings, merging, payments, quality, registry, replay,
+                             reports, settlement, storage, submissions, tariffs, valuation)
 from dutyworks.plans.common import tables
 from dutyworks.session import new_run_dir
+from dutyworks.streaming import answers as stream_answers
 from dutyworks.streaming import callbacks as stream_callbacks
 from dutyworks.streaming import declarations as stream_declarations
 from dutyworks.streaming import payments as stream_payments
@@ -21,10 +22,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 InputJob = Callable[[SparkSession, str, str], DataFrame]
 
 _MODULES = [ledger, reports, listings, importers, audits, tariffs, quality, submissions, payments, registry,
-            replay, storage, stream_declarations, stream_payments, stream_callbacks]
+            replay, storage, books, extracts, merging, settlement, valuation, stream_answers, stream_declarations, stream_payments, stream_callbacks]
 
 # Helpers with the (spark, tables_dir) shape that are not jobs themselves.
-_NOT_JOBS = {"tables", "current_ledger", "read_partitioned_payments"}
+_NOT_JOBS = {"tables", "current_ledger"}
 
 
 def catalogue() -> dict[str, Job]:

@@ -46,7 +46,7 @@ ARRIVAL_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampNTZType()
                                T.StructField("ts", T.TimestampNTZType())])
 
 
-def _payments_snapshot(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+def payments_at_start(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Distinct payments (id, declaration_id, amount) as at the first start."""
     return fixed_table(spark, root, "payments-at-start", lambda: t.payments_once().select("id", "declaration_id", "amount"))
 
@@ -75,7 +75,7 @@ def stream_payment_callbacks(spark: SparkSession, tables_dir: str, out_dir: str
     the raw feed alongside.  Returns the log."""
     out = (out_dir or new_run_dir(spark, "stream_payment_callbacks")).rstrip("/")
     t = Tables(spark, tables_dir)
-    payments = _payments_snapshot(spark, t, out).select(
+    payments = payments_at_start(spark, t, out).select(
         F.col("id").alias("_pay_id"), "declaration_id")
     sink = BatchSink(spark, f"{out}/sinks")
     raw = read_feed_stream(spark, "payment_callbacks", tables_dir, feed_dir, max_files_per_trigger)
@@ -126,7 +126,7 @@ class CollectionsStream:
         self.max_files = max_files_per_trigger
         self.limit = limit
         self.sink = BatchSink(spark, f"{self.out_dir}/sinks")
-        self.payments = _payments_snapshot(spark, self.t, self.out_dir)
+        self.payments = payments_at_start(spark, self.t, self.out_dir)
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
         batch = new_callbacks(raw, batch_id, self.sink)

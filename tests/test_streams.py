@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dutyworks.plans import payments, submissions
+from dutyworks.streaming.answers import STREAM_PAYMENT_ANSWERS_SQL, AnswerStream
 from dutyworks.streaming.callbacks import (STREAM_COLLECTIONS_BY_HOUR_SQL, STREAM_PAYMENT_CALLBACKS_SQL,
                                           CollectionsStream, stream_payment_callbacks)
 from dutyworks.streaming.declarations import SubmissionStream
@@ -132,3 +134,37 @@ def test_redelivered_callbacks_count_once_in_any_batch(spark, tmp_path):
     # Batches beyond the time of redelivery are no longer compared with.
     recent = spark.read.parquet(f"{tmp_path}/recent_batches.parquet/batch_id=4")
     assert sorted(r.batch for r in recent.collect()) == [3, 4]
+
+
+def _answers_in_order(spark, callbacks_first):
+    """Feeds that arrive file by file over five runs, one side ahead of the other."""
+    feeds, out = {name: tempfile.mkdtemp() for name in ("payment_requests", "payment_callbacks")}, tempfile.mkdtemp()
+    parts = {"payment_requests": split_feed(spark, "payment_requests", ["requested_at", "seq"]),
+             "payment_callbacks": split_feed(spark, "payment_callbacks", ["received_at", "seq"])}
+    ahead, behind = sorted(feeds, reverse=not callbacks_first)
+    for name in feeds:  # an empty file, so that both folders exist
+        parts[name][0].limit(0).coalesce(1).write.parquet(os.path.join(feeds[name], "start"))
+    alerts = []
+    for step in range(5):
+        for name, steps in ((ahead, (0, 1, 4)), (behind, (2, 3, 4))):
+            if step in steps:
+                parts[name][steps.index(step)].coalesce(1).write.parquet(os.path.join(feeds[name], f"part{step}"))
+        job = AnswerStream(spark, SF, out, f"{feeds['payment_requests']}/*", f"{feeds['payment_callbacks']}/*", max_files_per_trigger=1)
+        job.run()
+        alerts.append(job.unanswered().count())
+    return job, alerts
+
+
+@pytest.mark.parametrize("callbacks_first", [True, False])
+def test_answers_do_not_depend_on_the_reading_order(spark, callbacks_first):
+    job, alerts = _answers_in_order(spark, callbacks_first)
+    want = duck(SF).execute(STREAM_PAYMENT_ANSWERS_SQL).fetchall()
+    ok, detail = same_rows(job.answers().collect(), want)
+    assert ok, detail
+    # Alerts: every request unanswered for seven days when the slower feed ended, less its delay, once each.
+    ends = [duck(SF).execute(f"SELECT max({c}) FROM {t}").fetchone()[0] for t, c in
+            (("payment_requests", "requested_at"), ("payment_callbacks", "received_at"))]
+    clock = min(ends).replace(microsecond=0) - dt.timedelta(hours=1)
+    due = sorted(r[0] for r in want if r[3] is None and r[2] + dt.timedelta(days=7) <= clock)
+    assert sorted(r.seq for r in job.unanswered().collect()) == due and due
+    assert alerts == sorted(alerts) and alerts[1] == 0  # nothing is overdue while one feed has not begun
