@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyworks.functions.text import (BELOW_ONE, DECIMAL_NUMBER, EMAIL_SHAPE, is_blank, matches,
+from dutyworks.functions.text import (EMAIL_SHAPE, PLAIN_NUMBER, is_blank, is_positive, is_whole, matches,
                                       parse_iso_date, trimmed, whole_cents)
 from dutyworks.operators.intake import conform_declarations
 from dutyworks.plans import sql
@@ -24,8 +24,6 @@ from dutyworks.schemas import (DECLARATION_STATUSES, DOMAIN_TABLES, OPTIONAL_COL
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-
 
 def violations(df: DataFrame, table: str, key: str,
                checks: list[tuple[str, Column, str]]) -> DataFrame:
@@ -179,14 +177,14 @@ def intake_violations(declaration_requests: DataFrame, signup_requests: DataFram
         return col, rule
 
     def id_rule(col):
-        return blank_or(col, [(lambda v: ~matches(v, WHOLE_NUMBER), "not_integer")])
+        return blank_or(col, [(lambda v: ~is_whole(v), "not_integer")])
 
     decl_rules = [
         id_rule("user_id"),
         id_rule("product_id"),
-        blank_or("quantity", [(lambda v: ~matches(v, WHOLE_NUMBER), "not_integer"),
-                              (lambda v: matches(v, BELOW_ONE), "below_minimum")]),
-        blank_or("unit_cost", [(lambda v: ~matches(v, DECIMAL_NUMBER), "not_number"),
+        blank_or("quantity", [(lambda v: ~is_whole(v), "not_integer"),
+                              (lambda v: ~is_positive(v), "below_minimum")]),
+        blank_or("unit_cost", [(lambda v: ~matches(v, PLAIN_NUMBER), "not_number"),
                                (lambda v: ~whole_cents(v), "not_cents")]),
         blank_or("declaration_date", [(lambda v: parse_iso_date(v).isNull(), "bad_date")]),
     ]

@@ -215,15 +215,15 @@ def assess_measures(t: Tables, measures: DataFrame, now: dt.datetime) -> dict[st
     importer = (t.raw("users").where(F.col("role") == "importer").agg(F.min("id")).first()[0])
     bases = {name: id_base(t.raw(name)) for name in
              ("products", "tariff_rates", "import_declarations", "payments")}
-    valid = ok_code
-    reason = F.when(~valid, F.lit("bad_iso_code"))
     has_importer = importer is not None
     amount = money_or_null(duty("quantity", "unit_cost", "rate_value"))
+    reason = F.when(~ok_code, "bad_iso_code").when(amount.isNull(), "amount_overflow")
+    valid = reason.isNull()
     result = j.select(
         "seq", "country", "iso_code", "category", "product", "hs_code", "rate_value", "quantity",
         "unit_cost",
-        F.when(valid, F.col("_country_id")).alias("country_id"),
-        F.when(valid, F.col("_cat_id")).alias("category_id"),
+        F.when(ok_code, F.col("_country_id")).alias("country_id"),
+        F.when(ok_code, F.col("_cat_id")).alias("category_id"),
         F.when(valid, new_id(bases["products"], "seq")).alias("product_id"),
         F.when(valid, new_id(bases["tariff_rates"], "seq")).alias("rate_id"),
         F.when(valid & F.lit(has_importer), new_id(bases["import_declarations"], "seq")).alias("declaration_id"),
@@ -238,7 +238,8 @@ def load_tariff_measures(spark: SparkSession, tables_dir: str, now: dt.datetime
                          out_dir: str | None = None) -> DataFrame:
     """Load the measures feed: merge origin and category, add a product and
     a rate effective today, and record one paid shipment per row by the
-    lowest-id importer."""
+    lowest-id importer.  Where the duty is too large for a payment, only origin
+    and category are merged."""
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "load_tariff_measures"))
     parts = assess_measures(t, t.tariff_measures, now)
@@ -303,16 +304,18 @@ allg AS (SELECT name, min(id) AS gid FROM (
            UNION ALL SELECT (SELECT coalesce(max(id), 0) FROM product_categories) + s, category FROM newg)
          GROUP BY 1),
 imp AS (SELECT min(id) AS uid FROM users WHERE role = 'importer'),
-x AS (SELECT f.*, length(f.iso_code) = 2 AS ok, c.cid, g.gid, (SELECT uid FROM imp) AS uid
-      FROM f LEFT JOIN allc c ON c.iso_code = f.iso_code LEFT JOIN allg g ON g.name = f.category)
+x AS (SELECT f.*, length(f.iso_code) = 2 AS ok, c.cid, g.gid, (SELECT uid FROM imp) AS uid,
+             TRY_CAST({sql.due_sql()} AS DECIMAL(12,2)) AS amount
+      FROM f LEFT JOIN allc c ON c.iso_code = f.iso_code LEFT JOIN allg g ON g.name = f.category),
+y AS (SELECT *, CASE WHEN NOT ok OR ok IS NULL THEN 'bad_iso_code' WHEN amount IS NULL THEN 'amount_overflow' END AS reason FROM x)
 SELECT seq,
        CASE WHEN ok THEN cid END AS country_id,
        CASE WHEN ok THEN gid END AS category_id,
-       CASE WHEN ok THEN (SELECT coalesce(max(id), 0) FROM products) + seq END AS product_id,
-       CASE WHEN ok THEN (SELECT coalesce(max(id), 0) FROM tariff_rates) + seq END AS rate_id,
-       CASE WHEN ok AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM import_declarations) + seq END
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(id), 0) FROM products) + seq END AS product_id,
+       CASE WHEN reason IS NULL THEN (SELECT coalesce(max(id), 0) FROM tariff_rates) + seq END AS rate_id,
+       CASE WHEN reason IS NULL AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM import_declarations) + seq END
          AS declaration_id,
-       CASE WHEN ok AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM payments) + seq END AS payment_id,
-       CASE WHEN ok AND uid IS NOT NULL THEN TRY_CAST({sql.due_sql()} AS DECIMAL(12,2)) END AS amount,
-       CASE WHEN NOT ok OR ok IS NULL THEN 'bad_iso_code' END AS reason
-FROM x"""
+       CASE WHEN reason IS NULL AND uid IS NOT NULL THEN (SELECT coalesce(max(id), 0) FROM payments) + seq END AS payment_id,
+       CASE WHEN reason IS NULL AND uid IS NOT NULL THEN amount END AS amount,
+       reason
+FROM y"""

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from dutyworks.plans import ledger, quality, reports
+from dutyworks.schemas import FEEDS
 from tests.conftest import data_path
 
 FOLDERS = ["sf0.001", "odd"]
@@ -124,8 +125,7 @@ def test_float_vs_decimal_drift(spark, folder):
     assert got == expect
 
 
-DEC = re.compile(r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?")
-WHOLE = re.compile(r"-?[0-9]+")
+DEC = re.compile(r"-?([0-9]+|[0-9]*\.[0-9]+)([eE][-+]?[0-9]+)?")
 EMAIL = re.compile(r"[^@\s]+@[^@\s]*\.[^@\s]*")
 
 
@@ -144,6 +144,10 @@ def _date_ok(v):
         return False
 
 
+def _whole(v):
+    return DEC.fullmatch(v) and Decimal(v) == Decimal(v).to_integral_value()
+
+
 def expected_intake(folder):
     out = set()
     for seq, _, u, p, q, c, d in table(folder, "declaration_requests"):
@@ -151,14 +155,14 @@ def expected_intake(folder):
             v = _strip(v)
             if not v:
                 out.add(("declaration_requests", seq, col, "blank"))
-            elif not WHOLE.fullmatch(v):
+            elif not _whole(v):
                 out.add(("declaration_requests", seq, col, "not_integer"))
         v = _strip(q)
         if not v:
             out.add(("declaration_requests", seq, "quantity", "blank"))
-        elif not WHOLE.fullmatch(v):
+        elif not _whole(v):
             out.add(("declaration_requests", seq, "quantity", "not_integer"))
-        elif int(v) < 1:
+        elif Decimal(v) < 1:
             out.add(("declaration_requests", seq, "quantity", "below_minimum"))
         v = _strip(c)
         if not v:
@@ -190,6 +194,17 @@ def test_check_intake(spark, folder):
     assert set(got) == expected_intake(folder)
 
 
+def test_numbers_in_forms(spark):
+    """The value decides, not the spelling; costs made up for the test."""
+    quantities = {"173.0": None, "1e2": None, "+5": "not_integer", "5.": "not_integer", ".5e1": None, "1.5": "not_integer", "-0": "below_minimum",
+                  "0.0": "below_minimum", "0.000e-99999999999": "below_minimum", "-3e0": "below_minimum", "10e-1": None, "1e-1": "not_integer", "\uff15": "not_integer"}
+    costs = {"5.": "not_number", "+5": "not_number", ".50": None, "1.505": "not_cents", "": "blank", "1e": "not_number"}
+    cases = [(q, "1", r) for q, r in quantities.items()] + [("1", c, r) for c, r in costs.items()]
+    requests = spark.createDataFrame([(i, None, "1", "2.0", q, c, "2024-02-29") for i, (q, c, _) in enumerate(cases)], FEEDS["declaration_requests"])
+    found = quality.intake_violations(requests, spark.createDataFrame([], FEEDS["signup_requests"])).collect()
+    assert {r.row_key: r.rule for r in found} == {i: rule for i, (*_, rule) in enumerate(cases) if rule}
+
+
 def test_whole_cents_rule_on_made_up_costs(spark):
     from pyspark.sql import functions as F
 

@@ -187,6 +187,18 @@ def test_load_tariff_measures_example(spark, tmp_path):
         assert spark.read.parquet(f"{out}/{name}.parquet").count() == 1
 
 
+def test_measure_with_a_duty_too_large_to_pay(spark, tmp_path):
+    measures = [(1, "Farland", "QF", "Frozen goods", "Ice crate", "0106", D("40.00"), 100, D("9999999999.99")),
+                (2, "Farland", "QFX", "Frozen goods", "Ice crate", "0106", D("40.00"), 100, D("9999999999.99"))]
+    root, out = write_tables(spark, {"tariff_measures": measures}, str(tmp_path / "t")), str(tmp_path / "out")
+    large, bad = sorted(registry.load_tariff_measures(spark, root, dt.datetime(2026, 1, 1), out_dir=out).collect())
+    assert large.country_id and large.category_id and tuple(large)[3:] == (None,) * 5 + ("amount_overflow",)
+    assert tuple(bad)[1:] == (None,) * 7 + ("bad_iso_code",)
+    count = lambda name: spark.read.parquet(f"{out}/{name}.parquet").count()
+    assert [count(n) for n in ("countries", "product_categories", "quarantine")] == [1, 1, 2]
+    assert [count(n) for n in ("products", "tariff_rates", "import_declarations", "payments")] == [0] * 4
+
+
 def test_rate_schedule_grid(spark, fx):
     grid = {(r.country_id, r.category_id, r.month): r.rate_id
             for r in tariffs.rate_schedule_by_month(spark, fx).collect()}
