@@ -47,7 +47,11 @@ class WordIds:
 
         tokenizer = Tokenizer.from_file(path)
         self.encode, self.merge = tokenizer.encode, tokenizer.model.tokenize
-        self.parts, self.words = Remembered(self._encoded, 450_000), Remembered(self._word)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what was remembered, at most some 100 MB."""
+        self.parts, self.words = Remembered(self._encoded, 150_000), Remembered(self._word, 150_000)
 
     def _encoded(self, text: str) -> bytes:
         if _SMALL_LETTERS.fullmatch(text):  # nothing to normalise or split
@@ -78,6 +82,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int, ca
                    with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Pieces of each document; ``rank`` counts those of one length in a task."""
     vocabulary, shard, seen = word_ids(path), TaskContext.get().partitionId(), Counter()
+    vocabulary.forget()  # of a task that was ended early
     end, width = end_id.to_bytes(4, "little"), 4 * capacity
     for batch in small_batches(batches):
         rows = []
@@ -93,6 +98,7 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int, ca
             names = ["id", "start", "length", "ids_crc32", "doc_tokens", "shard", "rank", *(["ids"] if with_ids else [])]
             types = [pa.int64()] * 7 + [pa.list_(pa.int32())] * with_ids
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    vocabulary.forget()  # the worker lives on, beside those of later stages
 
 
 def fill_pattern(counts: dict[int, int], capacity: int) -> dict[int, int]:
