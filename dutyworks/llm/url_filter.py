@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutyworks.llm.cluster import Workspace
+
 ALLOW, BLOCK = "allow", "block"
 #: Rules of the crawl: host and path start, and what they do.
 CRAWL_RULES = {
@@ -49,30 +51,32 @@ def _section(host: Column, path: Column) -> Column:
     return F.concat(_suffix(host), F.lit("/"), F.coalesce(F.get(F.split(path, "/"), F.lit(1)), F.lit("")))
 
 
-def _measured(urls: DataFrame, shares: dict[str, dict[str, float]], usual: float) -> DataFrame:
-    """``urls`` (url, host, path, ...) with the model's input in ``features``."""
+def _measured(urls: DataFrame, shares: DataFrame, usual: float) -> DataFrame:
+    """``urls`` (url, host, path, ...) with the model's input in ``features``.
+
+    ``shares`` has the share of blocked URLs for each known (kind, value)."""
     url, host, path = F.coalesce("url", F.lit("")), F.col("host"), F.col("path")
     size = F.greatest(F.length(url), F.lit(1))
     chars = F.split(url, "")
     counts = F.transform(F.array_distinct(chars), lambda c: (F.size(chars) - F.size(F.array_remove(chars, c))) / size)
     entropy = F.aggregate(counts, F.lit(0.0), lambda total, p: total - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
-
-    def share(kind: str, value: Column) -> Column:
-        known = [x for item in shares[kind].items() for x in item]
-        return F.coalesce(F.create_map(*map(F.lit, known))[value], F.lit(usual)) if known else F.lit(usual)
+    rows = urls.withColumns({"_suffix": _suffix(host), "_section": _section(host, path)})
+    for kind in ("suffix", "section"):
+        known = shares.where(F.col("kind") == kind).select(F.col("value").alias(f"_{kind}"), F.col("share").alias(f"_{kind}_known"))
+        rows = rows.join(known, f"_{kind}", "left")
 
     values = (F.length(url), F.length(host), F.size(F.split(host, "\\.")), F.regexp_count(host, F.lit("-")), F.regexp_count(path, F.lit("/")),
               F.regexp_count(url, F.lit("[0-9]")) / size, entropy, F.regexp_count(url, F.lit("[?&][^&#]+")),
-              share("suffix", _suffix(host)), share("section", _section(host, path)))
-    rows = urls.withColumns({f"_{name}": value.cast("double") for name, value in zip(MEASURES, values)})
+              F.coalesce("_suffix_known", F.lit(usual)), F.coalesce("_section_known", F.lit(usual)))
+    rows = rows.withColumns({f"_{name}": value.cast("double") for name, value in zip(MEASURES, values)})
     rows = VectorAssembler(inputCols=[f"_{name}" for name in MEASURES], outputCol="features").transform(rows)
-    return rows.drop(*(f"_{name}" for name in MEASURES))
+    return rows.select(*urls.columns, "features")
 
 
 class UrlModel:
     """Trees and the statistics of suffixes that they were trained with."""
 
-    def __init__(self, trees: GBTClassificationModel | None, shares: dict[str, dict[str, float]], usual: float):
+    def __init__(self, trees: GBTClassificationModel | None, shares: DataFrame | None, usual: float):
         self.trees, self.shares, self.usual = trees, shares, usual
 
     def score(self, urls: DataFrame) -> DataFrame:
@@ -83,32 +87,32 @@ class UrlModel:
         return scored.withColumn("blocked", vector_to_array("probability")[1]).select(*urls.columns, "blocked")
 
 
-def train_url_model(labelled: DataFrame, sample: int = 20_000, suffixes: int = 500, trees: int = 12, depth: int = 4, seed: int = 7) -> UrlModel:
+def train_url_model(labelled: DataFrame, sample: int = 20_000, trees: int = 12, depth: int = 4, seed: int = 7) -> UrlModel:
     """Fit the model to ``labelled`` (url, host, path, label: 1 if blocked).
 
-    Suffix statistics count all labelled URLs and keep the ``suffixes`` most
-    frequent of each kind; the others count as average.  The trees learn from
-    about ``sample`` URLs.  With URLs of one label only, or none, the model
-    answers with the share of blocked ones, 0 if there are none.
+    About ``sample`` URLs, half of all at most, teach the trees, with statistics
+    of suffixes and sections from the others: a URL's own label never counts
+    towards it.  URLs are then judged with the statistics of all labelled ones,
+    kept as a table however many there are.  With URLs of one label only, or none,
+    the model answers with the share of blocked ones, 0 if there are none.
     """
-    kinds = F.explode(F.array(F.struct(F.lit("").alias("kind"), F.lit("").alias("value")),
-                              F.struct(F.lit("suffix").alias("kind"), _suffix(F.col("host")).alias("value")),
-                              F.struct(F.lit("section").alias("kind"), _section(F.col("host"), F.col("path")).alias("value"))))
-    counts = labelled.select(kinds.alias("of"), "label").groupBy("of").agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
-    total = counts.where("of.kind = ''").first()
-    n, blocked = (total["n"], total["blocked"]) if total else (0, 0)
+    n, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     usual = blocked / n if n else 0.0
     if usual in (0.0, 1.0):
-        return UrlModel(None, {}, usual)
-    shares = {kind: {r.value: (r.blocked + 5 * usual) / (r.n + 5) for r in
-                     counts.where(F.col("of.kind") == kind).orderBy(F.desc("n"), "of.value").limit(suffixes).select("of.value", "n", "blocked").collect()}
-              for kind in ("suffix", "section")}
-    rows = _measured(labelled.sample(min(1.0, sample / n), seed), shares, usual).select("features", F.col("label").cast("double").alias("label"))
-    rows = rows.limit(2 * sample)
+        return UrlModel(None, None, usual)
+    taught = F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1_000_000)) < int(1_000_000 * min(0.5, sample / n))
+    kinds = F.explode(F.array(F.struct(F.lit("suffix").alias("kind"), _suffix(F.col("host")).alias("value")),
+                              F.struct(F.lit("section").alias("kind"), _section(F.col("host"), F.col("path")).alias("value"))))
+    counts = labelled.select(kinds.alias("of"), "label", taught.alias("taught")).groupBy("of").agg(
+        *(((F.coalesce(F.sum(F.when(counted, F.col("label"))), F.lit(0)) + 5 * usual) / (F.count_if(counted) + 5)).alias(name)
+          for name, counted in (("share", F.lit(True)), ("others", ~F.col("taught")))))
+    counts = Workspace(labelled.sparkSession, "url-statistics").keep(counts.select("of.kind", "of.value", "share", "others"))
+    rows = _measured(labelled.where(taught), counts.select("kind", "value", F.col("others").alias("share")), usual)
+    rows = rows.select("features", F.col("label").cast("double").alias("label")).limit(2 * sample)
     if rows.agg(F.countDistinct("label")).first()[0] < 2:
-        return UrlModel(None, {}, usual)
+        return UrlModel(None, None, usual)
     model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed, checkpointInterval=-1, maxBins=32).fit(rows)
-    return UrlModel(model, shares, usual)
+    return UrlModel(model, counts.select("kind", "value", "share"), usual)
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", labelled: DataFrame | None = None) -> DataFrame:
