@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from collections.abc import Callable, Hashable, Iterator
@@ -56,12 +57,27 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on after a task, beside those of later stages; what their
+    allocators keep for reuse would count against the executor all the while."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes, one row at least."""
+    """The same rows in batches of about ``most`` bytes, one row at least.
+
+    Returns freed memory behind the last one."""
     for batch in batches:
         rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    batch = None
+    return_memory()
 
 
 class Remembered(dict):

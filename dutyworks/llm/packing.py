@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dutyworks.llm.cluster import Remembered, Workspace, ship_package, small_batches
+from dutyworks.llm.cluster import Remembered, Workspace, return_memory, ship_package, small_batches
 
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|*$%&#]*)")
 _SMALL_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
@@ -98,7 +98,9 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], path: str, end_id: int, ca
             names = ["id", "start", "length", "ids_crc32", "doc_tokens", "shard", "rank", *(["ids"] if with_ids else [])]
             types = [pa.int64()] * 7 + [pa.list_(pa.int32())] * with_ids
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    rows = None
     vocabulary.forget()  # the worker lives on, beside those of later stages
+    return_memory()
 
 
 def fill_pattern(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -184,7 +186,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     in_shard = pieces.groupBy("length", "shard").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    base = in_shard.select("length", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    # Written first, so that Spark knows its size: while small, it is broadcast and the pieces stay where they are.
+    base = space.keep(in_shard.select("length", "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "base")
     counts = {r.length: r.n for r in in_shard.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
     places = plan_sequences(counts, capacity)
 

@@ -20,7 +20,7 @@ by their own bytes.  Before that, each task settles what repeats in its part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyworks.llm.cluster import Workspace, ship_package, small_batches
+from dutyworks.llm.cluster import Workspace, return_memory, ship_package, small_batches
 from dutyworks.llm.suffixes import suffix_ranks
 
 ANCHOR = 20
@@ -162,9 +162,10 @@ def _is_common(anchor: np.ndarray, common: np.ndarray) -> np.ndarray:
     return common[np.minimum(np.searchsorted(common, anchor), len(common) - 1)] == anchor
 
 
-def _settle_alone(share, ids, version, start, count, anchor, whole) -> list[np.ndarray]:
+def _settle_alone(shares: int, share, ids, version, start, count, anchor, whole) -> list[np.ndarray]:
     """The same columns, with stretches gathered by their own bytes settled here
-    as far as possible: those behind a smaller id get a share below 0."""
+    as far as possible: those behind a smaller id get a share below 0.  It follows
+    from their document, so that a passage of very many documents is spread."""
     columns = [share, ids, version, start, count, anchor, whole]
     alone = anchor >= _ALONE
     if not alone.any():
@@ -176,17 +177,17 @@ def _settle_alone(share, ids, version, start, count, anchor, whole) -> list[np.n
     share, ids, version, start, count, anchor, whole = columns = [c[once] for c in columns]
     kinds = _groups(anchor, whole)
     behind = ids != np.repeat(ids[kinds[:-1]], np.diff(kinds))
-    columns[0] = np.where(behind, -1 - share, share)
+    columns[0] = np.where(behind, -1 - ids % shares, share)
     return [np.concatenate(pair) for pair in zip(rest, columns)]
 
 
-def _packed(parts: Iterator[tuple[int, tuple[np.ndarray, ...]]]) -> Iterator[pa.RecordBatch]:
+def _packed(parts: Iterator[tuple[int, tuple[np.ndarray, ...]]], shares: int) -> Iterator[pa.RecordBatch]:
     """Stretches in columns, one row for each share.  They come with the bytes
     they stand for and are sent on together."""
     held, size = [], 0
 
     def sent():
-        share, ids, *columns = _settle_alone(*map(np.concatenate, zip(*held)))
+        share, ids, *columns = _settle_alone(shares, *map(np.concatenate, zip(*held)))
         order = np.lexsort((ids, share))
         bounds = _groups(share[order])
         columns = [c[order] for c in (ids, *columns)]
@@ -214,7 +215,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], least: int, shares: int,
             yield len(text), (share, *keys[section].reshape(-1, 2).T, first - starts[section] + places[section], count,
                               anchor >> np.uint64(24) | alone * _ALONE, whole >> np.uint64(16))
 
-    yield from _packed(parts())
+    yield from _packed(parts(), shares)
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -247,6 +248,15 @@ def _runs_by_document(ids: np.ndarray, version: np.ndarray, start: np.ndarray, c
     return pa.table({"id": ids[first], "version": version[first], "open": open_[first], "runs": _binary(runs, bounds)})
 
 
+def _sparing(settle: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """``settle``, returning the memory that it needed for a group."""
+    def run(table: pa.Table) -> pa.Table:
+        found = settle(table)
+        return_memory()
+        return found
+    return run
+
+
 def _settle_stretches(table: pa.Table) -> pa.Table:
     """Runs that repeat, and runs of which some windows may: ``open`` is 1, or 2
     if they are to be compared window by window."""
@@ -309,7 +319,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch], least: int, shares: int,
                     share = (anchor % np.uint64(shares)).astype(np.int64)
                     yield 16 * len(first), (share, one * i, one * version, first, one, anchor >> np.uint64(24) | _ALONE, whole >> np.uint64(16))
 
-    yield from _packed(parts())
+    yield from _packed(parts(), shares)
 
 
 def repeating_windows(text: np.ndarray, sizes: np.ndarray, ids: np.ndarray, least: int) -> np.ndarray:
@@ -391,7 +401,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     packed = "id long, version long, open long, runs binary"
     anchors = common_anchors(rows.where("id is not null"), least, common)
     found = named.mapInArrow(partial(_find_stretches, least=least, shares=shares, common=anchors), planes)
-    runs = space.keep(found.groupBy("share").applyInArrow(_settle_stretches, packed), "runs")
+    runs = space.keep(found.groupBy("share").applyInArrow(_sparing(_settle_stretches), packed), "runs")
 
     def of_row(runs: DataFrame, id_: Column, text: Column) -> Column:
         return (id_ == runs["_of"]) & ((runs["version"] == 0) | (runs["version"] == F.xxhash64(text)))
@@ -409,10 +419,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def sort(table: pa.Table) -> pa.Table:
         return _sort_stretches(table, least)
 
-    more = cut.groupBy("share").applyInArrow(sort, packed)
+    more = cut.groupBy("share").applyInArrow(_sparing(sort), packed)
     if len(anchors):
         windows = texts_of(runs.where("open = 2")).mapInArrow(partial(_single_windows, least=least, shares=shares), planes)
-        more = more.unionAll(windows.groupBy("share").applyInArrow(_settle_stretches, packed).where("open = 0"))
+        more = more.unionAll(windows.groupBy("share").applyInArrow(_sparing(_settle_stretches), packed).where("open = 0"))
     repeated = gathered(runs.where("open = 0").unionAll(more))
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     text = F.col(f"row.`{text_col}`").cast("binary")

@@ -172,3 +172,13 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(docs).count() == 0
     assert repeats.remove_repeats(docs).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_a_footer_of_every_document_is_spread():
+    """Equal stretches that are settled at once travel by document, not together."""
+    n, shares = 2000, 50
+    same, ids = np.full(n, 7, np.int64), np.arange(n)
+    alone = np.full(n, int(repeats._ALONE), np.uint64)
+    found = repeats._settle_alone(shares, same, ids, same * 0, same, same, alone, np.full(n, 5, np.uint64))
+    sent = np.unique(found[0], return_counts=True)
+    assert (sent[0] >= 0).sum() == 1 and sent[1].max() <= 1.1 * n / shares
