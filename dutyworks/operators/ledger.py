@@ -15,8 +15,7 @@ LEDGER_COLUMNS = ["id", "user_id", "product_id", "quantity", "unit_cost",
 
 def product_pairs(t: Tables, country: str = "country_id",
                   category: str = "category_id") -> DataFrame:
-    """products reduced to (product id, country, category), ready to
-    broadcast if the product table passed its size check."""
+    """products reduced to (product id, country, category)."""
     return t.raw("products").select(
         F.col("id").alias("_product_id"), F.col("country_id").alias(country),
         F.col("category_id").alias(category))

@@ -6,10 +6,8 @@ highest id wins.  Rather than ranking every rate against every declaration,
 the rate log is first turned into non-overlapping periods ``[from, to)``,
 so each probe matches at most one period through an equi-join on the pair
 plus a range condition.  The period table is a function of the rate log
-only, whose size does not grow with the facts; it is broadcast after a size
-check.  Past the check, the lookup becomes a shuffled equi-join on (pair,
-month) with each period copied to the months it covers, which spreads a hot
-pair over many tasks.
+only, whose size does not grow with the facts; Spark broadcasts it while it is
+small.
 """
 
 from __future__ import annotations

@@ -2,8 +2,7 @@
 
 The ledger prices every declaration at the rate in force on its date:
 declarations are deduplicated by id (one hash shuffle, no skew since ids are
-unique), joined to the product pairs and rate periods (both broadcast after a
-size check) and sorted newest first (one range shuffle).
+unique), joined to the product pairs and rate periods and sorted newest first (one range shuffle).
 """
 
 from __future__ import annotations

@@ -139,9 +139,7 @@ def pay_declarations(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
                                                  rate_key=rate_key))
     store.append("payments", _new_payments(result))
     accepted = result.where(F.col("reason").isNull())
-    # The accepted ids are at most one per request, so they are broadcast
-    # when the request feed passes its size check; only the declarations
-    # they name are then deduplicated.
+    # Only the declarations that accepted requests name are deduplicated.
     paid_ids = accepted.select(F.col("declaration_id").alias("_paid_id"))
     raw = t.raw("import_declarations")
     changed = raw.join(paid_ids, raw.id == paid_ids._paid_id, "left_semi").distinct()

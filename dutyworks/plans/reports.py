@@ -3,7 +3,7 @@
 Every report aggregates with partial (map-side) aggregation before its
 shuffle, so a hot key (one country, category or importer holding a large
 share of the rows) costs one pre-aggregated row per task rather than a
-skewed partition.  Dimension tables are broadcast after a size check.
+skewed partition.
 """
 
 from __future__ import annotations

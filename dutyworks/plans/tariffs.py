@@ -1,6 +1,7 @@
 """Reports on the tariff schedule itself: ties, changes, future and missing
-rates, and the schedule as a month grid.  All work on the rate log, a
-dimension whose size does not grow with the facts."""
+rates, and the schedule as a month grid.  They work on the rate log, a
+dimension whose size does not grow with the facts; only the effect of changes
+reads declarations, summed per pair and day first."""
 
 from __future__ import annotations
 
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dutyworks.functions.money import TOTAL_TYPE, declared_value
+from dutyworks.operators.ledger import priced
 from dutyworks.operators.rates import PAIR, rate_periods
+from dutyworks.plans import sql
 from dutyworks.plans.common import DEFAULT_AS_OF, tables
 from dutyworks.plans.ledger import current_rates_frame
 
@@ -52,6 +56,45 @@ SELECT country_id, category_id, effective_from, pv AS previous_value, v AS new_v
        CAST(v - pv AS DECIMAL(6,2)) AS change FROM l WHERE pv IS NOT NULL"""
 
 
+def rate_change_effect(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Imports and duty in the ``days`` after each change of a rate, next to those
+    before it.  Drafts don't count, and changes too close to the first or last
+    declaration are left out."""
+    t = tables(spark, tables_dir)
+    filed = F.col("status") != "draft"
+    first, last = t.raw("import_declarations").where(filed).agg(F.min("declaration_date"), F.max("declaration_date")).first()
+    per_day = priced(t, t.declarations(where=filed), how="left").groupBy(
+        F.col("country_id").alias("_country"), F.col("category_id").alias("_category"), F.col("declaration_date").alias("_day")).agg(
+        F.count("*").alias("declarations"), F.sum(declared_value()).alias("value"), F.sum("due").alias("due"))
+    changes = rate_changes(spark, t).where(F.col("change") != 0).drop("change").where(
+        (F.date_sub("effective_from", days) >= F.lit(first)) & (F.date_add("effective_from", days - 1) <= F.lit(last)))
+    apart = F.datediff("_day", "effective_from")
+    near = (F.col("country_id") == F.col("_country")) & (F.col("category_id") == F.col("_category")) & (apart >= -days) & (apart < days)
+    types = {"declarations": T.LongType(), "value": TOTAL_TYPE, "due": TOTAL_TYPE}
+    sums = [F.coalesce(F.sum(F.when((apart < 0) == (side == "before"), F.col(name))), F.lit(0)).cast(kind).alias(f"{name}_{side}")
+            for name, kind in types.items() for side in ("before", "after")]
+    return changes.join(per_day, near, "left").groupBy(*changes.columns).agg(*sums)
+
+
+RATE_CHANGE_EFFECT_SQL = f"""WITH changes AS ({RATE_CHANGES_SQL}),
+{sql.DECL},{sql.DECL_RATE},
+d AS (SELECT d.*, p.country_id, p.category_id, CAST(d.quantity AS DECIMAL(20,0)) * d.unit_cost AS value,
+             {sql.due_sql("d.quantity", "d.unit_cost", "r.rate_value")} AS due
+      FROM decl d LEFT JOIN products p ON p.id = d.product_id LEFT JOIN decl_rate r ON r.decl_id = d.id WHERE d.status <> 'draft'),
+ends AS (SELECT min(declaration_date) AS a, max(declaration_date) AS b FROM d),
+c AS (SELECT changes.* FROM changes, ends WHERE change <> 0 AND effective_from - 90 >= a AND effective_from + 89 <= b)
+SELECT c.country_id, c.category_id, c.effective_from, c.previous_value, c.new_value,
+       count(d.id) FILTER (declaration_date < effective_from) AS declarations_before,
+       count(d.id) FILTER (declaration_date >= effective_from) AS declarations_after,
+       CAST(coalesce(sum(value) FILTER (declaration_date < effective_from), 0) AS DECIMAL(38,2)) AS value_before,
+       CAST(coalesce(sum(value) FILTER (declaration_date >= effective_from), 0) AS DECIMAL(38,2)) AS value_after,
+       CAST(coalesce(sum(due) FILTER (declaration_date < effective_from), 0) AS DECIMAL(38,2)) AS due_before,
+       CAST(coalesce(sum(due) FILTER (declaration_date >= effective_from), 0) AS DECIMAL(38,2)) AS due_after
+FROM c LEFT JOIN d ON d.country_id = c.country_id AND d.category_id = c.category_id
+                  AND declaration_date >= effective_from - 90 AND declaration_date < effective_from + 90
+GROUP BY ALL"""
+
+
 def future_rates(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Rate rows taking effect after ``as_of``, next to the rate in force then."""
     r = tables(spark, tables_dir).tariff_rates
