@@ -34,7 +34,7 @@ from dutyworks.llm.suffixes import suffix_ranks
 ANCHOR = 20
 #: Bytes of text that are hashed at once, whose stretches are sent on together,
 #: and whose stretches meet in one group.
-STEP, SENT, SHARE = 2 << 20, 32 << 20, 8 << 20
+STEP, SENT, SHARE = 2 << 20, 8 << 20, 4 << 20
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Stretches of one anchor beyond which it is common.
 COMMON = 20_000
