@@ -97,7 +97,8 @@ def split_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
         held += chunk
         at = 0
         while (end := held.find(b"\r\n\r\n", at)) >= 0:
-            fields = dict(line.split(": ", 1) for line in held[at:end].decode().split("\r\n")[1:])
+            lines = (line.partition(":") for line in held[at:end].decode().split("\r\n")[1:])
+            fields = {name: value.removeprefix(" ") for name, _, value in lines}
             start = end + 4
             stop = start + int(fields["Content-Length"])
             if len(held) < stop + 4:
@@ -185,9 +186,18 @@ def write_crawl(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
 
 def normalise_archives(spark: SparkSession, source: str, target: str) -> None:
     """Rewrite the archives of one stream under ``source`` with a gzip member
-    for each record, and with an index (record id, offset, length) beside them."""
+    for each record, and with an index (record id, offset, length) beside them.
+
+    ``source`` is a folder of :func:`write_crawl` or any folder of gzipped WARC
+    files, which keep their names, followed by a hash of their path."""
     ship_package(spark)
-    _save(_load(spark, source, "raw").mapInArrow(_normalise_batches, FILE_SCHEMA), target)
+    files = spark.read.format("binaryFile").load(source)
+    if "kind" in files.columns:
+        files = _load(spark, source, "raw")
+    else:
+        name = F.concat_ws("-", F.substring_index("path", "/", -1), F.hex(F.xxhash64("path")))
+        files = files.select(name.alias("archive"), "content")
+    _save(files.mapInArrow(_normalise_batches, FILE_SCHEMA), target)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
