@@ -1,8 +1,9 @@
 """Payment requests followed until the provider answers.
 
-Requests and callbacks are two streams that meet per declaration.  Each
-declaration keeps its open requests and recent callbacks as state; whichever
-side arrives first waits for the other.  Once both streams have moved on, what no
+Requests and callbacks are two streams that meet per declaration.  Open requests
+and recent callbacks are kept as state, in groups of declarations, as a call of
+the state function costs far more than a row; whichever side arrives first waits
+for the other.  Once both streams have moved on, what no
 later row can alter is forgotten, and requests left unanswered for the whole
 window are written to an alert table.
 
@@ -31,6 +32,9 @@ from dutyworks.streaming.io import BatchSink, is_missing, read_feed_stream, run_
 
 ANSWER_WINDOW = dt.timedelta(days=7)
 
+#: Groups that declarations are dealt to; a started stream must keep their number.
+GROUPS = 1024
+
 CALLBACKS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("declaration_id", T.LongType()),
                           T.StructField("at", T.TimestampNTZType()), T.StructField("outcome", T.StringType())])
 MATCHES = T.StructType([T.StructField("seq", T.LongType()), T.StructField("declaration_id", T.LongType()),
@@ -45,7 +49,7 @@ def event_clock(c: str) -> Column:
 
 
 def answer_matcher(window: dt.timedelta) -> Callable:
-    """State function of one declaration; self-contained, as workers get it by value.
+    """State function of one group of declarations; self-contained, as workers get it by value.
 
     Times are microseconds.  Yields a request when it is new, when its answer
     changes and, with ``overdue``, when its time is up without one."""
@@ -57,40 +61,48 @@ def answer_matcher(window: dt.timedelta) -> Callable:
 
         import pandas as pd
 
-        requests, callbacks = json.loads(state.get[0]) if state.exists else ({}, {})
-        told = []
+        held = json.loads(state.get[0]) if state.exists else {}  # requests and callbacks by declaration
+        told, touched = [], set()
         for frame in frames:
             times = frame["at"].astype("datetime64[us]").astype("int64")
-            for asked, seq, at, outcome in zip(frame["asked"], frame["seq"], times, frame["outcome"]):
+            for declaration, asked, seq, at, outcome in zip(frame["declaration"], frame["asked"], frame["seq"], times, frame["outcome"]):
+                requests, callbacks = held.setdefault(declaration, [{}, {}])
+                touched.add(declaration)
                 if asked:
                     requests.setdefault(str(seq), [int(at), False])
                 else:
                     callbacks[str(seq)] = [int(at), int(seq), outcome if isinstance(outcome, str) else None]
-        ordered = sorted(callbacks.values(), key=lambda c: c[:2])
-        for seq, held in requests.items():
-            first = bisect_left(ordered, [held[0]], key=lambda c: c[:1])
-            answer = ordered[first] if first < len(ordered) and ordered[first][0] < held[0] + span else None
-            if held[1] is False or answer != held[1]:
-                held[1] = answer
-                told.append((int(seq), held[0], *((answer[1], answer[0], answer[2]) if answer else (None, None, None)), False))
-
-        now = state.getCurrentWatermarkMs() * 1000
-        for seq, (at, answer) in list(requests.items()):
-            if now >= (answer[0] if answer else at + span):
-                del requests[seq]
-                if not answer:
-                    told.append((int(seq), at, None, None, None, True))
-        callbacks = {seq: c for seq, c in callbacks.items() if c[0] > now}
-        waits = [answer[0] if answer else at + span for at, answer in requests.values()] + [c[0] for c in callbacks.values()]
-        if waits:
-            state.update((json.dumps([requests, callbacks]),))
+        for declaration in touched:
+            requests, callbacks = held[declaration]
+            ordered = sorted(callbacks.values(), key=lambda c: c[:2])
+            for seq, known in requests.items():
+                first = bisect_left(ordered, [known[0]], key=lambda c: c[:1])
+                answer = ordered[first] if first < len(ordered) and ordered[first][0] < known[0] + span else None
+                if known[1] is False or answer != known[1]:
+                    known[1] = answer
+                    told.append((int(seq), declaration, known[0], *((answer[1], answer[0], answer[2]) if answer else (None, None, None)), False))
+
+        now, kept, waits = state.getCurrentWatermarkMs() * 1000, {}, []
+        for declaration, (requests, callbacks) in held.items():
+            for seq, (at, answer) in list(requests.items()):
+                if now >= (answer[0] if answer else at + span):
+                    del requests[seq]
+                    if not answer:
+                        told.append((int(seq), declaration, at, None, None, None, True))
+            callbacks = {seq: c for seq, c in callbacks.items() if c[0] > now}
+            if requests or callbacks:
+                kept[declaration] = [requests, callbacks]
+                waits += [answer[0] if answer else at + span for at, answer in requests.values()] + [c[0] for c in callbacks.values()]
+        if kept:
+            state.update((json.dumps(kept),))
             state.setTimeoutTimestamp(max(min(waits), now) // 1000 + 1)
         elif state.exists:
             state.remove()
         if told:
-            seq, at, answered_by, answered, outcome, overdue = zip(*told)
+            seq, declaration, at, answered_by, answered, outcome, overdue = zip(*told)
             yield pd.DataFrame({
-                "seq": seq, "declaration_id": pd.array([key[0]] * len(told), "Int64"), "requested_at": pd.to_datetime(pd.Series(at), unit="us"),
+                "seq": seq, "declaration_id": pd.array([int(d) if d else None for d in declaration], "Int64"),
+                "requested_at": pd.to_datetime(pd.Series(at), unit="us"),
                 "callback_seq": pd.array(answered_by, "Int64"), "answered_at": pd.to_datetime(pd.Series(answered, dtype="Int64"), unit="us"),
                 "outcome": pd.Series(outcome, dtype="object"), "overdue": overdue})
 
@@ -141,7 +153,10 @@ class AnswerStream:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files))
         callbacks = reader.parquet(f"{self.sink.path('named_callbacks')}/*").select(
             F.lit(False).alias("asked"), "declaration_id", "seq", "at", "outcome", event_clock("at")).withWatermark("clock", self.delay)
-        matched = requests.unionByName(callbacks).groupBy("declaration_id").applyInPandasWithState(
+        rows = requests.unionByName(callbacks).select(
+            "asked", "seq", "at", "outcome", "clock", F.coalesce(F.col("declaration_id").cast("string"), F.lit("")).alias("declaration"),
+            F.pmod(F.hash("declaration_id"), F.lit(GROUPS)).alias("dealt_to"))
+        matched = rows.groupBy("dealt_to").applyInPandasWithState(
             answer_matcher(self.window), MATCHES, "held string", "update", GroupStateTimeout.EventTimeTimeout)
 
         def save(batch: DataFrame, batch_id: int) -> None:

@@ -11,13 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dutyworks.plans import payments, submissions
-from dutyworks.streaming.answers import STREAM_PAYMENT_ANSWERS_SQL, AnswerStream
+from dutyworks.streaming.answers import GROUPS, STREAM_PAYMENT_ANSWERS_SQL, AnswerStream
 from dutyworks.streaming.callbacks import (STREAM_COLLECTIONS_BY_HOUR_SQL, STREAM_PAYMENT_CALLBACKS_SQL,
                                           CollectionsStream, stream_payment_callbacks)
 from dutyworks.streaming.declarations import SubmissionStream
 from dutyworks.streaming.payments import PaymentStream
 from tests.compare import duck, same_rows
 from tests.conftest import data_path
+from tests.fixture import write_tables
 
 SF = data_path("sf0.001")
 
@@ -168,3 +169,12 @@ def test_answers_do_not_depend_on_the_reading_order(spark, callbacks_first):
     due = sorted(r[0] for r in want if r[3] is None and r[2] + dt.timedelta(days=7) <= clock)
     assert sorted(r.seq for r in job.unanswered().collect()) == due and due
     assert alerts == sorted(alerts) and alerts[1] == 0  # nothing is overdue while one feed has not begun
+
+
+def test_declarations_share_state(spark, tmp_path):
+    day, n = dt.datetime(2025, 1, 1), 3 * GROUPS  # made-up requests, each for another declaration
+    root = write_tables(spark, {"payment_requests": [(i, day, i) for i in range(1, n + 1)], "payment_callbacks": [(1, 2, "completed", day, day)]})
+    job = AnswerStream(spark, root, str(tmp_path)).run()
+    assert {r.seq: r.callback_seq for r in job.answers().collect()} == {i: 1 if i == 2 else None for i in range(1, n + 1)}
+    held = spark.read.format("statestore").load(f"{tmp_path}/checkpoint_matches")
+    assert 0 < held.count() <= GROUPS
