@@ -62,15 +62,20 @@ def priced_targets(t: Tables, wanted_table: str | None = None, wanted_key: str =
                     F.col("rate_value").isNull().alias("_rate_missing"))
 
 
-def assess_payment_requests(t: Tables, requests: DataFrame, base_id: int, now: dt.datetime,
+def assess_payment_requests(t: Tables, store: OutputStore, base_id: int, now: dt.datetime,
                             pending: bool = False, rate_key: str = "product_id") -> DataFrame:
     """Settle (or, with ``pending``, open) the payment requests of ``t``; a
-    declaration with a pending payment takes no second one in two-step mode."""
-    targets = priced_targets(t, "payment_requests", rate_key=rate_key)
+    declaration with a pending payment takes no second one in two-step mode.
+
+    The ids asked for are written to ``store`` first, so that Spark knows how few
+    they are when it looks them up, and the priced declarations next, so that no
+    task sorts the facts and the requests at once."""
+    requests = t.raw("payment_requests")
+    wanted = store.write("requested_ids", requests.select("declaration_id").distinct())
+    targets = store.write("priced_declarations", priced_targets(t.with_table("payment_requests", wanted), "payment_requests", rate_key=rate_key))
     taken = None
     if pending:
-        taken = rows_with_keys(t.raw("payments").where(F.col("status") == "pending"), "declaration_id",
-                               requests.select("declaration_id")).select("declaration_id")
+        taken = rows_with_keys(t.raw("payments").where(F.col("status") == "pending"), "declaration_id", wanted).select("declaration_id")
     return decide_payment_requests(requests, targets, taken, base_id, now, pending)
 
 
@@ -84,17 +89,20 @@ def decide_payment_requests(requests: DataFrame, targets: DataFrame, taken: Data
     (two-step only: taken, or an earlier request here was accepted),
     amount_overflow.  For immediate settlement taken declarations, and those of
     an earlier accepted request, are not_submitted."""
-    joined = requests.join(targets, requests.declaration_id == targets._decl_id, "left")
-    found = F.col("_decl_id").isNotNull()
-    submitted = F.col("_decl_status") == "submitted"
+    # Whether a payment is possible depends on the declaration alone, so each is
+    # looked up once, with its first request, and not again for every request.
+    asked = requests.where(F.col("declaration_id").isNotNull()).groupBy("declaration_id").agg(F.min("seq").alias("_first_seq"))
+    facts = asked.join(targets, asked.declaration_id == targets._decl_id)
     is_taken = F.lit(False)
     if taken is not None:
         ids = taken.select(F.col("declaration_id").alias("_taken_id")).distinct()
-        joined = joined.join(ids, joined.declaration_id == ids._taken_id, "left")
+        facts = facts.join(ids, facts.declaration_id == ids._taken_id, "left")
         is_taken = F.col("_taken_id").isNotNull()
-    candidate = found & submitted & ~is_taken & F.col("_amount").isNotNull()
-    ranked = first_seq_per_key(joined, "declaration_id", candidate)
-    later = is_taken | (F.col("_first_seq").isNotNull() & (F.col("seq") > F.col("_first_seq")))
+    facts = facts.select(F.col("declaration_id").alias("_asked_id"), *targets.columns, "_first_seq", is_taken.alias("_is_taken"))
+    ranked = requests.join(facts, requests.declaration_id == facts._asked_id, "left")
+    found = F.col("_decl_id").isNotNull()
+    submitted = F.col("_decl_status") == "submitted"
+    later = F.col("_is_taken") | (F.col("_amount").isNotNull() & (F.col("seq") > F.col("_first_seq")))
     reason = first_failing((~found, "not_found"), (~submitted, "not_submitted"),
                            (later, "already_pending" if pending else "not_submitted"),
                            (F.col("_amount").isNull(), "amount_overflow"))
@@ -135,8 +143,7 @@ def pay_declarations(spark: SparkSession, tables_dir: str, now: dt.datetime = DE
     store = OutputStore(spark, out_dir or new_run_dir(spark, "pay_declarations"))
     base = id_base(t.raw("payments"))
     result = store.write("payment_results",
-                         assess_payment_requests(t, t.payment_requests, base, now, pending=False,
-                                                 rate_key=rate_key))
+                         assess_payment_requests(t, store, base, now, pending=False, rate_key=rate_key))
     store.append("payments", _new_payments(result))
     accepted = result.where(F.col("reason").isNull())
     # Only the declarations that accepted requests name are deduplicated.
@@ -155,7 +162,7 @@ def open_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     store = OutputStore(spark, out_dir or new_run_dir(spark, "open_payments"))
     base = id_base(t.raw("payments"))
     result = store.write("payment_results",
-                         assess_payment_requests(t, t.payment_requests, base, DEFAULT_NOW, pending=True))
+                         assess_payment_requests(t, store, base, DEFAULT_NOW, pending=True))
     store.append("payments", _new_payments(result))
     store.append("quarantine", result.where(F.col("reason").isNotNull()).select("seq", "declaration_id", "reason"))
     return result
