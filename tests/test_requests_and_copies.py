@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from dutyworks.plans import payments
+from tests.fixture import write_tables
 
 
 def test_each_requested_declaration_is_looked_up_once(spark):
@@ -15,3 +16,12 @@ def test_each_requested_declaration_is_looked_up_once(spark):
     assert {r.seq: r.reason or r.payment_id for r in decided.collect()} == {
         1: 101, 2: "already_pending", 3: "not_submitted", 4: "already_pending", 5: "not_found", 6: "not_found", 7: "amount_overflow", 8: "amount_overflow"}
     assert decided._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+
+
+def test_requests_are_settled_from_priced_declarations(spark, tmp_path):
+    now = dt.datetime(2024, 3, 1)
+    root = write_tables(spark, {"payment_requests": [(1, now, 2), (2, now, 2), (3, now, 1), (4, now, 99)]})
+    settled = payments.pay_declarations(spark, root, now, str(tmp_path)).collect()
+    assert {r.seq: r.reason or r.amount for r in settled} == {1: D("100.00"), 2: "not_submitted", 3: "not_submitted", 4: "not_found"}
+    priced = spark.read.parquet(f"{tmp_path}/priced_declarations.parquet")
+    assert sorted(r._decl_id for r in priced.collect()) == [1, 2]
