@@ -3,8 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from dutyworks.plans import payments
-from tests.fixture import write_tables
+from dutyworks.plans import audits, payments
+from tests.fixture import ROWS, write_tables
 
 
 def test_each_requested_declaration_is_looked_up_once(spark):
@@ -25,3 +25,12 @@ def test_requests_are_settled_from_priced_declarations(spark, tmp_path):
     assert {r.seq: r.reason or r.amount for r in settled} == {1: D("100.00"), 2: "not_submitted", 3: "not_submitted", 4: "not_found"}
     priced = spark.read.parquet(f"{tmp_path}/priced_declarations.parquet")
     assert sorted(r._decl_id for r in priced.collect()) == [1, 2]
+
+
+def test_only_rows_with_repeated_ids_are_compared(spark, tmp_path):
+    first, second = ROWS["import_declarations"][:2]
+    rows = [*ROWS["import_declarations"], first, (second[0], 9, *second[2:])]
+    root = write_tables(spark, {"import_declarations": rows})
+    found = audits.duplicate_rows_report(spark, root, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [("import_declarations", 1, 2, True), ("import_declarations", 2, 2, False)]
+    assert sorted(r._id for r in spark.read.parquet(f"{tmp_path}/import_declarations_repeated.parquet").collect()) == [1, 2]
