@@ -67,10 +67,10 @@ def changed_duties(t: Tables, periods: DataFrame, folder: str) -> DataFrame:
     first, last = opened.agg(F.min("effective_from"), F.max(F.coalesce("effective_to", F.lit(LAST_DAY)))).first()
     if first is None:
         return repriced
-    filed = t.declarations(*LEDGER_COLUMNS[:-1], where=F.col("declaration_date").between(F.lit(first), F.lit(last)))
-    entering = _priced_anew(t, filed, opened)
-    known = rows_with_keys(stored.select("id"), "id", entering.select("id"))  # if the job ran before
-    entering = entering.join(known, "id", "left_anti").select(
+    filed = t.raw("import_declarations").where(F.col("declaration_date").between(F.lit(first), F.lit(last))).select(*LEDGER_COLUMNS[:-1])
+    # Few declarations enter, so copies are removed from these alone.
+    entering = _priced_anew(t, filed, opened).distinct()
+    entering = entering.join(stored.select("id"), "id", "left_anti").select(  # stored if the job ran before
         *LEDGER_COLUMNS[:-1], F.lit(None).cast("decimal(29,2)").alias("due_before"), F.col("due_after").alias("due"), F.lit("inserted").alias("change"))
     return repriced.unionByName(entering)
 
