@@ -21,7 +21,7 @@ from dutyworks.plans.common import DEFAULT_NOW, tables
 from dutyworks.plans.payments import mark_paid
 from dutyworks.session import new_run_dir
 from dutyworks.sources.store import OutputStore
-from dutyworks.sources.tables import Tables
+from dutyworks.sources.tables import Tables, repeated_ids
 
 #: Declarations of an importer for each cell of the line, on average.
 PER_CELL = 500
@@ -96,6 +96,8 @@ def transfer_overpayments(spark: SparkSession, tables_dir: str, now: dt.datetime
     is refunded or collected; a second run over the written tables moves nothing."""
     t = tables(spark, tables_dir)
     store = OutputStore(spark, out_dir or new_run_dir(spark, "transfer_overpayments"))
+    for name in ("import_declarations", "payments"):
+        t = t.with_repeated_ids(name, store.write(f"{name}_repeated", repeated_ids(t.raw(name))))
     balance = store.write("balances", balances(t))
     moves = store.write("transfers", find_transfers(balance))
     record_transfers(t, balance, moves, store, now)

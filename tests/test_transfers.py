@@ -7,7 +7,9 @@ from decimal import Decimal as D
 
 from dutyworks.plans import transfers
 from dutyworks.plans.common import tables
+from dutyworks.sources.store import OutputStore
 from tests.conftest import data_path
+from tests.test_plans import plan_of
 
 BALANCE = "id long, user_id long, status string, declaration_date date, balance decimal(38,2)"
 
@@ -54,3 +56,16 @@ def test_recorded_transfers_leave_nothing_to_move(spark, tmp_path):
     settled = {r.id for r in spark.read.parquet(f"{first}/balances.parquet").where("balance < 0 and status = 'submitted'").collect()}
     settled &= {r.id for r in transfers.balances(after).where("balance = 0").collect()}
     assert settled and {i for i in before if before[i] != now[i]} == settled and {now[i] for i in settled} == {"paid"}
+
+
+def test_stored_payments_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = {}, OutputStore.write
+
+    def watched(store, name, df, **options):
+        plans[name] = plan_of(df)
+        return write(store, name, df, **options)
+
+    monkeypatch.setattr(OutputStore, "write", watched)
+    transfers.transfer_overpayments(spark, data_path("sf0.001"), out_dir=str(tmp_path))
+    stored = plans["payments"].partition("Union")[2].partition("Scan parquet")[0]
+    assert "LeftAnti" in stored and "Exchange" not in stored
